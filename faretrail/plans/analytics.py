@@ -515,3 +515,14 @@ def forgotten_taxi_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 FORGOTTEN_TAXI_TRIP_COUNTS_SQL = f"""WITH {FORGET_IDS_CTE}
 SELECT f.taxi_id, CAST((SELECT count(*) FROM taxi_trips t WHERE t.taxi_id = f.taxi_id) AS BIGINT) AS trips
 FROM forget_ids f"""
+
+
+TAXI_SHIFTS_SQL = f"""WITH {PERIOD_FORGOTTEN_CTE},
+r AS (SELECT taxi_id, tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d FROM kept
+      WHERE taxi_id IS NOT NULL AND tpep_pickup_datetime IS NOT NULL
+        AND tpep_dropoff_datetime IS NOT NULL AND tpep_dropoff_datetime >= tpep_pickup_datetime),
+m AS (SELECT *, max(d) OVER (PARTITION BY taxi_id ORDER BY p, d
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_end FROM r),
+f AS (SELECT *, CASE WHEN last_end IS NULL OR p > last_end + INTERVAL 60 MINUTE THEN 1 ELSE 0 END AS opens FROM m),
+g AS (SELECT *, sum(opens) OVER (PARTITION BY taxi_id ORDER BY p, d ROWS UNBOUNDED PRECEDING) AS shift FROM f)
+SELECT taxi_id, min(p) AS shift_start, max(d) AS shift_end, count(*) AS trips FROM g GROUP BY taxi_id, shift"""

@@ -26,7 +26,7 @@ from faretrail.plans.prepare import (
     clean_from_geocoded,
     geocoded_trips,
 )
-from faretrail.schemas import PICKUP
+from faretrail.schemas import PICKUP, TRIP_COLUMNS
 from faretrail.session import fresh_folder
 from faretrail.sources.readers import load_folder, read_forget_list, read_trips, read_zones
 from faretrail.sources.reports import read_report, write_report
@@ -199,6 +199,13 @@ def preview_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.preview(within_period(_trips(spark, data_dir)), 5)
 
 
+_PREVIEW_ORDER_SQL = ", ".join(
+    f"{c} NULLS FIRST" for c in [PICKUP] + [c for c in TRIP_COLUMNS if c != PICKUP]
+)
+PREVIEW_TRIPS_SQL = f"""SELECT * FROM taxi_trips WHERE {PERIOD_SQL}
+ORDER BY {_PREVIEW_ORDER_SQL} LIMIT 5"""
+
+
 # ---------------------------------------------------------------- insights
 
 

@@ -58,6 +58,12 @@ class _FS:
             stream.close()
 
 
+def path_is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file rather than a folder."""
+    fs = _FS(spark, path)
+    return bool(fs.fs.exists(fs.root) and fs.fs.getFileStatus(fs.root).isFile())
+
+
 class SnapshotTable:
     """A stored table with atomic, versioned replacement."""
 
@@ -87,16 +93,22 @@ class SnapshotTable:
     def read(self) -> DataFrame:
         """The current version as a DataFrame."""
         note = self.note()
-        if not note:
-            raise FileNotFoundError(f"no committed version in {self.path}")
+        if not note.get("snapshot"):
+            raise FileNotFoundError(f"no committed data in {self.path}")
         return self.spark.read.parquet(f"{self.path}/{note['snapshot']}")
 
-    def commit(self, df: DataFrame, note: dict | None = None) -> int:
-        """Write ``df`` as the next version and publish it; returns its number."""
+    def commit(self, df: DataFrame | None, note: dict | None = None) -> int:
+        """Write ``df`` as the next version and publish it; returns its number.
+
+        With ``df`` None the data stays as it is and only the note changes.
+        """
         current = self.version()
         number = 0 if current is None else current + 1
-        snapshot = f"v{number:010d}-{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.path}/{snapshot}")
+        if df is None:
+            snapshot = self.note().get("snapshot")
+        else:
+            snapshot = f"v{number:010d}-{uuid.uuid4().hex}"
+            df.write.parquet(f"{self.path}/{snapshot}")
         body = dict(note or {})
         body["snapshot"] = snapshot
         staged = self._fs.path(_COMMITS, f".{number:010d}-{uuid.uuid4().hex}.tmp")
