@@ -24,17 +24,21 @@ def _col(c: str | Column) -> Column:
 
 
 def decode_hex_cell(c: str | Column) -> Column:
-    """Hex cell text to its 64-bit value; NULL unless 1-16 hex digits below 2^63."""
+    """Hex cell text to its 64-bit value; NULL unless 1-16 hex digits below 2^63.
+
+    Surrounding white space and a 0x or 0X prefix are allowed. The digits are
+    extracted once: an invalid text yields '' (which ``conv`` maps to NULL) and a
+    value of 2^63 or more does not fit a bigint, which ``try_cast`` maps to NULL.
+    Keeping a single reference to the extracted digits matters because this runs on
+    both ends of every trip, and Catalyst copies it into the inferred join filters.
+    """
     digits = F.regexp_extract(_col(c), HEX_CELL_PATTERN, 1)
-    # Sixteen digits starting at 8 or above reach 2^63 and do not fit a signed bigint.
-    too_large = (F.length(digits) == 16) & digits.rlike("^[89a-fA-F]")
-    return F.when((digits != "") & ~too_large, F.conv(digits, 16, 10).cast("bigint"))
+    return F.conv(digits, 16, 10).try_cast("bigint")
 
 
 def parse_decimal_cell(c: str | Column) -> Column:
     """Decimal cell key to bigint; NULL unless 1-19 digits with a value below 2^63."""
-    digits = F.regexp_extract(_col(c), DECIMAL_CELL_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    return F.regexp_extract(_col(c), DECIMAL_CELL_PATTERN, 1).try_cast("bigint")
 
 
 def parse_taxi_id_strict(c: str | Column) -> Column:

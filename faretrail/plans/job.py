@@ -9,6 +9,8 @@ from the raw trips.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +55,11 @@ def _report_frames(geocoded: DataFrame, clean: DataFrame, config: JobConfig) ->
 
 
 def run_reports(
-    spark: SparkSession, paths: InputPaths, out_dir: str, config: JobConfig = INTENDED
+    spark: SparkSession,
+    paths: InputPaths,
+    out_dir: str,
+    config: JobConfig = INTENDED,
+    report_threads: int = 4,
 ) -> DataFrame:
     """Run the whole job; returns one row per written output: name, path, rows."""
     out_dir = out_dir.rstrip("/")
@@ -72,12 +78,16 @@ def run_reports(
     )
     outputs["completeness_audit"] = (audits.completeness_audit(labelled), None)
 
-    written = []
-    for name, (frame, order_by) in outputs.items():
+    def write(item):
+        name, (frame, order_by) = item
         path = f"{out_dir}/{name}"
         write_report(frame, path, order_by=order_by)
-        rows = spark.read.option("header", True).csv(path).count()
-        written.append((name, path, rows))
+        return name, path, spark.read.option("header", True).csv(path).count()
+
+    # The reports are independent small jobs over the same stored table; submitting
+    # them together lets the scheduler fill idle cores with tasks of other reports.
+    with ThreadPoolExecutor(max_workers=report_threads) as pool:
+        written = list(pool.map(write, outputs.items()))
     return spark.createDataFrame(written, "report string, path string, rows long")
 
 

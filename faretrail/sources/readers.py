@@ -26,9 +26,30 @@ def _format_of(path: str, fmt: str | None, default: str) -> str:
     return default
 
 
-def read_trips(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Read a trip file or folder with the 22-column trip schema."""
-    return spark.read.format(_format_of(path, fmt, "parquet")).schema(TRIP_SCHEMA).load(path)
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that has fewer input splits than the cluster has cores.
+
+    A large table arrives as many files and row groups and keeps its scan
+    parallelism untouched. A few big files written as one row group each would
+    otherwise feed every later stage through a handful of tasks, so such a scan is
+    dealt round-robin across ``min_partitions`` (default: the session's default
+    parallelism). Filters and column pruning still reach the file scan.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_trips(
+    spark: SparkSession, path: str, fmt: str | None = None, balance: bool = False
+) -> DataFrame:
+    """Read a trip file or folder with the 22-column trip schema.
+
+    With ``balance`` a scan with fewer splits than cores is spread (see :func:`spread`).
+    """
+    df = spark.read.format(_format_of(path, fmt, "parquet")).schema(TRIP_SCHEMA).load(path)
+    return spread(df) if balance else df
 
 
 def _read_text_table(spark: SparkSession, path: str, fmt: str | None, schema) -> DataFrame:
