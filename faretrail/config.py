@@ -1,8 +1,9 @@
 """Job settings, with two presets.
 
-``CODED`` reproduces what the original batch script computes; ``INTENDED`` follows the
-written task it was meant to solve. Every difference between them is one field, so a
-user can mix them with :func:`dataclasses.replace`.
+``CODED`` keeps the legacy report semantics (no study period, every lookup line joined,
+pickup-grouped area statistics, hourly totals, means of ``fare_amount``); ``INTENDED``
+is the specified analysis. Every difference between them is one field, so a user can
+mix them with :func:`dataclasses.replace`.
 """
 
 from __future__ import annotations

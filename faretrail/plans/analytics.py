@@ -1,4 +1,4 @@
-"""Runnable analytics beyond the original insights: quality, time, fares and taxis.
+"""Runnable analytics beyond the eight insight reports: quality, time, fares and taxis.
 
 Same conventions as :mod:`faretrail.plans.insights`: each query takes a session and
 a data folder, and each ``*_SQL`` constant restates the result in DuckDB's dialect.

@@ -92,10 +92,10 @@ def run_reports(
 
 
 def insights_job_intended(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job as the task intends it, writing to a fresh folder of the work area."""
+    """The job as specified, writing to a fresh folder of the work area."""
     return run_reports(spark, InputPaths.in_folder(data_dir), fresh_folder(spark, "insights"), INTENDED)
 
 
 def insights_job_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job as the original script computes it, writing to a fresh folder."""
+    """The job with the legacy report semantics, writing to a fresh folder."""
     return run_reports(spark, InputPaths.in_folder(data_dir), fresh_folder(spark, "insights"), CODED)

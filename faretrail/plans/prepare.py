@@ -71,7 +71,7 @@ def prepare(inputs: Inputs, config: JobConfig = INTENDED) -> Prepared:
     return Prepared(geocoded=geocoded, clean=clean_from_geocoded(geocoded, config))
 
 
-# Reference SQL (DuckDB dialect) for the prepared tables, over views named taxi_trips,
+# Equivalent SQL (DuckDB dialect) for the prepared tables, over views named taxi_trips,
 # taxi_zones and forget_requests. Report queries extend these common table
 # expressions; tests compare every query with its SQL.
 

@@ -111,7 +111,7 @@ def incremental_zone_pickup_totals(spark: SparkSession, data_dir: str) -> DataFr
     return _table_or_empty(spark, table, "pickup_zone string, pickups bigint")
 
 
-# Reference SQL: the final sink content equals these batch results over the whole table.
+# Equivalent SQL: the final sink content equals these batch results over the whole table.
 
 STREAM_GEOCODE_TRIPS_SQL = GEOCODED_TRIPS_INTENDED_SQL
 

@@ -1,4 +1,4 @@
-"""Quality, time, fare and taxi analytics against their reference SQL."""
+"""Quality, time, fare and taxi analytics against their equivalent SQL."""
 
 from __future__ import annotations
 

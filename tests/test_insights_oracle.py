@@ -1,4 +1,4 @@
-"""Every insight, audit and prepared table against its reference SQL at two scales."""
+"""Every insight, audit and prepared table against its equivalent SQL at two scales."""
 
 from __future__ import annotations
 
