@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from faretrail.operators import activity, approx, fares, graph
+from tests.plans import plan_text
 from tests.rows import trip, trips_df
 
 
@@ -155,7 +156,7 @@ def test_components_and_hops(spark):
 def test_shift_plan_has_no_single_partition_window(spark, chunk):
     df = trips_df(spark, [trip()])
     plan = activity.taxi_shifts(df, 60, chunk)
-    text = plan._jdf.queryExecution().executedPlan().toString()
+    text = plan_text(plan)
     assert "SinglePartition" not in text
     assert plan.count() == 1
 

@@ -21,6 +21,7 @@ from faretrail.operators.cleaning import (
 from faretrail.operators.geocoding import dedup_lookup, geocode_both, lookup_lines
 from faretrail.plans.prepare import prepare
 from faretrail.sources.readers import Inputs
+from tests.plans import plan_text
 from tests.rows import (
     CELL_A,
     CELL_B,
@@ -265,7 +266,7 @@ def test_plans_stay_in_the_jvm(spark, sf001):
     from faretrail.sources.readers import load_folder
 
     clean = prepare(load_folder(spark, sf001), INTENDED).clean
-    plan = clean._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(clean)
     assert "Python" not in plan
     assert "BroadcastHashJoin" in plan
 
@@ -274,12 +275,12 @@ def test_period_filter_reaches_the_scan(spark, sf001):
     from faretrail.sources.readers import read_trips
 
     df = within_period(read_trips(spark, f"{sf001}/taxi_trips.parquet")).select(F.col("taxi_id"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(df)
     assert "PushedFilters: [IsNotNull(tpep_pickup_datetime), GreaterThanOrEqual(tpep_pickup_datetime" in plan
     assert "ReadSchema: struct<tpep_pickup_datetime:timestamp_ntz,taxi_id:int>" in plan
 
 
 def test_top_destinations_uses_a_group_limit(spark):
     df = _routes(spark, [3, 2, 1])
-    plan = reports.top_destinations(df, 5)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(reports.top_destinations(df, 5))
     assert "WindowGroupLimit" in plan
