@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faretrail.config import DISTANCE_HIGH, DISTANCE_LOW
 from faretrail.functions.stats import exact_mean
+from faretrail.operators.cleaning import within_range
 from faretrail.operators.reports import distance_bucket
 from faretrail.operators.temporal import duration_seconds
 from faretrail.schemas import DROPOFF, PICKUP
@@ -83,15 +85,23 @@ def median_by_group(df: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
-def fare_anomalies(df: DataFrame, fare: str = "total_amount", threshold: float = 3.0) -> DataFrame:
+def fare_anomalies(
+    df: DataFrame,
+    fare: str = "total_amount",
+    threshold: float = 3.0,
+    low: float = DISTANCE_LOW,
+    high: float = DISTANCE_HIGH,
+) -> DataFrame:
     """Trips whose charge lies more than ``threshold`` population standard deviations
     from the mean charge of their whole-mile distance bucket.
 
-    Bucket statistics come from exact decimal moments. They are one row per bucket;
-    the inputs are bounded to a fixed distance range, so the bucket table has a fixed
-    upper size and is broadcast to the trips.
+    Only distances in [low, high] are scored (the clean table holds no others), so
+    the bucket table has at most high - low + 2 rows whatever the data size, and it
+    is broadcast to the trips. Bucket statistics come from exact decimal moments.
     """
-    rows = _finite_values(df, fare).withColumn("_bucket", distance_bucket())
+    rows = within_range(_finite_values(df, fare), "trip_distance", low, high).withColumn(
+        "_bucket", distance_bucket()
+    )
     cents = F.col(fare).cast("decimal(18,2)")
     stats = rows.groupBy("_bucket").agg(
         F.count(F.lit(1)).cast("decimal(38,0)").alias("_n"),
