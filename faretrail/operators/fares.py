@@ -155,3 +155,19 @@ def fare_distance_regression(df: DataFrame, fare: str = "total_amount") -> DataF
         F.when(vxx != 0, intercept).alias("intercept"),
         r2.alias("r2"),
     )
+
+
+def tip_share_by_payment(df: DataFrame, fare: str = "fare_amount", tip: str = "tip_amount") -> DataFrame:
+    """Per (payment_type, pickup_borough): trips, tipped trips, mean tip and tips as a
+    share of fares (sums of the rows with both values present and finite)."""
+    both = (
+        F.col(fare).isNotNull() & ~F.isnan(F.col(fare)) & F.col(tip).isNotNull() & ~F.isnan(F.col(tip))
+    )
+    fares_sum = F.sum(F.when(both, F.col(fare).cast("decimal(18,2)")))
+    tips_sum = F.sum(F.when(both, F.col(tip).cast("decimal(18,2)")))
+    return df.groupBy("payment_type", "pickup_borough").agg(
+        _count("trips"),
+        F.count(F.when(F.col(tip) > 0, 1)).alias("tipped_trips"),
+        exact_mean(tip).alias("average_tip"),
+        F.when(fares_sum != 0, tips_sum.cast("double") / fares_sum.cast("double")).alias("tip_share"),
+    )

@@ -190,3 +190,23 @@ def zone_lookup_issues(zones: DataFrame) -> DataFrame:
         .where(F.col("issue").isNotNull())
         .select("h3_index", "zone", "borough", "location_id", "issue")
     )
+
+
+def vendor_quality_audit(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The trip rules of :func:`trip_quality_audit` counted per reporting vendor.
+
+    One row per (vendor_id, rule), every rule listed for every vendor present; NULL
+    vendor_id forms its own group. Shows which reporting system produces bad rows.
+    """
+    flagged = with_cell_knowledge(trips, lookup)
+    flags = trip_rule_flags(flagged, lookup)
+    counts = flagged.groupBy("vendor_id").agg(
+        *[F.count(F.when(v, 1)).alias(k) for k, v in flags.items()]
+    )
+    per_rule = counts.unpivot(["vendor_id"], list(flags), "rule", "failing_rows")
+    copies = trips.select(*TRIP_COLUMNS).groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = copies.groupBy("vendor_id").agg(
+        F.lit("repeated_row").alias("rule"),
+        F.sum(F.col("_copies") - 1).cast("bigint").alias("failing_rows"),
+    )
+    return per_rule.unionByName(repeated)

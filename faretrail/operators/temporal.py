@@ -150,3 +150,22 @@ def trip_duration_by_zone(df: DataFrame) -> DataFrame:
         (F.sum(secs).cast("double") / (F.count(F.lit(1)) * 60)).alias("average_duration_minutes"),
         (F.max(secs) / 60.0).alias("max_duration_minutes"),
     )
+
+
+def hourly_speed_by_borough(df: DataFrame) -> DataFrame:
+    """Mean travel speed (miles per hour) per pickup borough and hour of day.
+
+    Over trips with a positive duration and distance: total miles divided by total
+    hours, so long trips weigh by their length rather than each trip counting once.
+    A congestion profile: low values mark slow hours.
+    """
+    secs = duration_seconds()
+    moving = df.where(F.col(DROPOFF).isNotNull() & (secs > 0) & (F.col("trip_distance") > 0))
+    return moving.groupBy("pickup_borough", pickup_hour().alias("hour_of_day")).agg(
+        _count("trips"),
+        (
+            F.sum(F.col("trip_distance").cast("decimal(18,2)")).cast("double")
+            * 3600.0
+            / F.sum(secs).cast("double")
+        ).alias("miles_per_hour"),
+    )

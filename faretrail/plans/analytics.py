@@ -85,10 +85,13 @@ def _cell_known_sql(column: str) -> str:
     return f"EXISTS (SELECT 1 FROM lookup l WHERE l.cell = {_decode_sql(column)})"
 
 
-TRIP_QUALITY_AUDIT_SQL = f"""WITH {DEDUP_LOOKUP_SQL_CTE},
-flags AS (
-    SELECT
-      tpep_pickup_datetime IS NULL AS pickup_null,
+_RULES = [
+    "pickup_null", "dropoff_null", "dropoff_before_pickup", "pickup_outside_period",
+    "distance_missing", "distance_out_of_range", "fare_missing", "taxi_missing",
+    "pickup_cell_invalid", "dropoff_cell_invalid", "pickup_cell_unknown", "dropoff_cell_unknown",
+]
+
+_FLAG_COLUMNS_SQL = f"""tpep_pickup_datetime IS NULL AS pickup_null,
       tpep_dropoff_datetime IS NULL AS dropoff_null,
       coalesce(tpep_dropoff_datetime < tpep_pickup_datetime, false) AS dropoff_before_pickup,
       coalesce(NOT ({PERIOD_SQL}), false) AS pickup_outside_period,
@@ -99,24 +102,14 @@ flags AS (
       {_decode_sql('pickup_h3_index')} IS NULL AS pickup_cell_invalid,
       {_decode_sql('dropoff_h3_index')} IS NULL AS dropoff_cell_invalid,
       ({_decode_sql('pickup_h3_index')} IS NOT NULL AND NOT {_cell_known_sql('pickup_h3_index')}) AS pickup_cell_unknown,
-      ({_decode_sql('dropoff_h3_index')} IS NOT NULL AND NOT {_cell_known_sql('dropoff_h3_index')}) AS dropoff_cell_unknown
-    FROM taxi_trips
-)
+      ({_decode_sql('dropoff_h3_index')} IS NOT NULL AND NOT {_cell_known_sql('dropoff_h3_index')}) AS dropoff_cell_unknown"""
+
+_FLAG_COUNTS_SQL = ",\n    ".join(f"count(*) FILTER (WHERE {r}) AS {r}" for r in _RULES)
+
+TRIP_QUALITY_AUDIT_SQL = f"""WITH {DEDUP_LOOKUP_SQL_CTE},
+flags AS (SELECT {_FLAG_COLUMNS_SQL} FROM taxi_trips)
 SELECT rule, CAST(failing_rows AS BIGINT) AS failing_rows FROM (
-  SELECT
-    count(*) FILTER (WHERE pickup_null) AS pickup_null,
-    count(*) FILTER (WHERE dropoff_null) AS dropoff_null,
-    count(*) FILTER (WHERE dropoff_before_pickup) AS dropoff_before_pickup,
-    count(*) FILTER (WHERE pickup_outside_period) AS pickup_outside_period,
-    count(*) FILTER (WHERE distance_missing) AS distance_missing,
-    count(*) FILTER (WHERE distance_out_of_range) AS distance_out_of_range,
-    count(*) FILTER (WHERE fare_missing) AS fare_missing,
-    count(*) FILTER (WHERE taxi_missing) AS taxi_missing,
-    count(*) FILTER (WHERE pickup_cell_invalid) AS pickup_cell_invalid,
-    count(*) FILTER (WHERE dropoff_cell_invalid) AS dropoff_cell_invalid,
-    count(*) FILTER (WHERE pickup_cell_unknown) AS pickup_cell_unknown,
-    count(*) FILTER (WHERE dropoff_cell_unknown) AS dropoff_cell_unknown
-  FROM flags
+  SELECT {_FLAG_COUNTS_SQL} FROM flags
 ) UNPIVOT (failing_rows FOR rule IN (*))
 UNION ALL
 SELECT 'repeated_row', CAST((SELECT count(*) FROM taxi_trips)
@@ -526,3 +519,49 @@ m AS (SELECT *, max(d) OVER (PARTITION BY taxi_id ORDER BY p, d
 f AS (SELECT *, CASE WHEN last_end IS NULL OR p > last_end + INTERVAL 60 MINUTE THEN 1 ELSE 0 END AS opens FROM m),
 g AS (SELECT *, sum(opens) OVER (PARTITION BY taxi_id ORDER BY p, d ROWS UNBOUNDED PRECEDING) AS shift FROM f)
 SELECT taxi_id, min(p) AS shift_start, max(d) AS shift_end, count(*) AS trips FROM g GROUP BY taxi_id, shift"""
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def tip_share_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tipping by payment type and pickup borough over the clean study-period trips."""
+    return fares.tip_share_by_payment(clean_intended_df(spark, data_dir))
+
+
+TIP_SHARE_BY_PAYMENT_TYPE_SQL = f"""WITH {INTENDED_CTES},
+t AS (SELECT *, fare_amount IS NOT NULL AND NOT isnan(fare_amount)
+                AND tip_amount IS NOT NULL AND NOT isnan(tip_amount) AS both_present FROM clean)
+SELECT payment_type, pickup_borough, count(*) AS trips,
+       count(*) FILTER (WHERE tip_amount > 0) AS tipped_trips,
+       {_exact_mean_sql('tip_amount')} AS average_tip,
+       CASE WHEN sum(CAST(fare_amount AS DECIMAL(18,2))) FILTER (WHERE both_present) <> 0 THEN
+         CAST(sum(CAST(tip_amount AS DECIMAL(18,2))) FILTER (WHERE both_present) AS DOUBLE)
+         / CAST(sum(CAST(fare_amount AS DECIMAL(18,2))) FILTER (WHERE both_present) AS DOUBLE) END AS tip_share
+FROM t GROUP BY 1, 2"""
+
+
+def hourly_speed_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Miles per hour of moving clean trips per pickup borough and hour of day."""
+    return temporal.hourly_speed_by_borough(clean_intended_df(spark, data_dir))
+
+
+HOURLY_SPEED_BY_BOROUGH_SQL = f"""WITH {INTENDED_CTES}
+SELECT pickup_borough, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour_of_day, count(*) AS trips,
+       CAST(sum(CAST(trip_distance AS DECIMAL(18,2))) AS DOUBLE) * 3600.0 / CAST(sum({_SECS_SQL}) AS DOUBLE) AS miles_per_hour
+FROM clean WHERE tpep_dropoff_datetime IS NOT NULL AND {_SECS_SQL} > 0 AND trip_distance > 0 GROUP BY 1, 2"""
+
+
+def vendor_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip rows failing each data-quality rule, per reporting vendor."""
+    return quality.vendor_quality_audit(_trips(spark, data_dir), dedup_lookup(_zones(spark, data_dir)))
+
+
+VENDOR_QUALITY_AUDIT_SQL = f"""WITH {DEDUP_LOOKUP_SQL_CTE},
+flags AS (SELECT vendor_id, {_FLAG_COLUMNS_SQL} FROM taxi_trips),
+counts AS (SELECT vendor_id, {_FLAG_COUNTS_SQL} FROM flags GROUP BY vendor_id)
+SELECT vendor_id, rule, CAST(failing_rows AS BIGINT) AS failing_rows
+FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE vendor_id) INTO NAME rule VALUE failing_rows)
+UNION ALL
+SELECT vendor_id, 'repeated_row', CAST(sum(copies - 1) AS BIGINT)
+FROM (SELECT *, count(*) AS copies FROM taxi_trips GROUP BY ALL) GROUP BY vendor_id"""

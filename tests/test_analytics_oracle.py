@@ -38,6 +38,10 @@ CASES = [
     (a.taxi_activity, a.TAXI_ACTIVITY_SQL),
     (a.top_taxis_by_revenue, a.TOP_TAXIS_BY_REVENUE_SQL),
     (a.forgotten_taxi_trip_counts, a.FORGOTTEN_TAXI_TRIP_COUNTS_SQL),
+    (a.taxi_shifts, a.TAXI_SHIFTS_SQL),
+    (a.tip_share_by_payment_type, a.TIP_SHARE_BY_PAYMENT_TYPE_SQL),
+    (a.hourly_speed_by_borough, a.HOURLY_SPEED_BY_BOROUGH_SQL),
+    (a.vendor_quality_audit, a.VENDOR_QUALITY_AUDIT_SQL),
 ]
 
 
