@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretrail.operators import approx, graph, learning
-from faretrail.plans.analytics import _period_forgotten
-from faretrail.plans.insights import _trips, clean_intended_df, geocoded_coded_df
+from faretrail.plans.analytics import period_trips_kept
+from faretrail.plans.insights import folder_trips, clean_intended_df, geocoded_coded_df
 from faretrail.schemas import PICKUP
 from faretrail.session import shared_root
 
@@ -20,7 +20,7 @@ def approx_distinct_taxis_by_zone(spark: SparkSession, data_dir: str) -> DataFra
 def approx_distinct_taxis_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct active taxis per pickup date of the study period."""
     return approx.approx_distinct(
-        _period_forgotten(spark, data_dir), F.to_date(F.col(PICKUP)).alias("pickup_date")
+        period_trips_kept(spark, data_dir), F.to_date(F.col(PICKUP)).alias("pickup_date")
     )
 
 
@@ -79,7 +79,7 @@ def reachable_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight k-means hot spots of pickup positions over all trips."""
-    return learning.pickup_hot_spots(_trips(spark, data_dir), k=8)
+    return learning.pickup_hot_spots(folder_trips(spark, data_dir), k=8)
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:

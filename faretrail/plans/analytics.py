@@ -14,12 +14,12 @@ from faretrail.operators import activity, fares, quality, temporal
 from faretrail.operators.cleaning import forget_taxis, parse_forget_list
 from faretrail.operators.geocoding import dedup_lookup
 from faretrail.plans.insights import (
-    _exact_mean_sql,
-    _forget,
-    _inputs,
-    _stored,
-    _trips,
-    _zones,
+    exact_mean_sql,
+    folder_forget,
+    folder_inputs,
+    stored_copy,
+    folder_trips,
+    folder_zones,
     clean_coded_df,
     clean_intended_df,
     geocoded_intended_df,
@@ -30,7 +30,7 @@ from faretrail.plans.prepare import (
     INTENDED_CTES,
     PERIOD_SQL,
     ZONE_KEYS_CTE,
-    _decode_sql,
+    decode_cell_sql,
     forgotten_removed,
 )
 from faretrail.session import fresh_folder
@@ -50,14 +50,14 @@ lookup AS (
 )"""
 
 
-def _period_forgotten(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_trips_kept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Study-period trips without forgotten taxis (the intended rows, labels unused)."""
-    return forgotten_removed(_inputs(spark, data_dir), INTENDED)
+    return forgotten_removed(folder_inputs(spark, data_dir), INTENDED)
 
 
-def _all_forgotten(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_trips_kept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip without forgotten taxis, any period."""
-    return forget_taxis(_trips(spark, data_dir), parse_forget_list(_forget(spark, data_dir)))
+    return forget_taxis(folder_trips(spark, data_dir), parse_forget_list(folder_forget(spark, data_dir)))
 
 
 PERIOD_FORGOTTEN_CTE = f"""{FORGET_IDS_CTE},
@@ -78,11 +78,11 @@ kept AS (
 
 def trip_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip rows failing each data-quality rule."""
-    return quality.trip_quality_audit(_trips(spark, data_dir), dedup_lookup(_zones(spark, data_dir)))
+    return quality.trip_quality_audit(folder_trips(spark, data_dir), dedup_lookup(folder_zones(spark, data_dir)))
 
 
 def _cell_known_sql(column: str) -> str:
-    return f"EXISTS (SELECT 1 FROM lookup l WHERE l.cell = {_decode_sql(column)})"
+    return f"EXISTS (SELECT 1 FROM lookup l WHERE l.cell = {decode_cell_sql(column)})"
 
 
 _RULES = [
@@ -99,10 +99,10 @@ _FLAG_COLUMNS_SQL = f"""tpep_pickup_datetime IS NULL AS pickup_null,
       coalesce(NOT isnan(trip_distance) AND (trip_distance < 0 OR trip_distance > 65), false) AS distance_out_of_range,
       (fare_amount IS NULL OR isnan(fare_amount)) AS fare_missing,
       taxi_id IS NULL AS taxi_missing,
-      {_decode_sql('pickup_h3_index')} IS NULL AS pickup_cell_invalid,
-      {_decode_sql('dropoff_h3_index')} IS NULL AS dropoff_cell_invalid,
-      ({_decode_sql('pickup_h3_index')} IS NOT NULL AND NOT {_cell_known_sql('pickup_h3_index')}) AS pickup_cell_unknown,
-      ({_decode_sql('dropoff_h3_index')} IS NOT NULL AND NOT {_cell_known_sql('dropoff_h3_index')}) AS dropoff_cell_unknown"""
+      {decode_cell_sql('pickup_h3_index')} IS NULL AS pickup_cell_invalid,
+      {decode_cell_sql('dropoff_h3_index')} IS NULL AS dropoff_cell_invalid,
+      ({decode_cell_sql('pickup_h3_index')} IS NOT NULL AND NOT {_cell_known_sql('pickup_h3_index')}) AS pickup_cell_unknown,
+      ({decode_cell_sql('dropoff_h3_index')} IS NOT NULL AND NOT {_cell_known_sql('dropoff_h3_index')}) AS dropoff_cell_unknown"""
 
 _FLAG_COUNTS_SQL = ",\n    ".join(f"count(*) FILTER (WHERE {r}) AS {r}" for r in _RULES)
 
@@ -119,7 +119,7 @@ SELECT 'repeated_row', CAST((SELECT count(*) FROM taxi_trips)
 def invalid_trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splits trips into a valid table and a quarantine; returns the quarantine."""
     folder = fresh_folder(spark, "trip-quality")
-    quality.split_quarantine(_trips(spark, data_dir), folder)
+    quality.split_quarantine(folder_trips(spark, data_dir), folder)
     return (
         spark.read.parquet(folder)
         .where(F.col("quarantined").cast("string") == "true")
@@ -133,15 +133,15 @@ INVALID_TRIP_QUARANTINE_SQL = f"""SELECT * FROM (
       WHEN tpep_pickup_datetime IS NULL THEN 'pickup_null'
       WHEN tpep_dropoff_datetime < tpep_pickup_datetime THEN 'dropoff_before_pickup'
       WHEN trip_distance IS NULL OR isnan(trip_distance) OR trip_distance < 0 OR trip_distance > 65 THEN 'distance_invalid'
-      WHEN {_decode_sql('pickup_h3_index')} IS NULL THEN 'pickup_cell_invalid'
-      WHEN {_decode_sql('dropoff_h3_index')} IS NULL THEN 'dropoff_cell_invalid'
+      WHEN {decode_cell_sql('pickup_h3_index')} IS NULL THEN 'pickup_cell_invalid'
+      WHEN {decode_cell_sql('dropoff_h3_index')} IS NULL THEN 'dropoff_cell_invalid'
     END AS reason
   FROM taxi_trips) WHERE reason IS NOT NULL"""
 
 
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct trip row, written as a table."""
-    return _stored(spark, quality.duplicate_free(_trips(spark, data_dir)), "deduplicated-trips")
+    return stored_copy(spark, quality.duplicate_free(folder_trips(spark, data_dir)), "deduplicated-trips")
 
 
 DEDUPE_TRIPS_SQL = "SELECT DISTINCT * FROM taxi_trips"
@@ -149,7 +149,7 @@ DEDUPE_TRIPS_SQL = "SELECT DISTINCT * FROM taxi_trips"
 
 def repeated_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxis reported more than once at one pickup instant."""
-    return quality.repeated_trip_keys(_trips(spark, data_dir))
+    return quality.repeated_trip_keys(folder_trips(spark, data_dir))
 
 
 REPEATED_TRIP_KEYS_SQL = """WITH d AS (
@@ -163,7 +163,7 @@ FROM d GROUP BY 1, 2 HAVING sum(copies) > 1"""
 
 def unmatched_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip cell texts that get no label, with reason and trip count."""
-    return quality.unmatched_cells(_trips(spark, data_dir), dedup_lookup(_zones(spark, data_dir)))
+    return quality.unmatched_cells(folder_trips(spark, data_dir), dedup_lookup(folder_zones(spark, data_dir)))
 
 
 UNMATCHED_CELLS_SQL = f"""WITH {DEDUP_LOOKUP_SQL_CTE},
@@ -174,7 +174,7 @@ texts AS (
     SELECT 'dropoff', dropoff_h3_index, count(*) FROM taxi_trips
     WHERE dropoff_h3_index IS NOT NULL GROUP BY 2
 ),
-decoded AS (SELECT *, {_decode_sql('cell_text')} AS cell FROM texts)
+decoded AS (SELECT *, {decode_cell_sql('cell_text')} AS cell FROM texts)
 SELECT role, cell_text,
        CASE WHEN cell IS NULL THEN 'invalid' ELSE 'unknown' END AS reason, trips
 FROM decoded d
@@ -183,7 +183,7 @@ WHERE cell IS NULL OR NOT EXISTS (SELECT 1 FROM lookup l WHERE l.cell = d.cell)"
 
 def zone_lookup_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup lines with a problem, written as a quarantine table."""
-    return _stored(spark, quality.zone_lookup_issues(_zones(spark, data_dir)), "lookup-issues")
+    return stored_copy(spark, quality.zone_lookup_issues(folder_zones(spark, data_dir)), "lookup-issues")
 
 
 ZONE_LOOKUP_ISSUES_SQL = r"""WITH keyed AS (
@@ -225,7 +225,7 @@ FROM geocoded GROUP BY 1, 2"""
 
 def idle_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup zones that no clean trip starts or ends in."""
-    pairs = dedup_lookup(_zones(spark, data_dir)).select("zone", "borough").distinct()
+    pairs = dedup_lookup(folder_zones(spark, data_dir)).select("zone", "borough").distinct()
     clean = clean_intended_df(spark, data_dir)
     used = (
         clean.select(F.col("pickup_zone").alias("zone"), F.col("pickup_borough").alias("borough"))
@@ -307,12 +307,12 @@ FROM daily a"""
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return temporal.monthly_summary(_all_forgotten(spark, data_dir))
+    return temporal.monthly_summary(all_trips_kept(spark, data_dir))
 
 
 MONTHLY_SUMMARY_SQL = f"""WITH {ALL_FORGOTTEN_CTE}
 SELECT CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS month, count(*) AS trips,
-       count(DISTINCT taxi_id) AS taxis, {_exact_mean_sql('total_amount')} AS average_total_amount
+       count(DISTINCT taxi_id) AS taxis, {exact_mean_sql('total_amount')} AS average_total_amount
 FROM kept GROUP BY 1"""
 
 
@@ -385,8 +385,8 @@ def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BOROUGH_FLOW_MATRIX_SQL = f"""WITH {INTENDED_CTES}
 SELECT pickup_borough, dropoff_borough, count(*) AS trips,
-       {_exact_mean_sql('total_amount')} AS average_total_fare,
-       {_exact_mean_sql('trip_distance')} AS average_trip_distance
+       {exact_mean_sql('total_amount')} AS average_total_fare,
+       {exact_mean_sql('trip_distance')} AS average_trip_distance
 FROM clean GROUP BY 1, 2"""
 
 
@@ -396,8 +396,8 @@ def route_fare_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROUTE_FARE_STATS_SQL = f"""WITH {INTENDED_CTES}
 SELECT pickup_zone, dropoff_zone, count(*) AS trips,
-       {_exact_mean_sql('total_amount')} AS average_total_fare,
-       {_exact_mean_sql('trip_distance')} AS average_trip_distance,
+       {exact_mean_sql('total_amount')} AS average_total_fare,
+       {exact_mean_sql('trip_distance')} AS average_trip_distance,
        CAST(sum({_SECS_SQL}) FILTER (WHERE tpep_dropoff_datetime >= tpep_pickup_datetime) AS DOUBLE)
          / (count(*) FILTER (WHERE tpep_dropoff_datetime >= tpep_pickup_datetime) * 60) AS average_duration_minutes
 FROM clean GROUP BY 1, 2"""
@@ -409,7 +409,7 @@ def fare_by_distance_by_borough(spark: SparkSession, data_dir: str) -> DataFrame
 
 FARE_BY_DISTANCE_BY_BOROUGH_SQL = f"""WITH {INTENDED_CTES}
 SELECT pickup_borough, CAST(round(trip_distance, 0) AS INTEGER) AS trip_distance, count(*) AS trips,
-       {_exact_mean_sql('total_amount')} AS average_total_fare
+       {exact_mean_sql('total_amount')} AS average_total_fare
 FROM clean GROUP BY 1, 2"""
 
 
@@ -470,7 +470,7 @@ FROM v"""
 
 
 def taxi_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.taxi_activity(_period_forgotten(spark, data_dir))
+    return activity.taxi_activity(period_trips_kept(spark, data_dir))
 
 
 _REVENUE_SQL = (
@@ -486,7 +486,7 @@ FROM kept WHERE taxi_id IS NOT NULL GROUP BY 1"""
 
 
 def top_taxis_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.top_taxis_by_revenue(_period_forgotten(spark, data_dir), 10)
+    return activity.top_taxis_by_revenue(period_trips_kept(spark, data_dir), 10)
 
 
 TOP_TAXIS_BY_REVENUE_SQL = f"""WITH {PERIOD_FORGOTTEN_CTE},
@@ -496,12 +496,12 @@ SELECT * FROM k WHERE rank <= 10"""
 
 
 def taxi_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.taxi_shifts(_period_forgotten(spark, data_dir))
+    return activity.taxi_shifts(period_trips_kept(spark, data_dir))
 
 
 def forgotten_taxi_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.forgotten_taxi_trip_counts(
-        _trips(spark, data_dir), parse_forget_list(_forget(spark, data_dir))
+        folder_trips(spark, data_dir), parse_forget_list(folder_forget(spark, data_dir))
     )
 
 
@@ -534,7 +534,7 @@ t AS (SELECT *, fare_amount IS NOT NULL AND NOT isnan(fare_amount)
                 AND tip_amount IS NOT NULL AND NOT isnan(tip_amount) AS both_present FROM clean)
 SELECT payment_type, pickup_borough, count(*) AS trips,
        count(*) FILTER (WHERE tip_amount > 0) AS tipped_trips,
-       {_exact_mean_sql('tip_amount')} AS average_tip,
+       {exact_mean_sql('tip_amount')} AS average_tip,
        CASE WHEN sum(CAST(fare_amount AS DECIMAL(18,2))) FILTER (WHERE both_present) <> 0 THEN
          CAST(sum(CAST(tip_amount AS DECIMAL(18,2))) FILTER (WHERE both_present) AS DOUBLE)
          / CAST(sum(CAST(fare_amount AS DECIMAL(18,2))) FILTER (WHERE both_present) AS DOUBLE) END AS tip_share
@@ -554,7 +554,7 @@ FROM clean WHERE tpep_dropoff_datetime IS NOT NULL AND {_SECS_SQL} > 0 AND trip_
 
 def vendor_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip rows failing each data-quality rule, per reporting vendor."""
-    return quality.vendor_quality_audit(_trips(spark, data_dir), dedup_lookup(_zones(spark, data_dir)))
+    return quality.vendor_quality_audit(folder_trips(spark, data_dir), dedup_lookup(folder_zones(spark, data_dir)))
 
 
 VENDOR_QUALITY_AUDIT_SQL = f"""WITH {DEDUP_LOOKUP_SQL_CTE},

@@ -32,33 +32,33 @@ from faretrail.sources.readers import load_folder, read_forget_list, read_trips,
 from faretrail.sources.reports import read_report, write_report
 
 
-def _inputs(spark: SparkSession, data_dir: str):
+def folder_inputs(spark: SparkSession, data_dir: str):
     return load_folder(spark, data_dir)
 
 
-def _stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+def stored_copy(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh work folder and read it back."""
     folder = fresh_folder(spark, purpose)
     df.write.parquet(folder)
     return spark.read.parquet(folder)
 
 
-def _reported(spark: SparkSession, df: DataFrame, purpose: str, order_by) -> DataFrame:
+def reported_copy(spark: SparkSession, df: DataFrame, purpose: str, order_by) -> DataFrame:
     """Write ``df`` as a single-file CSV report and read it back with its schema."""
     folder = fresh_folder(spark, purpose)
     write_report(df, folder, order_by=order_by)
     return read_report(spark, folder, df.schema)
 
 
-def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def folder_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_trips(spark, f"{data_dir.rstrip('/')}/taxi_trips.parquet")
 
 
-def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def folder_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_zones(spark, f"{data_dir.rstrip('/')}/taxi_zones.parquet")
 
 
-def _forget(spark: SparkSession, data_dir: str) -> DataFrame:
+def folder_forget(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_forget_list(spark, f"{data_dir.rstrip('/')}/forget_requests.parquet")
 
 
@@ -66,7 +66,7 @@ def _forget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocoded_intended_df(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geocoded_trips(_inputs(spark, data_dir), INTENDED)
+    return geocoded_trips(folder_inputs(spark, data_dir), INTENDED)
 
 
 def clean_intended_df(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def clean_intended_df(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocoded_coded_df(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geocoded_trips(_inputs(spark, data_dir), CODED)
+    return geocoded_trips(folder_inputs(spark, data_dir), CODED)
 
 
 def clean_coded_df(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +83,12 @@ def clean_coded_df(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocoded_trips_intended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Study-period trips without forgotten taxis, labelled at both ends; stored."""
-    return _stored(spark, geocoded_intended_df(spark, data_dir), "geocoded-trips")
+    return stored_copy(spark, geocoded_intended_df(spark, data_dir), "geocoded-trips")
 
 
 def clean_trips_intended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fully labelled study-period trips within the distance limit; stored."""
-    return _stored(spark, clean_intended_df(spark, data_dir), "clean-trips")
+    return stored_copy(spark, clean_intended_df(spark, data_dir), "clean-trips")
 
 
 def geocoded_trips_coded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def clean_trips_coded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_lookup_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One usable row per cell: cell, zone, borough."""
-    return dedup_lookup(_zones(spark, data_dir))
+    return dedup_lookup(folder_zones(spark, data_dir))
 
 
 ZONE_LOOKUP_DEDUP_SQL = f"""WITH {ZONE_KEYS_CTE}
@@ -117,7 +117,7 @@ QUALIFY row_number() OVER (PARTITION BY cell ORDER BY zone, borough) = 1"""
 
 def forget_list_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct taxi ids of the forget list; fails on a malformed entry."""
-    return parse_forget_list(_forget(spark, data_dir))
+    return parse_forget_list(folder_forget(spark, data_dir))
 
 
 FORGET_LIST_PARSED_SQL = f"WITH {FORGET_IDS_CTE} SELECT taxi_id FROM forget_ids"
@@ -125,7 +125,7 @@ FORGET_LIST_PARSED_SQL = f"WITH {FORGET_IDS_CTE} SELECT taxi_id FROM forget_ids"
 
 def cell_key_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct non-null trip cell text with its 64-bit cell, or NULL."""
-    trips = _trips(spark, data_dir)
+    trips = folder_trips(spark, data_dir)
     texts = trips.select(F.col("pickup_h3_index").alias("cell_text")).union(
         trips.select(F.col("dropoff_h3_index").alias("cell_text"))
     )
@@ -148,7 +148,7 @@ WHERE cell_text IS NOT NULL"""
 
 def time_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest pickup and latest dropoff of the study-period trips."""
-    return audits.time_extent(within_period(_trips(spark, data_dir), PICKUP, PERIOD_START, PERIOD_END))
+    return audits.time_extent(within_period(folder_trips(spark, data_dir), PICKUP, PERIOD_START, PERIOD_END))
 
 
 TIME_EXTENT_SQL = f"""SELECT min(tpep_pickup_datetime) AS min_date, max(tpep_dropoff_datetime) AS max_date
@@ -157,7 +157,7 @@ FROM taxi_trips WHERE {PERIOD_SQL}"""
 
 def distinct_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct taxi ids of the trip table, NULL counting as one."""
-    return audits.distinct_count(_trips(spark, data_dir), "taxi_id", "taxi_ids")
+    return audits.distinct_count(folder_trips(spark, data_dir), "taxi_id", "taxi_ids")
 
 
 DISTINCT_TAXIS_SQL = "SELECT count(*) AS taxi_ids FROM (SELECT DISTINCT taxi_id FROM taxi_trips)"
@@ -165,7 +165,7 @@ DISTINCT_TAXIS_SQL = "SELECT count(*) AS taxi_ids FROM (SELECT DISTINCT taxi_id
 
 def forget_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct taxis before and after forgetting, and trip rows removed."""
-    return audits.forget_audit(_trips(spark, data_dir), parse_forget_list(_forget(spark, data_dir)))
+    return audits.forget_audit(folder_trips(spark, data_dir), parse_forget_list(folder_forget(spark, data_dir)))
 
 
 FORGET_AUDIT_SQL = f"""WITH {FORGET_IDS_CTE},
@@ -196,7 +196,7 @@ FROM geocoded"""
 
 def preview_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five study-period trips in a fixed total order."""
-    return audits.preview(within_period(_trips(spark, data_dir)), 5)
+    return audits.preview(within_period(folder_trips(spark, data_dir)), 5)
 
 
 _PREVIEW_ORDER_SQL = ", ".join(
@@ -209,7 +209,7 @@ ORDER BY {_PREVIEW_ORDER_SQL} LIMIT 5"""
 # ---------------------------------------------------------------- insights
 
 
-def _exact_mean_sql(column: str) -> str:
+def exact_mean_sql(column: str) -> str:
     return (
         f"CASE WHEN count(*) FILTER (WHERE isnan({column})) > 0 THEN 'NaN'::DOUBLE "
         f"ELSE CAST(sum(CAST(CASE WHEN isnan({column}) THEN NULL ELSE {column} END AS DECIMAL(18,2))) AS DOUBLE)"
@@ -217,7 +217,7 @@ def _exact_mean_sql(column: str) -> str:
     )
 
 
-def _rounded_mean_sql(column: str, places: int) -> str:
+def rounded_mean_sql(column: str, places: int) -> str:
     m = 10**places
     s = f"sum(CAST(CAST(CASE WHEN isnan({column}) THEN NULL ELSE {column} END AS DECIMAL(18,2)) * 100 AS HUGEINT))"
     n = f"count({column})"
@@ -231,12 +231,12 @@ def _rounded_mean_sql(column: str, places: int) -> str:
 def fare_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 1 as coded: mean fare and trips per whole-mile distance; CSV report."""
     df = reports.fare_by_distance(geocoded_coded_df(spark, data_dir), "fare_amount")
-    return _reported(spark, df, "fare-by-distance", ["trip_distance"])
+    return reported_copy(spark, df, "fare-by-distance", ["trip_distance"])
 
 
 FARE_BY_DISTANCE_SQL = f"""WITH {CODED_CTES}
 SELECT CASE WHEN round(trip_distance, 0) = 0 THEN 0.0 ELSE round(trip_distance, 0) END AS trip_distance,
-       {_exact_mean_sql('fare_amount')} AS average_total_fare,
+       {exact_mean_sql('fare_amount')} AS average_total_fare,
        count(*) AS number_of_trips
 FROM geocoded GROUP BY 1"""
 
@@ -244,12 +244,12 @@ FROM geocoded GROUP BY 1"""
 def fare_by_distance_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 1 within 0 to 65 miles, with an integer bucket; CSV report."""
     df = reports.fare_by_distance_bounded(geocoded_coded_df(spark, data_dir), "fare_amount")
-    return _reported(spark, df, "fare-by-distance-bounded", ["trip_distance"])
+    return reported_copy(spark, df, "fare-by-distance-bounded", ["trip_distance"])
 
 
 FARE_BY_DISTANCE_BOUNDED_SQL = f"""WITH {CODED_CTES}
 SELECT CAST(round(trip_distance, 0) AS INTEGER) AS trip_distance,
-       {_exact_mean_sql('fare_amount')} AS average_total_fare,
+       {exact_mean_sql('fare_amount')} AS average_total_fare,
        count(*) AS number_of_trips
 FROM geocoded WHERE trip_distance BETWEEN 0 AND 65 AND NOT isnan(trip_distance) GROUP BY 1"""
 
@@ -257,7 +257,7 @@ FROM geocoded WHERE trip_distance BETWEEN 0 AND 65 AND NOT isnan(trip_distance)
 def pickups_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 2: pickups per zone, busiest first; CSV report."""
     df = reports.pickup_counts(clean_coded_df(spark, data_dir), "zone")
-    return _reported(spark, df, "pickups-by-zone", [F.desc("number_of_pickups"), "zone"])
+    return reported_copy(spark, df, "pickups-by-zone", [F.desc("number_of_pickups"), "zone"])
 
 
 PICKUPS_BY_ZONE_SQL = f"""WITH {CODED_CTES}
@@ -267,7 +267,7 @@ SELECT pickup_zone AS zone, count(*) AS number_of_pickups FROM clean GROUP BY 1"
 def pickups_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 3: pickups per borough, busiest first; CSV report."""
     df = reports.pickup_counts(clean_coded_df(spark, data_dir), "borough")
-    return _reported(spark, df, "pickups-by-borough", [F.desc("number_of_pickups"), "borough"])
+    return reported_copy(spark, df, "pickups-by-borough", [F.desc("number_of_pickups"), "borough"])
 
 
 PICKUPS_BY_BOROUGH_SQL = f"""WITH {CODED_CTES}
@@ -277,15 +277,15 @@ SELECT pickup_borough AS borough, count(*) AS number_of_pickups FROM clean GROUP
 def _area_sql(ctes: str, role: str, level: str, fare: str) -> str:
     return f"""WITH {ctes}
 SELECT {role}_{level} AS {level}, count(*) AS number_of_dropoffs,
-       {_rounded_mean_sql(fare, 2)} AS average_total_fare,
-       {_rounded_mean_sql('trip_distance', 1)} AS average_trip_distance
+       {rounded_mean_sql(fare, 2)} AS average_total_fare,
+       {rounded_mean_sql('trip_distance', 1)} AS average_trip_distance
 FROM clean GROUP BY 1"""
 
 
 def pickup_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 4 as coded: per pickup zone, trips, mean fare and distance; CSV report."""
     df = reports.area_stats(clean_coded_df(spark, data_dir), "zone", "pickup", "fare_amount")
-    return _reported(spark, df, "pickup-zone-stats", None)
+    return reported_copy(spark, df, "pickup-zone-stats", None)
 
 
 PICKUP_ZONE_STATS_SQL = _area_sql(CODED_CTES, "pickup", "zone", "fare_amount")
@@ -294,7 +294,7 @@ PICKUP_ZONE_STATS_SQL = _area_sql(CODED_CTES, "pickup", "zone", "fare_amount")
 def pickup_borough_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 5 as coded: per pickup borough, ordered by borough; CSV report."""
     df = reports.area_stats(clean_coded_df(spark, data_dir), "borough", "pickup", "fare_amount")
-    return _reported(spark, df, "pickup-borough-stats", ["borough"])
+    return reported_copy(spark, df, "pickup-borough-stats", ["borough"])
 
 
 PICKUP_BOROUGH_STATS_SQL = _area_sql(CODED_CTES, "pickup", "borough", "fare_amount")
@@ -303,7 +303,7 @@ PICKUP_BOROUGH_STATS_SQL = _area_sql(CODED_CTES, "pickup", "borough", "fare_amou
 def dropoff_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 4 as specified: per dropoff zone, mean total charged; CSV report."""
     df = reports.area_stats(clean_intended_df(spark, data_dir), "zone", "dropoff", "total_amount")
-    return _reported(spark, df, "dropoff-zone-stats", ["zone"])
+    return reported_copy(spark, df, "dropoff-zone-stats", ["zone"])
 
 
 DROPOFF_ZONE_STATS_SQL = _area_sql(INTENDED_CTES, "dropoff", "zone", "total_amount")
@@ -312,7 +312,7 @@ DROPOFF_ZONE_STATS_SQL = _area_sql(INTENDED_CTES, "dropoff", "zone", "total_amou
 def dropoff_borough_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 5 as specified: per dropoff borough, ordered by borough; CSV report."""
     df = reports.area_stats(clean_intended_df(spark, data_dir), "borough", "dropoff", "total_amount")
-    return _reported(spark, df, "dropoff-borough-stats", ["borough"])
+    return reported_copy(spark, df, "dropoff-borough-stats", ["borough"])
 
 
 DROPOFF_BOROUGH_STATS_SQL = _area_sql(INTENDED_CTES, "dropoff", "borough", "total_amount")
@@ -341,7 +341,7 @@ FROM routes"""
 def top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 6: the five most frequent dropoff zones per pickup zone; CSV report."""
     df = reports.top_destinations(clean_coded_df(spark, data_dir), 5)
-    return _reported(spark, df, "top-destinations", ["pickup_zone", "rank", "dropoff_zone"])
+    return reported_copy(spark, df, "top-destinations", ["pickup_zone", "rank", "dropoff_zone"])
 
 
 TOP_DESTINATIONS_SQL = f"SELECT * FROM ({ROUTE_RANKS_SQL}) WHERE rank <= 5"
@@ -350,7 +350,7 @@ TOP_DESTINATIONS_SQL = f"SELECT * FROM ({ROUTE_RANKS_SQL}) WHERE rank <= 5"
 def hourly_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 7 as coded: trips per hour of day, as a double; CSV report."""
     df = reports.hourly_trips(clean_coded_df(spark, data_dir), per_day=False)
-    return _reported(spark, df, "hourly-trip-totals", ["hour_of_day"])
+    return reported_copy(spark, df, "hourly-trip-totals", ["hour_of_day"])
 
 
 HOURLY_TRIP_TOTALS_SQL = f"""WITH {CODED_CTES}
@@ -361,7 +361,7 @@ FROM clean GROUP BY 1"""
 def hourly_trip_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight 7 as specified: mean trips per hour over dates with trips; CSV report."""
     df = reports.hourly_trips(clean_intended_df(spark, data_dir), per_day=True)
-    return _reported(spark, df, "hourly-trip-average", ["hour_of_day"])
+    return reported_copy(spark, df, "hourly-trip-average", ["hour_of_day"])
 
 
 HOURLY_TRIP_AVERAGE_SQL = f"""WITH {INTENDED_CTES},

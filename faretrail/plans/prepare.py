@@ -97,7 +97,7 @@ LINES_LOOKUP_CTE = """lookup AS (
 )"""
 
 
-def _decode_sql(column: str) -> str:
+def decode_cell_sql(column: str) -> str:
     return (
         f"TRY_CAST('0x' || regexp_extract({column}, "
         r"'^\s*(?:0[xX])?([0-9a-fA-F]{1,16})\s*$', 1) AS BIGINT)"
@@ -110,13 +110,13 @@ PERIOD_SQL = (
 )
 
 
-def _geocoded_ctes(period: bool, dedup: bool) -> str:
+def geocoded_ctes(period: bool, dedup: bool) -> str:
     where = f"WHERE {PERIOD_SQL}" if period else ""
     return f"""{FORGET_IDS_CTE},
 {ZONE_KEYS_CTE},
 {DEDUP_LOOKUP_CTE if dedup else LINES_LOOKUP_CTE},
 kept AS (
-    SELECT t.*, {_decode_sql('t.pickup_h3_index')} AS _pc, {_decode_sql('t.dropoff_h3_index')} AS _dc
+    SELECT t.*, {decode_cell_sql('t.pickup_h3_index')} AS _pc, {decode_cell_sql('t.dropoff_h3_index')} AS _dc
     FROM (SELECT * FROM taxi_trips {where}) t
     WHERE NOT EXISTS (SELECT 1 FROM forget_ids f WHERE f.taxi_id = t.taxi_id)
 ),
@@ -131,7 +131,7 @@ geocoded AS (
 
 
 INTENDED_CTES = (
-    _geocoded_ctes(period=True, dedup=True)
+    geocoded_ctes(period=True, dedup=True)
     + """,
 clean AS (
     SELECT * FROM geocoded
@@ -142,7 +142,7 @@ clean AS (
 )
 
 CODED_CTES = (
-    _geocoded_ctes(period=False, dedup=False)
+    geocoded_ctes(period=False, dedup=False)
     + """,
 clean AS (
     SELECT * FROM geocoded

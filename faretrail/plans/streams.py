@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faretrail.plans.analytics import DEDUPE_TRIPS_SQL, TAXI_SHIFTS_SQL
-from faretrail.plans.insights import _forget, _zones
+from faretrail.plans.insights import folder_forget, folder_zones
 from faretrail.plans.prepare import (
     FORGET_IDS_CTE,
     GEOCODED_TRIPS_INTENDED_SQL,
     INTENDED_CTES,
-    _geocoded_ctes,
+    geocoded_ctes,
 )
 from faretrail.session import fresh_folder
 from faretrail.sources.tables import SnapshotTable
@@ -34,7 +34,7 @@ def stream_geocode_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled study-period trips appended from the trip stream."""
     work = fresh_folder(spark, "stream-geocode")
     jobs.stream_geocode(
-        spark, _trips_path(data_dir), _zones(spark, data_dir), _forget(spark, data_dir),
+        spark, _trips_path(data_dir), folder_zones(spark, data_dir), folder_forget(spark, data_dir),
         f"{work}/sink", f"{work}/checkpoint",
     )
     return spark.read.parquet(f"{work}/sink")
@@ -44,7 +44,7 @@ def stream_forget_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed trips of taxis not on the forget list."""
     work = fresh_folder(spark, "stream-forget")
     jobs.stream_forget(
-        spark, _trips_path(data_dir), _forget(spark, data_dir), f"{work}/sink", f"{work}/checkpoint"
+        spark, _trips_path(data_dir), folder_forget(spark, data_dir), f"{work}/sink", f"{work}/checkpoint"
     )
     return spark.read.parquet(f"{work}/sink")
 
@@ -60,7 +60,7 @@ def stream_hourly_zone_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per zone and one-hour window, maintained from the trip stream."""
     work = fresh_folder(spark, "stream-hourly")
     table = jobs.stream_hourly_zone_pickups(
-        spark, _trips_path(data_dir), _zones(spark, data_dir), _forget(spark, data_dir),
+        spark, _trips_path(data_dir), folder_zones(spark, data_dir), folder_forget(spark, data_dir),
         f"{work}/table", f"{work}/checkpoint",
     )
     return _table_or_empty(
@@ -72,7 +72,7 @@ def stream_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running trips per zone pair, maintained from the trip stream."""
     work = fresh_folder(spark, "stream-routes")
     table = jobs.stream_route_counts(
-        spark, _trips_path(data_dir), _zones(spark, data_dir), _forget(spark, data_dir),
+        spark, _trips_path(data_dir), folder_zones(spark, data_dir), folder_forget(spark, data_dir),
         f"{work}/table", f"{work}/checkpoint",
     )
     return _table_or_empty(spark, table, "pickup_zone string, dropoff_zone string, trips bigint")
@@ -82,7 +82,7 @@ def stream_taxi_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxi shifts maintained from the trip stream."""
     work = fresh_folder(spark, "stream-shifts")
     table = jobs.stream_taxi_shifts(
-        spark, _trips_path(data_dir), _forget(spark, data_dir), f"{work}/work", f"{work}/checkpoint"
+        spark, _trips_path(data_dir), folder_forget(spark, data_dir), f"{work}/work", f"{work}/checkpoint"
     )
     return _table_or_empty(
         spark, table, "taxi_id int, shift_start timestamp_ntz, shift_end timestamp_ntz, trips bigint"
@@ -105,7 +105,7 @@ def incremental_zone_pickup_totals(spark: SparkSession, data_dir: str) -> DataFr
     """Clean pickups per zone, merged into a stored table file by file."""
     work = fresh_folder(spark, "incremental-pickups")
     table = jobs.incremental_zone_pickups(
-        spark, _trips_path(data_dir), _zones(spark, data_dir), _forget(spark, data_dir),
+        spark, _trips_path(data_dir), folder_zones(spark, data_dir), folder_forget(spark, data_dir),
         f"{work}/table", f"{work}/checkpoint",
     )
     return _table_or_empty(spark, table, "pickup_zone string, pickups bigint")
@@ -120,11 +120,11 @@ SELECT * FROM taxi_trips t WHERE NOT EXISTS (SELECT 1 FROM forget_ids f WHERE f.
 
 STREAM_DEDUPE_TRIPS_SQL = DEDUPE_TRIPS_SQL
 
-STREAM_HOURLY_ZONE_PICKUPS_SQL = f"""WITH {_geocoded_ctes(period=False, dedup=True)}
+STREAM_HOURLY_ZONE_PICKUPS_SQL = f"""WITH {geocoded_ctes(period=False, dedup=True)}
 SELECT date_trunc('hour', tpep_pickup_datetime) AS window_start, pickup_zone, count(*) AS pickups
 FROM geocoded WHERE tpep_pickup_datetime IS NOT NULL AND pickup_zone IS NOT NULL GROUP BY 1, 2"""
 
-STREAM_ROUTE_COUNTS_SQL = f"""WITH {_geocoded_ctes(period=False, dedup=True)}
+STREAM_ROUTE_COUNTS_SQL = f"""WITH {geocoded_ctes(period=False, dedup=True)}
 SELECT pickup_zone, dropoff_zone, count(*) AS trips
 FROM geocoded WHERE pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL GROUP BY 1, 2"""
 
