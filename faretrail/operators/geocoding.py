@@ -14,6 +14,19 @@ from pyspark.sql import functions as F
 from faretrail.functions.cells import decode_hex_cell, parse_decimal_cell
 
 
+def with_cell_key(df: DataFrame, column: str, base: int, out: str) -> DataFrame:
+    """Adds ``out``, the bigint cell of the text column ``column`` written in ``base``.
+
+    ``base`` is 16 for trip cell texts and 10 for lookup keys; malformed text gives
+    NULL. Trips and lookup then share one numeric join key.
+    """
+    if base == 16:
+        return df.withColumn(out, decode_hex_cell(F.col(column)))
+    if base == 10:
+        return df.withColumn(out, parse_decimal_cell(F.col(column)))
+    raise ValueError(f"unsupported base {base}; cell ids are written in base 16 or 10")
+
+
 def lookup_lines(zones: DataFrame) -> DataFrame:
     """Every lookup line with a well-formed key: cell, zone, borough.
 
@@ -81,6 +94,7 @@ def decoded_cells(trips: DataFrame) -> DataFrame:
 
 
 __all__ = [
+    "with_cell_key",
     "lookup_lines",
     "usable_lookup_lines",
     "dedup_lookup",
