@@ -187,38 +187,81 @@ def stream_taxi_shifts(
     work_path: str,
     checkpoint: str,
     gap_minutes: int = 60,
+    max_files_per_trigger: int | None = None,
 ) -> SnapshotTable:
     """Taxi shifts over the trip stream, late trips included; returns the shift table.
 
     Each batch's shift-relevant rows (study period, not forgotten, times in order)
-    are appended to a stored row table under the batch id, then the shifts of the
-    taxis the batch touched are recomputed from all their stored rows and replace
-    those taxis' shifts. Rewriting the same batch id after a restart overwrites the
-    same rows, so no row is lost or counted twice.
+    are stored, partitioned by pickup date and batch id. A new trip can only change
+    the shifts of its taxi that come within ``gap_minutes`` of it, so per touched
+    taxi the batch's time span (widened by the gap) selects the affected shifts;
+    the stored rows of that widened span, read with date-partition pruning, are
+    re-split into shifts that replace the affected ones. Work per batch follows the
+    batch's time span, not the history. Rewriting the same batch id after a restart
+    overwrites the same stored rows, so no row is lost or counted twice.
     """
-    kept = forget_taxis(period_trips(trip_stream(spark, trips_path), INTENDED), parse_forget_list(forget))
+    stream = trip_stream(spark, trips_path, max_files_per_trigger)
+    kept = forget_taxis(period_trips(stream, INTENDED), parse_forget_list(forget))
     p, d = F.col(PICKUP), F.col(DROPOFF)
     rows = kept.where(F.col("taxi_id").isNotNull() & p.isNotNull() & d.isNotNull() & (d >= p)).select(
         "taxi_id", PICKUP, DROPOFF
     )
     shifts = SnapshotTable(spark, f"{work_path}/shifts")
     stored_rows = f"{work_path}/rows"
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if shifts.note().get("batch_id", -1) >= batch_id:
             return
-        batch.write.mode("overwrite").parquet(f"{stored_rows}/batch_id={batch_id}")
-        touched = batch.select("taxi_id").distinct()
-        everything = spark.read.parquet(stored_rows).drop("batch_id")
-        redone = taxi_shifts(everything.join(touched, on="taxi_id", how="left_semi"), gap_minutes)
-        if shifts.exists():
-            current = shifts.read()
-            merged = current.join(touched, on="taxi_id", how="left_anti").unionByName(
-                redone.select(*current.columns)
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                shifts.commit(None, {"batch_id": batch_id})
+                return
+            (
+                batch.withColumn("_date", F.to_date(PICKUP))
+                .withColumn("batch_id", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("_date", "batch_id")
+                .parquet(stored_rows)
             )
-        else:
-            merged = redone.select("taxi_id", "shift_start", "shift_end", "trips")
-        shifts.commit(merged, {"batch_id": batch_id})
+            span = batch.groupBy("taxi_id").agg(F.min(PICKUP).alias("_lo"), F.max(DROPOFF).alias("_hi"))
+            current = shifts.read() if shifts.note().get("snapshot") else None
+            if current is not None:
+                affected = current.join(span, on="taxi_id").where(
+                    (F.col("shift_end") >= F.col("_lo") - gap) & (F.col("shift_start") <= F.col("_hi") + gap)
+                )
+                reach = affected.groupBy("taxi_id").agg(
+                    F.min("shift_start").alias("_a"), F.max("shift_end").alias("_b")
+                )
+                span = span.join(reach, on="taxi_id", how="left").select(
+                    "taxi_id",
+                    F.least("_lo", "_a").alias("_lo"),
+                    F.greatest("_hi", "_b").alias("_hi"),
+                )
+            span = span.persist()
+            first, last = span.agg(F.min("_lo"), F.max("_hi")).first()
+            stored = spark.read.parquet(stored_rows).where(
+                F.col("_date").between(F.lit(first.date()), F.lit(last.date()))
+            )
+            window_rows = stored.join(span, on="taxi_id").where(
+                (F.col(PICKUP) >= F.col("_lo")) & (F.col(PICKUP) <= F.col("_hi"))
+            )
+            redone = taxi_shifts(window_rows.select("taxi_id", PICKUP, DROPOFF), gap_minutes).select(
+                "taxi_id", "shift_start", "shift_end", "trips"
+            )
+            if current is None:
+                merged = redone
+            else:
+                replaced = affected.select("taxi_id", "shift_start")
+                merged = current.join(replaced, on=["taxi_id", "shift_start"], how="left_anti").unionByName(
+                    redone
+                )
+            shifts.commit(merged, {"batch_id": batch_id})
+            span.unpersist()
+        finally:
+            batch.unpersist()
 
     _run(
         rows.writeStream.option("checkpointLocation", checkpoint)

@@ -166,3 +166,40 @@ def test_snapshot_table_versions_and_forgetting(spark):
         forget_in_place(spark, table.path, bad)
     assert table.version() == 2 and table.read().count() == 2
     shutil.rmtree(root, ignore_errors=True)
+
+
+def test_shift_stream_handles_late_trips_one_file_at_a_time(spark):
+    import random
+    from datetime import datetime, timedelta
+
+    from tests.rows import trip, trips_df
+
+    rng = random.Random(8)
+    base = datetime(2015, 1, 20, 0, 0)
+    rows = []
+    for taxi in (1, 2, 3):
+        t = base
+        for _ in range(80):
+            t += timedelta(minutes=rng.choice([5, 40, 61, 75, 180, 600]))
+            rows.append((taxi, t, t + timedelta(minutes=rng.choice([5, 20, 70]))))
+    rows.sort(key=lambda r: r[1])
+    # Arrival order: mostly by pickup, but every seventh trip arrives two files late,
+    # which can bridge two shifts that were already closed.
+    files = [[] for _ in range(8)]
+    for i, r in enumerate(rows):
+        slot = min(7, i * 8 // len(rows) + (2 if i % 7 == 0 else 0))
+        files[slot].append(r)
+    root = tempfile.mkdtemp(prefix="faretrail-shifts-")
+    for k, part in enumerate(files):
+        df = trips_df(spark, [trip(taxi_id=a, tpep_pickup_datetime=p, tpep_dropoff_datetime=d) for a, p, d in part])
+        df.coalesce(1).write.parquet(f"{root}/parts/{k}")
+        os.makedirs(f"{root}/in", exist_ok=True)
+        for f in glob.glob(f"{root}/parts/{k}/part-*.parquet"):
+            shutil.copy(f, f"{root}/in/{k:02d}.parquet")
+    forget = spark.createDataFrame([], "taxi_id string")
+    table = jobs.stream_taxi_shifts(spark, f"{root}/in", forget, f"{root}/w", f"{root}/cp", max_files_per_trigger=1)
+    assert table.version() == 7
+    everything = trips_df(spark, [trip(taxi_id=a, tpep_pickup_datetime=p, tpep_dropoff_datetime=d) for a, p, d in rows])
+    want = taxi_shifts(everything)
+    assert rows_of_spark(table.read().select(*want.columns)) == rows_of_spark(want)
+    shutil.rmtree(root, ignore_errors=True)
