@@ -12,8 +12,8 @@ neither losing nor repeating rows.
   each batch's changed counts into a :class:`SnapshotTable`; the table's commit note
   records the last applied batch id, so a replayed batch is skipped.
 - Jobs whose answer can change for earlier rows when a late row arrives (taxi
-  shifts) keep their input rows in a stored table and recompute only the taxis a
-  batch touched.
+  shifts) keep their input rows in a stored, date-partitioned table and recompute
+  only the results near the batch's rows.
 
 Late rows are always counted: no watermark drops them. Aggregation state is
 bounded by the number of distinct groups (zone pairs, zone-hours), not by rows.
