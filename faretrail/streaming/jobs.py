@@ -350,12 +350,13 @@ def incremental_zone_pickups(
     forget: DataFrame,
     table_path: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> SnapshotTable:
     """Keep a stored table of clean pickups per zone, merged in as new files arrive.
 
     The file stream's checkpoint records which files were consumed, so each file is
-    processed once; each batch adds its counts to the stored table by zone and
+    processed once (``max_files_per_trigger`` caps the files of one batch; by default
+    a batch takes every new file); each batch adds its counts to the stored table by zone and
     records its batch id and input files in the commit note, so a batch replayed
     after a stop is recognised and not added twice.
     """

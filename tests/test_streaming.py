@@ -121,7 +121,9 @@ def test_incremental_totals_count_each_file_once(spark, split_files):
     root, files, trips, zones, forget = split_files
 
     def run(watched, work):
-        return jobs.incremental_zone_pickups(spark, watched, zones, forget, f"{work}/t", f"{work}/cp")
+        return jobs.incremental_zone_pickups(
+            spark, watched, zones, forget, f"{work}/t", f"{work}/cp", max_files_per_trigger=1
+        )
 
     table = _run_twice(root, files, "incremental", run)
     want = prepare(Inputs(trips, zones, forget), INTENDED).clean.groupBy("pickup_zone").agg(
