@@ -6,7 +6,7 @@ from faretrail.functions.cells import (
     parse_taxi_id_strict,
 )
 from faretrail.functions.periods import period_condition, time_literal
-from faretrail.functions.stats import exact_mean, exact_sum, rounded_exact_mean
+from faretrail.functions.stats import exact_mean, exact_sum, exact_units, rounded_exact_mean
 
 __all__ = [
     "decode_hex_cell",
@@ -16,5 +16,6 @@ __all__ = [
     "time_literal",
     "exact_mean",
     "exact_sum",
+    "exact_units",
     "rounded_exact_mean",
 ]

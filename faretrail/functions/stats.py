@@ -23,10 +23,19 @@ def _exactly_summable(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) < F.lit(_LIMIT))
 
 
-def exact_sum(c: str | Column, scale: int = 2) -> Column:
-    """Sum of the non-null values as a decimal of the given scale."""
+def exact_units(c: str | Column, scale: int = 2) -> Column:
+    """Sum of the non-null values in units of 10^-scale (cents for money), as an exact
+    decimal integer. Each value is rounded to the unit once, as a primitive long, and
+    the running sum stays on Spark's fast long-backed decimal path while it fits.
+    """
     x = _col(c)
-    return F.sum(F.when(_exactly_summable(x), x.cast(f"decimal(18,{scale})")))
+    units = F.round(x * float(10**scale)).cast("long").cast("decimal(18,0)")
+    return F.sum(F.when(_exactly_summable(x), units))
+
+
+def exact_sum(c: str | Column, scale: int = 2) -> Column:
+    """Sum of the non-null values as a double, exact to ``scale`` decimal places."""
+    return exact_units(c, scale).cast("double") / float(10**scale)
 
 
 def exact_mean(c: str | Column, scale: int | None = 2) -> Column:
@@ -39,9 +48,7 @@ def exact_mean(c: str | Column, scale: int | None = 2) -> Column:
         return F.avg(x)
     unsafe = F.count(F.when(~_exactly_summable(x), 1))
     n = F.count(x)
-    return F.when(unsafe > 0, F.avg(x)).when(
-        n > 0, exact_sum(x, scale).cast("double") / n
-    )
+    return F.when(unsafe > 0, F.avg(x)).when(n > 0, exact_sum(x, scale) / n)
 
 
 def rounded_exact_mean(c: str | Column, places: int, scale: int = 2) -> Column:
@@ -54,8 +61,7 @@ def rounded_exact_mean(c: str | Column, places: int, scale: int = 2) -> Column:
     x = _col(c)
     unit = 10**scale
     m = 10**places
-    units = F.when(_exactly_summable(x), x.cast(f"decimal(18,{scale})") * unit)
-    s = F.sum(units).cast("decimal(38,0)")
+    s = exact_units(x, scale).cast("decimal(38,0)")
     n = F.count(x).cast("decimal(38,0)")
     numerator = F.abs(s) * (2 * m) + n * unit
     denominator = n * (2 * unit)

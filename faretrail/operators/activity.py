@@ -16,7 +16,7 @@ def exact_total(c: str, scale: int = 2):
     """
     x = F.col(c)
     unsafe = F.count(F.when(F.isnan(x) | (F.abs(x) >= 1e15), 1))
-    return F.when(unsafe > 0, F.sum(x)).otherwise(exact_sum(x, scale).cast("double"))
+    return F.when(unsafe > 0, F.sum(x)).otherwise(exact_sum(x, scale))
 
 
 def taxi_activity(trips: DataFrame) -> DataFrame:
