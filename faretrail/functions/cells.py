@@ -26,14 +26,20 @@ def _col(c: str | Column) -> Column:
 def decode_hex_cell(c: str | Column) -> Column:
     """Hex cell text to its 64-bit value; NULL unless 1-16 hex digits below 2^63.
 
-    Surrounding white space and a 0x or 0X prefix are allowed. The digits are
-    extracted once: an invalid text yields '' (which ``conv`` maps to NULL) and a
-    value of 2^63 or more does not fit a bigint, which ``try_cast`` maps to NULL.
-    Keeping a single reference to the extracted digits matters because this runs on
-    both ends of every trip, and Catalyst copies it into the inferred join filters.
+    Surrounding white space and a 0x or 0X prefix are allowed. Plain hex text takes
+    a cheap path; anything else goes through one regular expression, where an
+    invalid text yields '' (which ``conv`` maps to NULL) and a value of 2^63 or more
+    does not fit a bigint, which ``try_cast`` maps to NULL. This runs on both ends
+    of every trip, and Catalyst copies it into the inferred join filters.
     """
-    digits = F.regexp_extract(_col(c), HEX_CELL_PATTERN, 1)
-    return F.conv(digits, 16, 10).try_cast("bigint")
+    text = _col(c)
+    # Fast path for the usual text, bare hex digits: unhex is NULL on any other
+    # character, and 15 digits stay below 2^60, so no range check is needed.
+    plain = F.length(text).between(1, 15) & F.unhex(text).isNotNull()
+    digits = F.regexp_extract(text, HEX_CELL_PATTERN, 1)
+    return F.when(plain, F.conv(text, 16, 10).cast("bigint")).otherwise(
+        F.conv(digits, 16, 10).try_cast("bigint")
+    )
 
 
 def parse_decimal_cell(c: str | Column) -> Column:
