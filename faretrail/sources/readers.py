@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faretrail.schemas import FORGET_SCHEMA, TRIP_SCHEMA, ZONE_SCHEMA
 
@@ -41,14 +42,45 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
+def conform_trips(raw: DataFrame) -> DataFrame:
+    """The 22 trip columns, by name, in declared order and types.
+
+    A missing column fails at once. Time columns keep their stored flavour: files
+    written with local-time (``timestamp_ntz``) or instant (``timestamp``) semantics are
+    both accepted unchanged, so period filters compare against a literal of the
+    column's own type and still reach the Parquet scan. Other columns are cast to
+    their declared type when the files store them differently.
+    """
+    columns = []
+    for field in TRIP_SCHEMA.fields:
+        if field.name not in raw.columns:
+            raise ValueError(f"trip data lacks column {field.name!r}")
+        actual = raw.schema[field.name].dataType
+        same = actual == field.dataType or (
+            isinstance(field.dataType, T.TimestampNTZType)
+            and isinstance(actual, (T.TimestampType, T.TimestampNTZType))
+        )
+        columns.append(F.col(field.name) if same else F.col(field.name).cast(field.dataType).alias(field.name))
+    return raw.select(columns)
+
+
 def read_trips(
     spark: SparkSession, path: str, fmt: str | None = None, balance: bool = False
 ) -> DataFrame:
-    """Read a trip file or folder with the 22-column trip schema.
+    """Read a trip file or folder and conform it to the 22-column trip schema.
 
-    With ``balance`` a scan with fewer splits than cores is spread (see :func:`spread`).
+    Parquet and ORC carry their own schema, which is read from the files and then
+    conformed (see :func:`conform_trips`); text formats are read with the declared
+    schema. With ``balance`` a scan with fewer splits than cores is spread (see
+    :func:`spread`).
     """
-    df = spark.read.format(_format_of(path, fmt, "parquet")).schema(TRIP_SCHEMA).load(path)
+    fmt = _format_of(path, fmt, "parquet")
+    if fmt in ("parquet", "orc"):
+        df = conform_trips(spark.read.format(fmt).load(path))
+    elif fmt == "csv":
+        df = spark.read.option("header", True).schema(TRIP_SCHEMA).csv(path)
+    else:
+        df = spark.read.format(fmt).schema(TRIP_SCHEMA).load(path)
     return spread(df) if balance else df
 
 

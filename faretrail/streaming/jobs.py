@@ -31,6 +31,7 @@ from faretrail.operators.cleaning import forget_taxis, parse_forget_list
 from faretrail.operators.geocoding import dedup_lookup, geocode_both
 from faretrail.plans.prepare import clean_from_geocoded, period_trips
 from faretrail.schemas import DROPOFF, PICKUP, TRIP_SCHEMA
+from faretrail.sources.readers import conform_trips
 from faretrail.sources.tables import SnapshotTable, path_is_file
 
 
@@ -43,10 +44,15 @@ def trip_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     source = path.rstrip("/")
     if path_is_file(spark, source):
         source = f"{source[:-1]}[{source[-1]}]"
-    reader = spark.readStream.schema(TRIP_SCHEMA).format("parquet")
+    try:
+        # The files' own schema, so time columns keep their stored flavour.
+        schema = spark.read.parquet(source).schema
+    except Exception:
+        schema = TRIP_SCHEMA
+    reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source)
+    return conform_trips(reader.load(source))
 
 
 def _run(query: StreamingQuery) -> None:

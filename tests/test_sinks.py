@@ -57,3 +57,26 @@ def test_text_lookups_read_by_header_name(spark):
     }
     assert read_forget_list(spark, f"{root}/forget.csv").collect()[0].taxi_id == "0056"
     shutil.rmtree(root, ignore_errors=True)
+
+
+def test_trips_stored_with_instant_timestamps_are_accepted(spark):
+    from datetime import datetime
+
+    from faretrail.operators.cleaning import within_period
+    from faretrail.sources.readers import read_trips
+    from tests.plans import plan_text
+    from tests.rows import trip, trips_df
+
+    root = tempfile.mkdtemp(prefix="faretrail-ltz-")
+    rows = [trip(tpep_pickup_datetime=datetime(2015, 1, d, 12, 0)) for d in (10, 20, 30)]
+    df = trips_df(spark, rows)
+    instant = df.withColumn("tpep_pickup_datetime", F.col("tpep_pickup_datetime").cast("timestamp"))
+    instant = instant.withColumn("taxi_id", F.col("taxi_id").cast("long"))
+    instant.write.parquet(f"{root}/trips")
+    back = read_trips(spark, f"{root}/trips")
+    assert dict(back.dtypes)["tpep_pickup_datetime"] == "timestamp"
+    assert dict(back.dtypes)["taxi_id"] == "int"
+    kept = within_period(back)
+    assert kept.count() == 2
+    assert "PushedFilters: [IsNotNull(tpep_pickup_datetime), GreaterThanOrEqual(tpep_pickup_datetime" in plan_text(kept)
+    shutil.rmtree(root, ignore_errors=True)
