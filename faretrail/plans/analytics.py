@@ -245,6 +245,7 @@ WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.pickup_zone = l.zone AND c.picku
 
 
 def zone_hour_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups per pickup zone and hour of day."""
     return temporal.zone_hour_pickups(clean_intended_df(spark, data_dir))
 
 
@@ -254,6 +255,7 @@ FROM clean GROUP BY 1, 2"""
 
 
 def borough_daily_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups per pickup borough and calendar date of the clean trips."""
     return temporal.borough_daily_pickups(clean_intended_df(spark, data_dir))
 
 
@@ -263,6 +265,7 @@ FROM clean GROUP BY 1, 2"""
 
 
 def weekday_hour_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean trips per ISO weekday and hour over the dates with trips in that slot."""
     return temporal.weekday_hour_average(clean_intended_df(spark, data_dir))
 
 
@@ -274,6 +277,7 @@ FROM slots GROUP BY 1, 2"""
 
 
 def hourly_average_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean trips per pickup borough and hour over the dates with trips in that slot."""
     return temporal.hourly_average_by_borough(clean_intended_df(spark, data_dir))
 
 
@@ -285,6 +289,7 @@ SELECT pickup_borough, hour_of_day, avg(n) AS average_trips FROM slots GROUP BY
 
 
 def daily_trips_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup date with the running total over the period."""
     return temporal.daily_trips_cumulative(clean_intended_df(spark, data_dir))
 
 
@@ -294,6 +299,7 @@ SELECT pickup_date, trips, CAST(sum(trips) OVER (ORDER BY pickup_date) AS BIGINT
 
 
 def rolling_7day_zone_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily pickups per zone with the total over the trailing seven days."""
     return temporal.rolling_7day_zone_pickups(clean_intended_df(spark, data_dir))
 
 
@@ -307,6 +313,7 @@ FROM daily a"""
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup month of all non-forgotten trips: trips, taxis and mean charge."""
     return temporal.monthly_summary(all_trips_kept(spark, data_dir))
 
 
@@ -317,6 +324,7 @@ FROM kept GROUP BY 1"""
 
 
 def zone_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup zones ranked by pickups within each calendar month (legacy clean trips)."""
     return temporal.zone_rank_by_month(clean_coded_df(spark, data_dir))
 
 
@@ -327,6 +335,7 @@ SELECT *, CAST(rank() OVER (PARTITION BY month ORDER BY pickups DESC) AS INTEGER
 
 
 def peak_hour_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest hour (ties kept) of each pickup zone."""
     return temporal.peak_hour_per_zone(clean_intended_df(spark, data_dir))
 
 
@@ -335,6 +344,7 @@ QUALIFY pickups = max(pickups) OVER (PARTITION BY pickup_zone)"""
 
 
 def top_pickup_zones_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five busiest pickup zones of each borough, ties kept."""
     return temporal.top_pickup_zones_per_borough(clean_intended_df(spark, data_dir), 5)
 
 
@@ -345,6 +355,7 @@ SELECT * FROM r WHERE rank <= 5"""
 
 
 def zone_share_of_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup zone's share of its borough's pickups."""
     return temporal.zone_share_of_borough(clean_intended_df(spark, data_dir))
 
 
@@ -354,6 +365,7 @@ SELECT *, pickups / sum(pickups) OVER (PARTITION BY pickup_borough) AS share FRO
 
 
 def same_zone_trip_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone, the share of trips that end in the same zone."""
     return temporal.same_zone_trip_share(clean_intended_df(spark, data_dir))
 
 
@@ -364,6 +376,7 @@ FROM clean GROUP BY 1"""
 
 
 def trip_duration_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean and longest duration in minutes per pickup zone."""
     return temporal.trip_duration_by_zone(clean_intended_df(spark, data_dir))
 
 
@@ -380,6 +393,7 @@ FROM clean WHERE tpep_dropoff_datetime >= tpep_pickup_datetime GROUP BY 1"""
 
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean charge and mean distance per (pickup, dropoff) borough pair."""
     return fares.borough_flow_matrix(clean_intended_df(spark, data_dir))
 
 
@@ -391,6 +405,7 @@ FROM clean GROUP BY 1, 2"""
 
 
 def route_fare_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per directed zone pair: trips, mean charge, distance and duration."""
     return fares.route_fare_stats(clean_intended_df(spark, data_dir))
 
 
@@ -404,6 +419,7 @@ FROM clean GROUP BY 1, 2"""
 
 
 def fare_by_distance_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean charge per pickup borough and whole-mile distance."""
     return fares.fare_by_distance_by_borough(clean_intended_df(spark, data_dir))
 
 
@@ -414,6 +430,7 @@ FROM clean GROUP BY 1, 2"""
 
 
 def median_fare_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median charge per pickup zone."""
     m = fares.median_by_group(clean_intended_df(spark, data_dir), "pickup_zone", "total_amount")
     return m.withColumnRenamed("median", "median_total_amount")
 
@@ -429,6 +446,7 @@ FROM v GROUP BY 1"""
 
 
 def fare_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips whose charge is over three standard deviations from their distance bucket's mean."""
     return fares.fare_anomalies(clean_intended_df(spark, data_dir))
 
 
@@ -447,6 +465,7 @@ FROM rows JOIN st USING (b) WHERE sd > 0 AND abs((total_amount - bucket_mean) /
 
 
 def fare_distance_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of charge against distance per pickup borough."""
     return fares.fare_distance_regression(clean_intended_df(spark, data_dir))
 
 
@@ -470,6 +489,7 @@ FROM v"""
 
 
 def taxi_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per taxi over the study period: trips, active days, revenue, first and last pickup."""
     return activity.taxi_activity(period_trips_kept(spark, data_dir))
 
 
@@ -486,6 +506,7 @@ FROM kept WHERE taxi_id IS NOT NULL GROUP BY 1"""
 
 
 def top_taxis_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten taxis with the highest study-period revenue, ties kept."""
     return activity.top_taxis_by_revenue(period_trips_kept(spark, data_dir), 10)
 
 
@@ -496,10 +517,12 @@ SELECT * FROM k WHERE rank <= 10"""
 
 
 def taxi_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each taxi's shifts: runs of trips with no gap over an hour without a passenger."""
     return activity.taxi_shifts(period_trips_kept(spark, data_dir))
 
 
 def forgotten_taxi_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip rows of every taxi on the forget list (0 when none), for the removal record."""
     return activity.forgotten_taxi_trip_counts(
         folder_trips(spark, data_dir), parse_forget_list(folder_forget(spark, data_dir))
     )
