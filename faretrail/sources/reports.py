@@ -16,7 +16,8 @@ def write_report(
 
     Reports are small (one row per zone, borough, hour or distance bucket), so
     gathering them into one partition is cheap and gives the single file a reader
-    expects. An empty report still gets its header line.
+    expects. An empty report still gets its header line. Text is written as it is:
+    surrounding spaces in a zone name are kept, not trimmed.
     """
     out = df
     if single_file:
@@ -25,7 +26,13 @@ def write_report(
             out = out.sortWithinPartitions(*order_by)
     elif order_by:
         out = out.orderBy(*order_by)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    (
+        out.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -33,6 +40,8 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return (
         spark.read.option("header", True)
         .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema(schema)
         .csv(path)
     )

@@ -17,7 +17,7 @@ def test_single_ordered_file_replaces_earlier_output(spark):
     path = f"{root}/report"
     first = spark.createDataFrame([("old", 1)], "zone string, number_of_pickups long")
     write_report(first, path)
-    names = ["Queen's Park / East", "Hill, Upper", "Zócalo", 'Say "hi"']
+    names = ["Queen's Park / East", "Hill, Upper", "Zócalo", 'Say "hi"', " Padded "]
     df = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "zone string, number_of_pickups long")
     write_report(df.repartition(3), path, order_by=[F.desc("number_of_pickups")])
     parts = glob.glob(f"{path}/part-*.csv")
