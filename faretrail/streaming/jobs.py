@@ -373,24 +373,28 @@ def incremental_zone_pickups(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.note().get("batch_id", -1) >= batch_id:
             return
-        files = sorted(r[0] for r in batch.select(F.input_file_name()).distinct().collect())
-        kept = forget_taxis(period_trips(batch, INTENDED), ids)
-        clean = clean_from_geocoded(geocode_both(kept, lookup), INTENDED)
-        new = clean.groupBy("pickup_zone").agg(F.count(F.lit(1)).alias("_new"))
-        if table.exists():
-            merged = (
-                table.read()
-                .join(new, on="pickup_zone", how="full_outer")
-                .select(
-                    "pickup_zone",
-                    (F.coalesce(F.col("pickups"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0)))
-                    .cast("bigint")
-                    .alias("pickups"),
+        batch = batch.persist()
+        try:
+            files = sorted(r[0] for r in batch.select(F.input_file_name()).distinct().collect())
+            kept = forget_taxis(period_trips(batch, INTENDED), ids)
+            clean = clean_from_geocoded(geocode_both(kept, lookup), INTENDED)
+            new = clean.groupBy("pickup_zone").agg(F.count(F.lit(1)).alias("_new"))
+            if table.exists():
+                merged = (
+                    table.read()
+                    .join(new, on="pickup_zone", how="full_outer")
+                    .select(
+                        "pickup_zone",
+                        (F.coalesce(F.col("pickups"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0)))
+                        .cast("bigint")
+                        .alias("pickups"),
+                    )
                 )
-            )
-        else:
-            merged = new.select("pickup_zone", F.col("_new").cast("bigint").alias("pickups"))
-        table.commit(merged, {"batch_id": batch_id, "files": files})
+            else:
+                merged = new.select("pickup_zone", F.col("_new").cast("bigint").alias("pickups"))
+            table.commit(merged, {"batch_id": batch_id, "files": files})
+        finally:
+            batch.unpersist()
 
     _run(
         trip_stream(spark, trips_path, max_files_per_trigger)
