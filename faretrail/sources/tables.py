@@ -9,6 +9,10 @@ stops mid-write leaves the previous version in force and never a half-written ta
 Each commit carries a small JSON note, which incremental jobs use to remember what
 they have already applied (for example, the last micro-batch id of a stream).
 
+A table has one writer at a time (one job or one stream). Earlier versions stay in
+place, so a reader that started on them can finish; removing old versions is left to
+the storage's own retention rules.
+
 Paths go through Hadoop's FileSystem API, so the same code runs on a local disk,
 HDFS or an object store mounted through a Hadoop connector.
 """
@@ -114,7 +118,7 @@ class SnapshotTable:
         staged = self._fs.path(_COMMITS, f".{number:010d}-{uuid.uuid4().hex}.tmp")
         self._fs.write_text(staged, json.dumps(body, sort_keys=True))
         final = self._fs.path(_COMMITS, f"{number:010d}.json")
-        if not self._fs.fs.rename(staged, final):
+        if self._fs.fs.exists(final) or not self._fs.fs.rename(staged, final):
             self._fs.fs.delete(staged, False)
             raise RuntimeError(f"version {number} of {self.path} was committed concurrently")
         return number
