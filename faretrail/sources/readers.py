@@ -51,11 +51,12 @@ def conform_trips(raw: DataFrame) -> DataFrame:
     column's own type and still reach the Parquet scan. Other columns are cast to
     their declared type when the files store them differently.
     """
+    stored = {f.name: f.dataType for f in raw.schema.fields}
     columns = []
     for field in TRIP_SCHEMA.fields:
-        if field.name not in raw.columns:
+        if field.name not in stored:
             raise ValueError(f"trip data lacks column {field.name!r}")
-        actual = raw.schema[field.name].dataType
+        actual = stored[field.name]
         same = actual == field.dataType or (
             isinstance(field.dataType, T.TimestampNTZType)
             and isinstance(actual, (T.TimestampType, T.TimestampNTZType))
