@@ -93,15 +93,29 @@ def stream_forget(
     append_to_sink(kept, sink, checkpoint)
 
 
-def stream_dedupe(spark: SparkSession, trips_path: str, sink: str, checkpoint: str) -> None:
+def stream_dedupe(
+    spark: SparkSession, trips_path: str, sink: str, checkpoint: str, exact: bool = True
+) -> None:
     """Append the first copy of every distinct trip row to ``sink``.
 
-    The deduplication state holds every distinct row seen, because a copy may arrive
-    at any distance from the original; on a cluster use the RocksDB state store
-    provider so that this state lives on local disks rather than in memory.
+    The deduplication state holds a key for every distinct row seen, because a copy
+    may arrive at any distance from the original; on a cluster use the RocksDB state
+    store provider so that this state lives on local disks rather than in memory.
+    With ``exact`` the key is the whole row. Without it the key is two independent
+    64-bit hashes of the row (16 bytes instead of the row's width); two different
+    rows are then taken for copies only if both hashes collide, which for a
+    trillion rows has a probability near 10^-15.
     """
     trips = trip_stream(spark, trips_path)
-    append_to_sink(trips.dropDuplicates(trips.columns), sink, checkpoint)
+    if exact:
+        kept = trips.dropDuplicates(trips.columns)
+    else:
+        cols = [F.col(c) for c in trips.columns]
+        keyed = trips.withColumn("_h1", F.xxhash64(*cols)).withColumn(
+            "_h2", F.xxhash64(F.lit("second hash of the row"), *cols)
+        )
+        kept = keyed.dropDuplicates(["_h1", "_h2"]).drop("_h1", "_h2")
+    append_to_sink(kept, sink, checkpoint)
 
 
 def upsert_batches(table: SnapshotTable, keys: list[str]):

@@ -205,3 +205,13 @@ def test_shift_stream_handles_late_trips_one_file_at_a_time(spark):
     want = taxi_shifts(everything)
     assert rows_of_spark(table.read().select(*want.columns)) == rows_of_spark(want)
     shutil.rmtree(root, ignore_errors=True)
+
+
+def test_hashed_dedupe_keeps_one_copy_of_each_row(spark, split_files):
+    root, files, trips, zones, forget = split_files
+
+    def run(watched, work):
+        jobs.stream_dedupe(spark, watched, f"{work}/sink", f"{work}/cp", exact=False)
+        return spark.read.parquet(f"{work}/sink")
+
+    assert rows_of_spark(_run_twice(root, files, "dedupe-hashed", run)) == rows_of_spark(trips.distinct())
