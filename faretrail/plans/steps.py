@@ -60,7 +60,7 @@ def sink_csv_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup written over an earlier report in the same folder, then read back."""
     zones = folder_zones(spark, data_dir)
     folder = fresh_folder(spark, "lookup-csv")
-    write_report(zones.limit(1).select(*[F.lit("stale").alias(c) for c in ZONE_COLUMNS]), folder)
+    write_report(zones.select(*[F.lit("stale").alias(c) for c in ZONE_COLUMNS]), folder)
     write_report(zones, folder)
     return read_report(spark, folder, zones.schema)
 
