@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faretrail.functions.cells import decode_hex_cell
 from faretrail.functions.stats import exact_mean
 from faretrail.schemas import DROPOFF, PICKUP
 
@@ -169,3 +170,48 @@ def hourly_speed_by_borough(df: DataFrame) -> DataFrame:
             / F.sum(secs).cast("double")
         ).alias("miles_per_hour"),
     )
+
+
+def busiest_cell_by_hour(df: DataFrame, fare: str = "total_amount") -> DataFrame:
+    """Traffic through the busiest pickup cell, per hour of day of the pickup.
+
+    The busiest cell is the decoded pickup cell with the most trips (the lowest cell
+    number among equals), such as an airport rank. Every trip that starts or ends in
+    it is summarised per pickup hour: trips, pickups and dropoffs there (a trip inside
+    the cell counts as both), the mean charge, and the mean duration in minutes over
+    trips whose dropoff is not before their pickup.
+
+    The cell is found by an ordinary partial aggregate and enters the trip filter as
+    a scalar subquery: one value, so no join and nothing collected by the caller.
+    """
+    cells = df.select(
+        "*",
+        decode_hex_cell(F.col("pickup_h3_index")).alias("_pickup_cell"),
+        decode_hex_cell(F.col("dropoff_h3_index")).alias("_dropoff_cell"),
+    )
+    busiest = (
+        cells.where(F.col("_pickup_cell").isNotNull())
+        .groupBy("_pickup_cell")
+        .agg(F.count(F.lit(1)).alias("_pickups"))
+        .orderBy(F.col("_pickups").desc(), F.col("_pickup_cell").asc())
+        .limit(1)
+        .select("_pickup_cell")
+        .scalar()
+    )
+    starts = F.col("_pickup_cell") == busiest
+    ends = F.col("_dropoff_cell") == busiest
+    secs = duration_seconds()
+    timed = F.col(DROPOFF).isNotNull() & (F.col(DROPOFF) >= F.col(PICKUP))
+    return (
+        cells.where(starts | ends)
+        .groupBy(busiest.alias("cell"), pickup_hour().alias("hour_of_day"))
+        .agg(
+            _count("trips"),
+            F.count(F.when(starts, 1)).alias("pickups"),
+            F.count(F.when(ends, 1)).alias("dropoffs"),
+            exact_mean(fare).alias("average_total_fare"),
+            (F.sum(F.when(timed, secs)).cast("double") / (F.count(F.when(timed, 1)) * 60)).alias(
+                "average_duration_minutes"
+            ),
+        )
+    )

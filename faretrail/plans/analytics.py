@@ -588,3 +588,27 @@ FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE vendor_id) INTO NAME rule VALUE failin
 UNION ALL
 SELECT vendor_id, 'repeated_row', CAST(sum(copies - 1) AS BIGINT)
 FROM (SELECT *, count(*) AS copies FROM taxi_trips GROUP BY ALL) GROUP BY vendor_id"""
+
+
+def busiest_cell_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup hour, trips into or out of the busiest pickup cell of the clean trips."""
+    return temporal.busiest_cell_by_hour(clean_intended_df(spark, data_dir))
+
+
+_PICKUP_CELL_SQL = decode_cell_sql("pickup_h3_index")
+_DROPOFF_CELL_SQL = decode_cell_sql("dropoff_h3_index")
+
+BUSIEST_CELL_HOURLY_SUMMARY_SQL = f"""WITH {INTENDED_CTES},
+cells AS (SELECT *, {_PICKUP_CELL_SQL} AS pcell, {_DROPOFF_CELL_SQL} AS dcell FROM clean),
+busiest AS (
+    SELECT pcell AS cell FROM cells WHERE pcell IS NOT NULL
+    GROUP BY 1 ORDER BY count(*) DESC, cell LIMIT 1
+),
+hits AS (SELECT cells.*, busiest.cell FROM cells JOIN busiest ON cells.pcell = busiest.cell OR cells.dcell = busiest.cell)
+SELECT cell, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour_of_day, count(*) AS trips,
+       count(*) FILTER (WHERE pcell = cell) AS pickups,
+       count(*) FILTER (WHERE dcell = cell) AS dropoffs,
+       {exact_mean_sql('total_amount')} AS average_total_fare,
+       CAST(sum({_SECS_SQL}) FILTER (WHERE tpep_dropoff_datetime >= tpep_pickup_datetime) AS DOUBLE)
+         / (count(*) FILTER (WHERE tpep_dropoff_datetime >= tpep_pickup_datetime) * 60) AS average_duration_minutes
+FROM hits GROUP BY 1, 2"""

@@ -1,4 +1,4 @@
-"""Column contracts of the three inputs and of the labelled trip table."""
+"""Column layouts of the three inputs and of the labelled trip table."""
 
 from __future__ import annotations
 

@@ -50,6 +50,12 @@ def sf01() -> str:
     return f"{data_root()}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return f"{data_root()}/odd"
+
+
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
@@ -65,3 +71,8 @@ def duck001(sf001):
 @pytest.fixture(scope="session")
 def duck01(sf01):
     return duck_for(sf01)
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    return duck_for(odd)

@@ -42,6 +42,7 @@ CASES = [
     (a.tip_share_by_payment_type, a.TIP_SHARE_BY_PAYMENT_TYPE_SQL),
     (a.hourly_speed_by_borough, a.HOURLY_SPEED_BY_BOROUGH_SQL),
     (a.vendor_quality_audit, a.VENDOR_QUALITY_AUDIT_SQL),
+    (a.busiest_cell_hourly_summary, a.BUSIEST_CELL_HOURLY_SUMMARY_SQL),
 ]
 
 
@@ -53,3 +54,8 @@ def test_matches_sql_small(spark, sf001, duck001, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_medium(spark, sf01, duck01, query, sql):
     assert_same_rows(query(spark, sf01), duck01, sql)
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_odd_rows(spark, odd, duck_odd, query, sql):
+    assert_same_rows(query(spark, odd), duck_odd, sql)

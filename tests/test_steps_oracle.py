@@ -24,3 +24,8 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_small(spark, sf001, duck001, query, sql):
     assert_same_rows(query(spark, sf001), duck001, sql)
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_odd_rows(spark, odd, duck_odd, query, sql):
+    assert_same_rows(query(spark, odd), duck_odd, sql)
