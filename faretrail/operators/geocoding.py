@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from faretrail.functions.cells import decode_hex_cell, parse_decimal_cell
 
+# Join key of trip cell text that does not decode to a cell.
+NO_CELL = -1
+
 
 def with_cell_key(df: DataFrame, column: str, base: int, out: str) -> DataFrame:
     """Adds ``out``, the bigint cell of the text column ``column`` written in ``base``.
@@ -65,13 +68,16 @@ def geocode(trips: DataFrame, lookup: DataFrame, role: str) -> DataFrame:
     labels; a cell with several lookup lines yields one row per line.
     """
     key = f"_{role}_cell"
-    side = lookup.select(
+    side = lookup.where(F.col("cell") >= 0).select(
         F.col("cell").alias(key),
         F.col("zone").alias(f"{role}_zone"),
         F.col("borough").alias(f"{role}_borough"),
     )
-    keyed = trips.withColumn(key, decode_hex_cell(F.col(f"{role}_h3_index")))
-    return keyed.join(side, on=key, how="left").drop(key)
+    # Text that is not a cell gets the key -1, which no lookup cell (never negative)
+    # matches. A key that is never NULL keeps Catalyst from inferring a not-null
+    # filter on it, which it would push into the scan as a second copy of the decoding.
+    cell = F.coalesce(decode_hex_cell(F.col(f"{role}_h3_index")), F.lit(NO_CELL))
+    return trips.withColumn(key, cell).join(side, on=key, how="left").drop(key)
 
 
 def geocode_both(trips: DataFrame, lookup: DataFrame) -> DataFrame:
