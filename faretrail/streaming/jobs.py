@@ -377,8 +377,9 @@ def incremental_zone_pickups(
     The file stream's checkpoint records which files were consumed, so each file is
     processed once (``max_files_per_trigger`` caps the files of one batch; by default
     a batch takes every new file); each batch adds its counts to the stored table by zone and
-    records its batch id and input files in the commit note, so a batch replayed
-    after a stop is recognised and not added twice.
+    records its batch id with the number of input files and rows in the commit note, so
+    a batch replayed after a stop is recognised and not added twice. The counts come
+    from one aggregate, so the note stays small however many files a batch takes.
     """
     table = SnapshotTable(spark, table_path)
     lookup = dedup_lookup(zones)
@@ -389,7 +390,11 @@ def incremental_zone_pickups(
             return
         batch = batch.persist()
         try:
-            files = sorted(r[0] for r in batch.select(F.input_file_name()).distinct().collect())
+            seen = (
+                batch.select(F.input_file_name().alias("_file"))
+                .agg(F.count_distinct("_file").alias("files"), F.count(F.lit(1)).alias("rows"))
+                .first()
+            )
             kept = forget_taxis(period_trips(batch, INTENDED), ids)
             clean = clean_from_geocoded(geocode_both(kept, lookup), INTENDED)
             new = clean.groupBy("pickup_zone").agg(F.count(F.lit(1)).alias("_new"))
@@ -406,7 +411,9 @@ def incremental_zone_pickups(
                 )
             else:
                 merged = new.select("pickup_zone", F.col("_new").cast("bigint").alias("pickups"))
-            table.commit(merged, {"batch_id": batch_id, "files": files})
+            table.commit(
+                merged, {"batch_id": batch_id, "input_files": seen["files"], "input_rows": seen["rows"]}
+            )
         finally:
             batch.unpersist()
 

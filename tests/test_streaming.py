@@ -130,9 +130,9 @@ def test_incremental_totals_count_each_file_once(spark, split_files):
         F.count(F.lit(1)).alias("pickups")
     )
     assert rows_of_spark(table.read()) == rows_of_spark(want)
-    # One file per micro-batch: four batches, each recorded with the file it read.
+    # One file per micro-batch: four batches, each recording the one file it read.
     assert table.version() == len(files) - 1
-    assert len(table.note()["files"]) == 1
+    assert table.note()["input_files"] == 1
 
 
 def test_late_trip_audit_reports_trips_behind_the_mark(spark):
