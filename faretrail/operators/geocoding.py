@@ -68,14 +68,16 @@ def geocode(trips: DataFrame, lookup: DataFrame, role: str) -> DataFrame:
     labels; a cell with several lookup lines yields one row per line.
     """
     key = f"_{role}_cell"
-    side = lookup.where(F.col("cell") >= 0).select(
-        F.col("cell").alias(key),
+    # Text that is not a cell gets the key -1, which no lookup key matches (a negative
+    # lookup cell becomes NULL). A trip key that is never NULL gives Catalyst no
+    # not-null filter to infer, and the lookup guard is part of the key rather than a
+    # filter, so no range condition is carried across the join either: either would be
+    # pushed into the trip scan as a second copy of the decoding.
+    side = lookup.select(
+        F.when(F.col("cell") >= 0, F.col("cell")).alias(key),
         F.col("zone").alias(f"{role}_zone"),
         F.col("borough").alias(f"{role}_borough"),
     )
-    # Text that is not a cell gets the key -1, which no lookup cell (never negative)
-    # matches. A key that is never NULL keeps Catalyst from inferring a not-null
-    # filter on it, which it would push into the scan as a second copy of the decoding.
     cell = F.coalesce(decode_hex_cell(F.col(f"{role}_h3_index")), F.lit(NO_CELL))
     return trips.withColumn(key, cell).join(side, on=key, how="left").drop(key)
 

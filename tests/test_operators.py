@@ -152,6 +152,33 @@ def test_repeated_lookup_key_multiplies_only_when_coded(spark):
     assert [(r.pickup_zone, r.dropoff_zone) for r in deduped] == [("Alder", "Cedar")]
 
 
+def test_undecodable_cells_match_no_lookup_line(spark, tmp_path):
+    trips_df(
+        spark,
+        [
+            trip(pickup_h3_index="not a cell", dropoff_h3_index=None),
+            trip(pickup_h3_index="", dropoff_h3_index="12zz"),
+            trip(pickup_h3_index=CELL_A, dropoff_h3_index=CELL_B),
+        ],
+    ).write.parquet(str(tmp_path / "trips"))
+    trips = spark.read.parquet(str(tmp_path / "trips"))
+    lookup = spark.createDataFrame(
+        [(-1, "Nowhere", "Void"), (int(cell_decimal(CELL_A)), "Alder", "North"),
+         (int(cell_decimal(CELL_B)), "Birch", "North")],
+        "cell bigint, zone string, borough string",
+    )
+    rows = geocode_both(trips, lookup).select("pickup_zone", "dropoff_zone").collect()
+    assert sorted(rows, key=lambda r: str(r.pickup_zone)) == [
+        ("Alder", "Birch"), (None, None), (None, None)
+    ]
+    # Each trip cell is decoded once: the never-NULL join key leaves Catalyst no
+    # not-null filter to infer and push into the scan as a second decoding.
+    plan = plan_text(require_labels(geocode_both(trips, lookup)).groupBy("pickup_zone").count())
+    physical = plan.split("== Physical Plan ==")[1]
+    assert physical.count("conv(pickup_h3_index") == 1
+    assert physical.count("conv(dropoff_h3_index") == 1
+
+
 def test_geocoded_columns_are_trip_columns_then_labels(spark):
     inputs = Inputs(trips_df(spark, [trip()]), standard_zones(spark), forget_df(spark, []))
     geocoded = prepare(inputs, CODED).geocoded
