@@ -30,12 +30,18 @@ def trip_rule_flags(trips: DataFrame, lookup: DataFrame | None = None) -> dict[s
     """Boolean column per rule (True = the row fails it), in report order.
 
     The two ``*_cell_unknown`` rules need the columns ``_pickup_known`` and
-    ``_dropoff_known`` added by :func:`with_cell_knowledge`.
+    ``_dropoff_known`` added by :func:`with_cell_knowledge`; the decoded cells it
+    adds are reused rather than decoded again.
     """
     p, d = F.col(PICKUP), F.col(DROPOFF)
     dist = F.col("trip_distance")
-    pickup_cell = decode_hex_cell(F.col("pickup_h3_index"))
-    dropoff_cell = decode_hex_cell(F.col("dropoff_h3_index"))
+
+    def cell(role: str) -> Column:
+        decoded = f"_{role}_cell"
+        return F.col(decoded) if decoded in trips.columns else decode_hex_cell(F.col(f"{role}_h3_index"))
+
+    pickup_cell = cell("pickup")
+    dropoff_cell = cell("dropoff")
     in_period = period_condition(trips, PICKUP, PERIOD_START, PERIOD_END)
     flags = {
         "pickup_null": p.isNull(),
@@ -56,7 +62,8 @@ def trip_rule_flags(trips: DataFrame, lookup: DataFrame | None = None) -> dict[s
 
 
 def with_cell_knowledge(trips: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Adds ``_pickup_known`` / ``_dropoff_known``: the decoded cell is in ``lookup``.
+    """Adds ``_pickup_cell`` / ``_dropoff_cell`` (the decoded cell, NULL when the text
+    is not a cell) and ``_pickup_known`` / ``_dropoff_known`` (that cell is in ``lookup``).
 
     ``lookup`` has one row per cell (see ``dedup_lookup``), so the left joins keep
     the row count; the same lookup plan serves both ends.
@@ -64,14 +71,12 @@ def with_cell_knowledge(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     cells = lookup.select("cell")
     out = trips
     for role in ("pickup", "dropoff"):
-        key = f"_{role}_key"
+        key = f"_{role}_cell"
         side = cells.select(F.col("cell").alias(key), F.lit(True).alias(f"_{role}_known"))
         out = out.withColumn(key, decode_hex_cell(F.col(f"{role}_h3_index"))).join(
             side, on=key, how="left"
         )
-        out = out.drop(key).withColumn(
-            f"_{role}_known", F.coalesce(F.col(f"_{role}_known"), F.lit(False))
-        )
+        out = out.withColumn(f"_{role}_known", F.coalesce(F.col(f"_{role}_known"), F.lit(False)))
     return out
 
 
