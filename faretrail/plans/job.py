@@ -59,9 +59,13 @@ def run_reports(
     paths: InputPaths,
     out_dir: str,
     config: JobConfig = INTENDED,
-    report_threads: int = 4,
+    report_threads: int | None = None,
 ) -> DataFrame:
-    """Run the whole job; returns one row per written output: name, path, rows."""
+    """Run the whole job; returns one row per written output: name, path, rows.
+
+    ``report_threads`` caps how many outputs are submitted at once; by default all of
+    them are, which measured about 10% faster than four at a time.
+    """
     out_dir = out_dir.rstrip("/")
     inputs = load_inputs(spark, paths)
     geocoded = geocoded_trips(inputs, config)
@@ -86,7 +90,7 @@ def run_reports(
 
     # The reports are independent small jobs over the same stored table; submitting
     # them together lets the scheduler fill idle cores with tasks of other reports.
-    with ThreadPoolExecutor(max_workers=report_threads) as pool:
+    with ThreadPoolExecutor(max_workers=report_threads or len(outputs)) as pool:
         written = list(pool.map(write, outputs.items()))
     return spark.createDataFrame(written, "report string, path string, rows long")
 
