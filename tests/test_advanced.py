@@ -11,7 +11,7 @@ import pytest
 
 from faretrail.operators import activity, approx, fares, graph
 from tests.plans import plan_text
-from tests.rows import trip, trips_df
+from tests.rows import CELL_A, CELL_B, CELL_C, trip, trips_df
 
 
 def brute_force_shifts(rows, gap=timedelta(minutes=60)):
@@ -180,3 +180,35 @@ def test_duration_uses_wall_clock(spark):
     )
     r = trip_duration_by_zone(df).collect()[0]
     assert (r.trips, r.average_duration_minutes, r.max_duration_minutes) == (2, 22.5, 30.0)
+
+
+def test_busiest_cell_summary_ties_insiders_and_reversed_times(spark):
+    from faretrail.operators.temporal import busiest_cell_by_hour
+
+    def at(hour, minute):
+        return datetime(2015, 1, 20, hour, minute)
+
+    rows = [
+        trip(pickup_h3_index=CELL_A, dropoff_h3_index=CELL_B, tpep_pickup_datetime=at(8, 0),
+             tpep_dropoff_datetime=at(8, 10), total_amount=10.0),
+        trip(pickup_h3_index=CELL_A, dropoff_h3_index=CELL_C, tpep_pickup_datetime=at(8, 30),
+             tpep_dropoff_datetime=at(8, 50), total_amount=20.0),
+        # Upper case decodes to the same cell, so B ties A on two pickups.
+        trip(pickup_h3_index=CELL_B.upper(), dropoff_h3_index=CELL_A, tpep_pickup_datetime=at(8, 5),
+             tpep_dropoff_datetime=at(8, 25), total_amount=30.0),
+        trip(pickup_h3_index=CELL_B, dropoff_h3_index=CELL_B, tpep_pickup_datetime=at(9, 0),
+             tpep_dropoff_datetime=at(9, 20), total_amount=40.0),
+        trip(pickup_h3_index="not a cell", dropoff_h3_index=CELL_A, tpep_pickup_datetime=at(9, 10),
+             tpep_dropoff_datetime=at(9, 40), total_amount=50.0),
+        # Dropoff recorded before pickup: counted, but left out of the mean duration.
+        trip(pickup_h3_index=CELL_C, dropoff_h3_index=CELL_A, tpep_pickup_datetime=at(10, 30),
+             tpep_dropoff_datetime=at(10, 20), total_amount=15.0),
+    ]
+    got = busiest_cell_by_hour(trips_df(spark, rows)).orderBy("hour_of_day").collect()
+    # A and B tie on pickups; the lower cell number, A, is the busiest.
+    a = int(CELL_A, 16)
+    assert [tuple(r) for r in got] == [
+        (a, 8, 3, 2, 1, 20.0, 50 / 3),
+        (a, 9, 1, 0, 1, 50.0, 30.0),
+        (a, 10, 1, 0, 1, 15.0, None),
+    ]
