@@ -22,7 +22,8 @@ ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.1
 class _Features:
     """Hashed single words and pairs of neighbours of each text.
 
-    A word is a run of letters and digits, or a run of signs, with its case. Each occurrence
+    A word is a run of letters and digits, or a run of signs, with its case. A word next to
+    itself is one feature whatever the word is, which tells stuttering texts. Each occurrence
     weighs one over the root of their number, so that long texts don't weigh more.
     """
 
@@ -33,11 +34,9 @@ class _Features:
         """Places of single words and of pairs in the weights, and the first word of each text."""
         words = self.hasher(texts)
         shift = np.uint64(64 - BITS)
-        return (
-            (words.hashes >> shift).astype(np.int32),
-            (combine(words.hashes, 2) >> shift).astype(np.int32),
-            words.first,
-        )
+        pairs = (combine(words.hashes, 2) >> shift).astype(np.int32)
+        pairs[words.hashes[:-1] == words.hashes[1:]] = 0
+        return (words.hashes >> shift).astype(np.int32), pairs, words.first
 
 
 class Ftrl:
