@@ -28,10 +28,14 @@ ALLOWED = (
     "^[0-9]{4}-[0-9]{2}-[0-9]{2}",
     "(?i)example|placeholder|x{6}|(.)\\1{7}",
 )
-_SPANS = "array<struct<start:int,kind:int,end:int>>"
+SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
-def _spans(text: Column, pattern: str, kind: str, keep) -> Column:
+def _always(match: Column) -> Column:
+    return F.lit(True)
+
+
+def spans(text: Column, pattern: str, kind: int, keep=_always) -> Column:
     """Where the pattern matches, for matches that ``keep`` accepts.
 
     Splitting at the pattern gives the gaps between the matches; adding up the lengths of
@@ -46,12 +50,12 @@ def _spans(text: Column, pattern: str, kind: str, keep) -> Column:
             (match.isNotNull() & keep(match)).alias("keep"),
         ),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
 
     def add(state: Column, part: Column) -> Column:
         begin = state["at"] + part["gap"]
         span = F.struct(
-            begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (begin + part["size"]).alias("end")
+            begin.alias("start"), F.lit(kind).alias("kind"), (begin + part["size"]).alias("end")
         )
         return F.struct(
             (begin + part["size"]).alias("at"),
@@ -59,7 +63,7 @@ def _spans(text: Column, pattern: str, kind: str, keep) -> Column:
         )
 
     found = F.aggregate(parts, start, add, lambda state: state["found"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPANS))
 
 
 def window_entropy(text: Column, window: int = WINDOW) -> Column:
@@ -108,10 +112,6 @@ def _random_looking(match: Column) -> Column:
     return F.when(mixed & ~allowed, window_entropy(match) >= bits).otherwise(False)
 
 
-def _always(match: Column) -> Column:
-    return F.lit(True)
-
-
 def _long_value(match: Column) -> Column:
     return F.length(F.regexp_extract(match, ASSIGNED, 2)) >= LEAST_ASSIGNED
 
@@ -128,11 +128,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     known = F.concat(
-        _spans(text, ASSIGNED, "assign", _long_value),
-        _spans(text, ACCESS_KEY, "access", _always),
-        _spans(text, HEX_KEY, "hex", _always),
+        spans(text, ASSIGNED, 0, _long_value),
+        spans(text, ACCESS_KEY, 1, _always),
+        spans(text, HEX_KEY, 2, _always),
     )
-    random = _spans(text, CANDIDATE, "entropy", _random_looking)
+    random = spans(text, CANDIDATE, 3, _random_looking)
     return (
         docs.drop("secrets")
         .withColumn("secrets", F.struct(known.alias("known"), random.alias("random")))
