@@ -17,6 +17,7 @@ from itertools import accumulate, chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -40,19 +41,17 @@ class Pieces(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         self.split = regex.compile(PATTERN).findall
-        self.pattern = regex.compile(PATTERN)
-        self.encode_piece = tiktoken.Encoding(
-            "ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )._encode_single_piece
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = tuple(self.encode_piece(piece))
+        ids = tuple(self.encoding._encode_single_piece(piece))
         if len(self) < REMEMBERED_PIECES:
             self[piece] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
+    def encode(self, text: str) -> np.ndarray:
+        """The tokens of a text that is read in one go."""
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
 
 
 def read_chunk(pieces: Pieces, text: str, start: int, chunk: int, overlap: int) -> dict:
@@ -108,7 +107,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], chunk: int = CHUNK_CHARS, o
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(shared.value)
         for batch in batches:
-            ids = [np.array(pieces.encode(text), dtype=np.int32) for text in batch.column(1).to_pylist()]
+            ids = [pieces.encode(text) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"]
             )
@@ -169,7 +168,9 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = {rank: token for token, rank in shared.value.items()}.__getitem__
         for batch in batches:
-            texts = [b"".join(map(token, ids)) for ids in batch.column(1).to_pylist()]
+            tokens = list(map(token, batch.column(1).flatten().to_numpy().tolist()))
+            ends = np.cumsum(pc.list_value_length(batch.column(1)).to_numpy()).tolist()
+            texts = [b"".join(tokens[low:high]) for low, high in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "bytes"]
             )
