@@ -17,11 +17,11 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretrail.llm.components import components, stored
-from faretrail.llm.words import WordHasher, mix, shingle_sets
+from faretrail.llm.words import WordHasher, mix, shingle_sets, small_batches
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -71,7 +71,7 @@ def super_min_hash(shingles: np.ndarray, slots: int = SLOTS) -> np.ndarray:
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
-    for batch in batches:
+    for batch in small_batches(batches, "text"):
         sizes, contents, signatures, bands = [], [], [], []
         known: dict[bytes, tuple[bytes, list[int]]] = {}
         for shingles in shingle_sets(hasher(batch.column(1)), SHINGLE_WORDS):
@@ -119,7 +119,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between the first text of each group (its hub) and the texts that follow it."""
     hasher = WordHasher()
     group, hub_set = None, np.empty(0, dtype=np.uint64)
-    for batch in batches:
+    for batch in small_batches(batches, "text"):
         hubs, members = [], []
         keys = zip(*(batch.column(c).to_pylist() for c in range(3)))
         for (hub, part, doc), own in zip(keys, shingle_sets(hasher(batch.column(3)), SHINGLE_WORDS)):

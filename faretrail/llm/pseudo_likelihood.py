@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretrail.llm.components import stored
-from faretrail.llm.words import LETTERS_AND_SIGNS, WordHasher
+from faretrail.llm.words import LETTERS_AND_SIGNS, WordHasher, small_batches
 
 BUCKET_BITS = 18
 GROUPS = 32
@@ -138,7 +138,7 @@ class _Windows:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher, counts = WordHasher(LETTERS_AND_SIGNS), np.zeros(1 << BUCKET_BITS, dtype=np.int64)
-    for batch in batches:
+    for batch in small_batches(batches, "text"):
         hashes = hasher(batch.column(0)).hashes >> np.uint64(64 - BUCKET_BITS)
         counts += np.bincount(hashes.astype(np.int64), minlength=len(counts))
     used = np.flatnonzero(counts)
@@ -174,7 +174,7 @@ def train(docs: DataFrame, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         def learn(batches: Iterator[pa.RecordBatch], turn: int = turn, start=start) -> Iterator[pa.RecordBatch]:
             net, windows, seen = Network(start.value), _Windows(known.value), 0
             squares = np.full(len(net.flat), 1e-6, dtype=np.float32)
-            for batch in batches:
+            for batch in small_batches(batches, "text"):
                 windows.read(batch.column(0))
                 order = np.arange(len(windows.tokens))
                 order = order[(order - windows.low) % STRIDE == turn * (STRIDE // PASSES)]
@@ -231,7 +231,7 @@ def score(docs: DataFrame, tokens: np.ndarray, flat: np.ndarray) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net, windows = Network(weights.value), _Windows(known.value)
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             first = windows.read(batch.column(1))
             values = np.zeros(len(windows.tokens) + 1)
             for at in range(0, len(windows.tokens), 4 * BATCH):

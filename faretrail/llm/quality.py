@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretrail.llm.words import LETTERS_AND_SIGNS, WordHasher, combine
+from faretrail.llm.words import LETTERS_AND_SIGNS, WordHasher, combine, small_batches
 
 #: Weights are kept for 2**BITS hash values.
 BITS = 18
@@ -62,7 +62,7 @@ class Ftrl:
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     features, examples = _Features(), []
-    for batch in batches:
+    for batch in small_batches(batches, "text"):
         single, pairs, first = features(batch.column(0))
         for low, high, label in zip(first[:-1], first[1:], batch.column(1).to_pylist()):
             places = np.concatenate([single[low:high], pairs[low : max(low, high - 1)]])
@@ -96,15 +96,17 @@ def train(labelled: DataFrame) -> np.ndarray:
     return weights
 
 
-def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """doc_id and the score of each text: 0 to 1, higher for better. A null text is empty."""
+def score(docs: DataFrame, weights: np.ndarray, columns: list[str]) -> DataFrame:
+    """``columns`` of ``docs`` and the ``score`` of ``text``: 0 to 1, higher for better.
 
+    A null text is scored as an empty one.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, own = _Features(), shared.value
-        for batch in batches:
-            single, pairs, first = features(batch.column(1))
+        for batch in small_batches(batches, "text"):
+            single, pairs, first = features(batch.column("text"))
             sums = np.concatenate([[0], np.cumsum(own[single])])
             pair_sums = np.concatenate([[0], np.cumsum(own[pairs])])
             low, high = first[:-1], first[1:]
@@ -115,11 +117,11 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             margin = total / np.sqrt(np.maximum(1, high - low + last - low)) + own[-1]
             result = 1 / (1 + np.exp(-np.clip(margin, -35, 35)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(result, pa.float64())], names=["doc_id", "score"]
+                [*(batch.column(c) for c in columns), pa.array(result, pa.float64())], names=[*columns, "score"]
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(scored, f"doc_id {kind}, score double")
+    schema = docs.select(*columns, F.lit(0.0).alias("score")).schema
+    return docs.select(*dict.fromkeys([*columns, "text"])).mapInArrow(scored, schema)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -151,7 +153,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, and whether its label was kept for testing."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     weights = learn_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return score(docs, weights).select(
+    return score(docs, weights, ["doc_id"]).select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
         "score",

@@ -6,6 +6,7 @@ NumPy arrays, block by block, so the extra memory does not grow with the longest
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -140,6 +141,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, one row at least."""
+    for batch in batches:
+        _, offsets = text_bytes(batch.column(column))
+        at = 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def combine(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash for every run of ``size`` neighbouring words (order counts)."""
     n = len(hashes) - size + 1
