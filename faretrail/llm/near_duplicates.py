@@ -33,8 +33,10 @@ SLOTS = BANDS * BAND_ROWS
 LEAST_EQUAL_SLOTS = 64
 #: Members compared with one text in one task; larger groups are spread over several.
 GROUP_CHUNK = 256
-#: Comparisons per document up to which all open pairs are compared at once.
-OPEN_PAIRS_PER_DOCUMENT = 4
+#: Candidate pairs per document up to which all open pairs are compared at once. Beyond it, at
+#: most LEADER_TURNS rounds first join up what one leader per band can join.
+OPEN_PAIRS_PER_DOCUMENT = 32
+LEADER_TURNS = 4
 
 
 def super_min_hash(shingles: np.ndarray, slots: int = SLOTS) -> np.ndarray:
@@ -215,7 +217,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if not still:
             break
         rest = placed.join(open_bands.select("band"), "band")
-        if still <= budget:
+        if still <= budget or turn > LEADER_TURNS:
             pairs = (
                 rest.join(rest.select("band", F.col("doc").alias("hub"), F.col("part").alias("hub_part")), "band")
                 .where("part > hub_part")
