@@ -1,10 +1,8 @@
 """Aggregate expressions whose results do not depend on summation order.
 
 A plain ``avg`` over doubles depends on how rows are split across tasks, so two runs
-(or two engines) may differ in the last bits. Money and distances are recorded in
-hundredths, so these helpers sum them exactly as decimals and divide once. Values the
-decimal form cannot hold (NaN, infinities, magnitudes of 10^15 or more) send the group
-back to ``avg``, which keeps IEEE semantics: one NaN makes the mean NaN.
+(or two engines) may differ in the last bits. These helpers add up the recorded decimal
+values exactly and divide once. Nothing is rounded before it is summed.
 """
 
 from __future__ import annotations
@@ -12,67 +10,58 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LIMIT = 1e15
+_WIDE = "decimal(38,16)"
+_LIMIT = 1e12
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _exactly_summable(x: Column) -> Column:
-    return ~F.isnan(x) & (F.abs(x) < F.lit(_LIMIT))
+def _parts(x: Column) -> tuple[Column, Column]:
+    """The sum of the non-null values in two parts: an exact decimal and a double.
 
-
-def exact_units(c: str | Column, scale: int = 2) -> Column:
-    """Sum of the non-null values in units of 10^-scale (cents for money), as an exact
-    decimal integer. Each value is rounded to the unit once, as a primitive long, and
-    the running sum stays on Spark's fast long-backed decimal path while it fits.
+    Whole hundredths, as money is recorded, are counted as integers, which Spark adds up
+    fastest; other values enter as wide decimals. The double part holds what no decimal
+    can: NaN, infinities and magnitudes of 10^12 or more. A part without values is NULL.
     """
+    hundredths = F.round(x * 100.0)
+    small = F.abs(x) < _LIMIT
+    whole = small & (hundredths / 100.0 == x)
+    counted = F.sum(F.when(whole, hundredths.cast("long").cast("decimal(18,0)")))
+    wide = F.sum(F.when(small & ~whole, x.cast(_WIDE)))
+    zero = F.lit(0).cast(_WIDE)
+    exact = F.coalesce((counted / 100).cast(_WIDE), zero) + F.coalesce(wide, zero)
+    return exact, F.sum(F.when(~small, x))
+
+
+def exact_sum(c: str | Column) -> Column:
+    """Sum of the non-null values as a double; NULL when there is none."""
     x = _col(c)
-    units = F.round(x * float(10**scale)).cast("long").cast("decimal(18,0)")
-    return F.sum(F.when(_exactly_summable(x), units))
-
-
-def exact_sum(c: str | Column, scale: int = 2) -> Column:
-    """Sum of the non-null values as a double, exact to ``scale`` decimal places."""
-    return exact_units(c, scale).cast("double") / float(10**scale)
+    exact, rest = _parts(x)
+    return F.when(F.count(x) > 0, exact.cast("double") + F.coalesce(rest, F.lit(0.0)))
 
 
-def exact_mean(c: str | Column, scale: int | None = 2) -> Column:
-    """Mean of the non-null values: an exact decimal sum divided once by the count.
+def exact_mean(c: str | Column) -> Column:
+    """Mean of the non-null values: an exact sum divided once by the count.
 
-    NULL when the group has no non-null value. ``scale=None`` is a plain ``avg``.
+    NULL when the group has no non-null value; one NaN makes the mean NaN.
     """
     x = _col(c)
-    if scale is None:
-        return F.avg(x)
-    unsafe = F.count(F.when(~_exactly_summable(x), 1))
-    n = F.count(x)
-    return F.when(unsafe > 0, F.avg(x)).when(n > 0, exact_sum(x, scale) / n)
+    return F.when(F.count(x) > 0, exact_sum(x) / F.count(x))
 
 
-def rounded_exact_mean(c: str | Column, places: int, scale: int = 2) -> Column:
-    """Mean of the non-null values rounded half away from zero to ``places`` digits.
+def rounded_exact_mean(c: str | Column, places: int) -> Column:
+    """Mean of the non-null values, rounded half away from zero to ``places`` digits.
 
-    With S the sum in units of 10^-scale and N the count, the result is
-    sign(S) * floor((2|S|M + U*N) / (2*U*N)) / M, where M = 10^places and U = 10^scale,
-    evaluated in integer arithmetic, so no intermediate rounding can flip a half.
+    The division happens in decimals, so a mean that lies exactly between two results
+    isn't tipped over by a binary fraction.
     """
     x = _col(c)
-    unit = 10**scale
-    m = 10**places
-    s = exact_units(x, scale).cast("decimal(38,0)")
-    n = F.count(x).cast("decimal(38,0)")
-    numerator = F.abs(s) * (2 * m) + n * unit
-    denominator = n * (2 * unit)
-    quotient = F.floor(numerator / denominator)
-    # numerator / denominator is decimal division with at least 6 fractional digits;
-    # correct the floor by comparing products, which are exact integers.
-    quotient = (
-        F.when(quotient * denominator > numerator, quotient - 1)
-        .when((quotient + 1) * denominator <= numerator, quotient + 1)
-        .otherwise(quotient)
+    exact, rest = _parts(x)
+    mean = F.round(exact / F.count(x).cast("decimal(20,0)"), places).cast("double")
+    return (
+        F.when(F.count(x) == 0, F.lit(None).cast("double"))
+        .when(rest.isNull(), mean)
+        .otherwise(F.round(exact_mean(x), places))
     )
-    exact = (F.signum(s) * quotient.cast("double")) / m
-    unsafe = F.count(F.when(~_exactly_summable(x), 1))
-    return F.when(unsafe > 0, F.round(F.avg(x), places)).when(F.count(x) > 0, exact + 0.0)

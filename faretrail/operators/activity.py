@@ -9,16 +9,6 @@ from faretrail.functions.stats import exact_sum
 from faretrail.schemas import DROPOFF, PICKUP
 
 
-def exact_total(c: str, scale: int = 2):
-    """Sum of the non-null values, exact for values recorded to ``scale`` places.
-
-    NULL when there is none; a NaN or huge value falls back to a plain double sum.
-    """
-    x = F.col(c)
-    unsafe = F.count(F.when(F.isnan(x) | (F.abs(x) >= 1e15), 1))
-    return F.when(unsafe > 0, F.sum(x)).otherwise(exact_sum(x, scale))
-
-
 def taxi_activity(trips: DataFrame) -> DataFrame:
     """Per non-null taxi: trips, active days, revenue, first and last pickup."""
     return (
@@ -27,7 +17,7 @@ def taxi_activity(trips: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("trips"),
             F.count_distinct(F.to_date(F.col(PICKUP))).alias("active_days"),
-            exact_total("total_amount").alias("revenue"),
+            exact_sum("total_amount").alias("revenue"),
             F.min(PICKUP).alias("first_pickup"),
             F.max(PICKUP).alias("last_pickup"),
         )
@@ -44,7 +34,7 @@ def top_taxis_by_revenue(trips: DataFrame, k: int = 10) -> DataFrame:
     revenue = (
         trips.where(F.col("taxi_id").isNotNull())
         .groupBy("taxi_id")
-        .agg(exact_total("total_amount").alias("revenue"))
+        .agg(exact_sum("total_amount").alias("revenue"))
         .where(F.col("revenue").isNotNull())
     )
     w = Window.orderBy(F.col("revenue").desc())

@@ -56,8 +56,10 @@ def parse_forget_list(forget: DataFrame, column: str = "taxi_id") -> DataFrame:
     """Distinct taxi ids to remove, as ``taxi_id bigint``.
 
     NULL lines are skipped; '0056', ' 56 ' and '56' are one id. A line that is not a
-    decimal integer fitting 64 bits fails the query that reads the list.
+    decimal integer fitting 64 bits raises an error here, whatever the trips hold, so no
+    job starts to write with a list that it can't honour.
     """
+    forget.select(parse_taxi_id_strict(F.col(column)).alias("taxi_id")).agg(F.max("taxi_id")).collect()
     return (
         forget.select(parse_taxi_id_strict(F.col(column)).alias("taxi_id"))
         .where(F.col("taxi_id").isNotNull())

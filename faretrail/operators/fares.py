@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.config import DISTANCE_HIGH, DISTANCE_LOW
-from faretrail.functions.stats import exact_mean
+from faretrail.functions.stats import exact_mean, exact_sum
 from faretrail.operators.cleaning import within_range
 from faretrail.operators.reports import distance_bucket
 from faretrail.operators.temporal import duration_seconds
@@ -23,7 +23,7 @@ def _count(alias: str):
 
 
 def _finite_values(df: DataFrame, c: str) -> DataFrame:
-    return df.where(F.col(c).isNotNull() & ~F.isnan(F.col(c)))
+    return df.where(F.abs(F.col(c)) < float("inf"))
 
 
 def borough_flow_matrix(df: DataFrame, fare: str = "total_amount") -> DataFrame:
@@ -62,7 +62,8 @@ def median_by_group(df: DataFrame, group: str, value: str) -> DataFrame:
     its distinct values, not its rows; cumulative copies then locate the middle
     rank(s). Output: group, values (count), median.
     """
-    hist = _finite_values(df, value).groupBy(group, value).agg(_count("_copies"))
+    present = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
+    hist = present.groupBy(group, value).agg(_count("_copies"))
     ordered = Window.partitionBy(group).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -97,24 +98,14 @@ def fare_anomalies(
 
     Only distances in [low, high] are scored (the clean table holds no others), so
     the bucket table has at most high - low + 2 rows whatever the data size, and it
-    is broadcast to the trips. Bucket statistics come from exact decimal moments.
+    is broadcast to the trips. An infinite or missing charge takes no part.
     """
     rows = within_range(_finite_values(df, fare), "trip_distance", low, high).withColumn(
         "_bucket", distance_bucket()
     )
-    cents = F.col(fare).cast("decimal(18,2)")
     stats = rows.groupBy("_bucket").agg(
-        F.count(F.lit(1)).cast("decimal(38,0)").alias("_n"),
-        F.sum(cents).cast("decimal(38,2)").alias("_s1"),
-        F.sum(cents * cents).cast("decimal(38,4)").alias("_s2"),
-    )
-    stats = stats.select(
-        "_bucket",
-        (F.col("_s1").cast("double") / F.col("_n").cast("double")).alias("bucket_mean"),
-        F.sqrt(
-            ((F.col("_n") * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast("double"))
-            / (F.col("_n").cast("double") * F.col("_n").cast("double"))
-        ).alias("_std"),
+        exact_mean(fare).alias("bucket_mean"),
+        F.when(F.min(fare) == F.max(fare), 0.0).otherwise(F.stddev_pop(fare)).alias("_std"),
     )
     scored = rows.join(F.broadcast(stats), on="_bucket").withColumn(
         "z_score", (F.col(fare) - F.col("bucket_mean")) / F.col("_std")
@@ -127,47 +118,33 @@ def fare_anomalies(
 def fare_distance_regression(df: DataFrame, fare: str = "total_amount") -> DataFrame:
     """Least-squares line fare = intercept + slope * distance per pickup borough.
 
-    Uses exact decimal sums of x, y, x^2, y^2 and xy. slope, intercept and r2 are
-    NULL when all distances are equal; r2 is NULL when all charges are equal.
+    Trips whose charge or distance is missing, NaN or infinite take no part; n counts the
+    others. slope, intercept and r2 are NULL when all distances are equal; r2 is NULL when
+    all charges are equal.
     """
-    rows = _finite_values(df, fare)
-    x = F.col("trip_distance").cast("decimal(18,2)")
-    y = F.col(fare).cast("decimal(18,2)")
-    sums = rows.groupBy("pickup_borough").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(x).cast("decimal(38,2)").alias("_sx"),
-        F.sum(y).cast("decimal(38,2)").alias("_sy"),
-        F.sum(x * x).cast("decimal(38,4)").alias("_sxx"),
-        F.sum(y * y).cast("decimal(38,4)").alias("_syy"),
-        F.sum(x * y).cast("decimal(38,4)").alias("_sxy"),
-    )
-    n = F.col("n").cast("decimal(38,0)")
-    vxx = (n * F.col("_sxx") - F.col("_sx") * F.col("_sx")).cast("double")
-    vyy = (n * F.col("_syy") - F.col("_sy") * F.col("_sy")).cast("double")
-    vxy = (n * F.col("_sxy") - F.col("_sx") * F.col("_sy")).cast("double")
-    slope = F.when(vxx != 0, vxy / vxx)
-    intercept = (F.col("_sy").cast("double") - slope * F.col("_sx").cast("double")) / F.col("n")
-    r2 = F.when((vxx != 0) & (vyy != 0), (vxy * vxy) / (vxx * vyy))
-    return sums.select(
-        "pickup_borough",
-        "n",
-        slope.alias("slope"),
-        F.when(vxx != 0, intercept).alias("intercept"),
-        r2.alias("r2"),
+    x, y = F.col("trip_distance"), F.col(fare)
+    varies = F.min(x) != F.max(x)
+    return (
+        _finite_values(_finite_values(df, fare), "trip_distance")
+        .groupBy("pickup_borough")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.when(varies, F.regr_slope(y, x)).alias("slope"),
+            F.when(varies, F.regr_intercept(y, x)).alias("intercept"),
+            F.when(varies & (F.min(y) != F.max(y)), F.regr_r2(y, x)).alias("r2"),
+        )
     )
 
 
 def tip_share_by_payment(df: DataFrame, fare: str = "fare_amount", tip: str = "tip_amount") -> DataFrame:
     """Per (payment_type, pickup_borough): trips, tipped trips, mean tip and tips as a
     share of fares (sums of the rows with both values present and finite)."""
-    both = (
-        F.col(fare).isNotNull() & ~F.isnan(F.col(fare)) & F.col(tip).isNotNull() & ~F.isnan(F.col(tip))
-    )
-    fares_sum = F.sum(F.when(both, F.col(fare).cast("decimal(18,2)")))
-    tips_sum = F.sum(F.when(both, F.col(tip).cast("decimal(18,2)")))
+    both = (F.abs(F.col(fare)) < float("inf")) & (F.abs(F.col(tip)) < float("inf"))
+    fares_sum = exact_sum(F.when(both, F.col(fare)))
+    tips_sum = exact_sum(F.when(both, F.col(tip)))
     return df.groupBy("payment_type", "pickup_borough").agg(
         _count("trips"),
         F.count(F.when(F.col(tip) > 0, 1)).alias("tipped_trips"),
         exact_mean(tip).alias("average_tip"),
-        F.when(fares_sum != 0, tips_sum.cast("double") / fares_sum.cast("double")).alias("tip_share"),
+        F.when(fares_sum != 0, tips_sum / fares_sum).alias("tip_share"),
     )

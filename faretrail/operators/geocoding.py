@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.functions.cells import decode_hex_cell, parse_decimal_cell
+from faretrail.schemas import PICKUP
 
-# Join key of trip cell text that does not decode to a cell.
-NO_CELL = -1
+# Text that does not decode to a cell gets one of so many negative join keys, by pickup
+# time, so that such trips do not all meet in one task.
+NO_CELL_KEYS = 1024
 
 
 def with_cell_key(df: DataFrame, column: str, base: int, out: str) -> DataFrame:
@@ -68,7 +70,7 @@ def geocode(trips: DataFrame, lookup: DataFrame, role: str) -> DataFrame:
     labels; a cell with several lookup lines yields one row per line.
     """
     key = f"_{role}_cell"
-    # Text that is not a cell gets the key -1, which no lookup key matches (a negative
+    # Text that is not a cell gets a negative key, which no lookup key matches (a negative
     # lookup cell becomes NULL). A trip key that is never NULL gives Catalyst no
     # not-null filter to infer, and the lookup guard is part of the key rather than a
     # filter, so no range condition is carried across the join either: either would be
@@ -78,7 +80,8 @@ def geocode(trips: DataFrame, lookup: DataFrame, role: str) -> DataFrame:
         F.col("zone").alias(f"{role}_zone"),
         F.col("borough").alias(f"{role}_borough"),
     )
-    cell = F.coalesce(decode_hex_cell(F.col(f"{role}_h3_index")), F.lit(NO_CELL))
+    spread = F.pmod(F.xxhash64(PICKUP), F.lit(NO_CELL_KEYS)) if PICKUP in trips.columns else F.lit(0)
+    cell = F.coalesce(decode_hex_cell(F.col(f"{role}_h3_index")), -1 - spread)
     return trips.withColumn(key, cell).join(side, on=key, how="left").drop(key)
 
 
@@ -89,18 +92,6 @@ def geocode_both(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     return out.select(*trips.columns, *extra)
 
 
-def decoded_cells(trips: DataFrame) -> DataFrame:
-    """Every distinct non-null cell text of either end, with its decoded cell (or NULL)."""
-    texts = trips.select(F.col("pickup_h3_index").alias("cell_text")).union(
-        trips.select(F.col("dropoff_h3_index").alias("cell_text"))
-    )
-    return (
-        texts.where(F.col("cell_text").isNotNull())
-        .distinct()
-        .select("cell_text", decode_hex_cell(F.col("cell_text")).alias("cell"))
-    )
-
-
 __all__ = [
     "with_cell_key",
     "lookup_lines",
@@ -108,5 +99,4 @@ __all__ = [
     "dedup_lookup",
     "geocode",
     "geocode_both",
-    "decoded_cells",
 ]

@@ -30,13 +30,13 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-8,
-    max_iterations: int = 500,
 ) -> DataFrame:
     """PageRank of the weighted directed graph: columns node, pagerank (sum 1).
 
     p(v) = (1-d)/N + d * (sum_a p(a) w(a,v)/W(a) + sum over sinks a of p(a)/N).
     Iterates until no score moves by more than ``tolerance`` times itself; the
-    remaining error is then below tolerance * d / (1 - d) relative.
+    remaining error is then below tolerance * d / (1 - d) relative. Every turn shrinks the
+    error by the damping factor at least, so it always gets there.
     """
     shared_root(edges.sparkSession)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
@@ -56,7 +56,7 @@ def pagerank(
     )
     ranks = nodes.withColumn("pagerank", F.lit(1.0 / n))
     sink_mass = ranks.where(~F.col("_source")).count() / n
-    for _ in range(max_iterations):
+    while True:
         contributions = (
             transitions.join(ranks.select(F.col("node").alias("src"), "pagerank"), on="src")
             .groupBy(F.col("dst").alias("node"))

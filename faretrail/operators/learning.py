@@ -7,17 +7,18 @@ except model parameters (k cluster centres, tree splits).
 from __future__ import annotations
 
 import math
+from datetime import datetime, time, timedelta
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faretrail.config import PERIOD_END, PERIOD_START
 from faretrail.operators.temporal import duration_seconds
 from faretrail.schemas import DROPOFF, PICKUP
+from faretrail.session import fresh_folder
 
 
 def _valid_position(lon: str, lat: str):
@@ -65,13 +66,12 @@ def pickup_hot_spots(trips: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     )
 
 
-def duration_training_rows(df: DataFrame, max_minutes: float = 240.0) -> DataFrame:
-    """Labelled trips with plausible durations (0 < minutes <= ``max_minutes``)."""
-    minutes = duration_seconds() / 60.0
+def duration_training_rows(df: DataFrame) -> DataFrame:
+    """Labelled trips that take time, with what is known about them at the start."""
     return (
         df.where(F.col(DROPOFF).isNotNull() & F.col(PICKUP).isNotNull())
-        .withColumn("duration_minutes", minutes)
-        .where((F.col("duration_minutes") > 0) & (F.col("duration_minutes") <= max_minutes))
+        .withColumn("duration_minutes", duration_seconds() / 60.0)
+        .where("duration_minutes > 0")
         .select(
             F.hour(PICKUP).cast("double").alias("hour"),
             (F.weekday(F.to_date(PICKUP)) + 1).cast("double").alias("weekday"),
@@ -88,71 +88,56 @@ def trip_duration_model(
 ) -> DataFrame:
     """Train a random-forest duration model and report its held-out accuracy.
 
-    Features: pickup hour, ISO weekday, distance, pickup and dropoff zone (indexed).
-    Returns one row: train_rows, test_rows, rmse, mae, r2 on the held-out split, and
-    baseline_rmse, the error of always predicting the training mean.
+    The model learns the logarithm of the minutes, and all errors are in that unit: a trip
+    whose meter ran for a year counts like any other instead of drowning them.
+    Features: pickup hour, ISO weekday, distance, and for each end the mean of the training
+    trips of its zone, so any number of zones will do; a zone without training trips counts
+    as average. Returns one row: train_rows, test_rows, rmse, mae, r2 on the held-out split,
+    and baseline_rmse, the error of always predicting the training mean.
     """
-    rows = duration_training_rows(df)
-    train, test = rows.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep")
-        for c in ("pickup_zone", "dropoff_zone")
-    ]
-    assembler = VectorAssembler(
-        inputCols=["hour", "weekday", "trip_distance", "pickup_zone_index", "dropoff_zone_index"],
-        outputCol="features",
-    )
+    spark = df.sparkSession
+    path = fresh_folder(spark, "duration-rows")
+    trips = duration_training_rows(df).withColumn("log_minutes", F.log("duration_minutes"))
+    trips.withColumn("held_out", F.rand(seed) < test_fraction).write.parquet(path)
+    rows = spark.read.parquet(path)
+    train = rows.where("NOT held_out")
+    train_rows, mean = train.agg(F.count(F.lit(1)), F.avg("log_minutes")).first()
+    features = ["hour", "weekday", "trip_distance"]
+    for zone in ("pickup_zone", "dropoff_zone"):
+        usual = train.groupBy(zone).agg(F.avg("log_minutes").alias(f"{zone}_usual"))
+        rows = rows.join(usual, zone, "left").fillna(mean or 0.0, [f"{zone}_usual"])
+        features.append(f"{zone}_usual")
+    ready = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
     forest = RandomForestRegressor(
-        featuresCol="features",
-        labelCol="duration_minutes",
-        numTrees=trees,
-        maxDepth=depth,
-        maxBins=512,
-        seed=seed,
+        featuresCol="features", labelCol="log_minutes", numTrees=trees, maxDepth=depth, seed=seed
     )
-    model = Pipeline(stages=[*indexers, assembler, forest]).fit(train)
-    scored = model.transform(test)
-    evaluator = RegressionEvaluator(labelCol="duration_minutes", predictionCol="prediction")
-    spark = df.sparkSession
-    mean_label = train.agg(F.avg("duration_minutes")).first()[0] or 0.0
-    stats = scored.agg(
+    scored = forest.fit(ready.where("NOT held_out")).transform(ready.where("held_out"))
+    label = F.col("log_minutes")
+    error = label - F.col("prediction")
+    return scored.agg(
+        F.lit(train_rows).cast("bigint").alias("train_rows"),
         F.count(F.lit(1)).alias("test_rows"),
-        F.sqrt(F.avg(F.pow(F.col("duration_minutes") - F.lit(mean_label), 2))).alias("baseline_rmse"),
-    ).first()
-    metrics = {
-        name: evaluator.evaluate(scored, {evaluator.metricName: name}) for name in ("rmse", "mae", "r2")
-    }
-    return spark.createDataFrame(
-        [
-            (
-                train.count(),
-                stats["test_rows"],
-                metrics["rmse"],
-                metrics["mae"],
-                metrics["r2"],
-                stats["baseline_rmse"],
-            )
-        ],
-        "train_rows long, test_rows long, rmse double, mae double, r2 double, baseline_rmse double",
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(error)).alias("mae"),
+        (1 - F.avg(error * error) / F.var_pop(label)).alias("r2"),
+        F.sqrt(F.avg(F.pow(label - F.lit(mean), 2))).alias("baseline_rmse"),
     )
 
 
-def weekly_demand_forecast(df: DataFrame) -> DataFrame:
-    """Expected pickups per zone for each hour of the week after the data ends.
+def weekly_demand_forecast(df: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
+    """Expected pickups per zone for each hour of the week after the study period.
 
-    Seasonal average: for a zone, weekday and hour, the pickups in that slot over
-    the observed period divided by how many times that weekday occurs in the period
-    (days without pickups count as zero). Output: pickup_zone, forecast_hour
-    (timestamp), expected_pickups.
+    Seasonal average: for a zone, weekday and hour, the pickups in that slot over the whole
+    days of the period divided by how many times that weekday occurs in it (days without
+    pickups count as zero). The day that ``end`` opens is the first forecast; a pickup at
+    that very instant belongs to it. Output: pickup_zone, forecast_hour (timestamp),
+    expected_pickups.
     """
     day = F.to_date(PICKUP)
-    first, last = df.agg(F.min(day), F.max(day)).first()
-    if first is None:
-        return df.select(
-            "pickup_zone",
-            F.col(PICKUP).alias("forecast_hour"),
-            F.lit(0.0).alias("expected_pickups"),
-        ).limit(0)
+    opening = datetime.fromisoformat(start)
+    first = opening.date() + timedelta(days=int(opening.time() > time()))
+    last = datetime.fromisoformat(end).date() - timedelta(days=1)
+    df = df.where(day.between(F.lit(first), F.lit(last)))
     slots = df.groupBy(
         "pickup_zone",
         (F.weekday(day) + 1).alias("weekday"),

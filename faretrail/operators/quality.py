@@ -110,17 +110,16 @@ def first_failed_rule(trips: DataFrame) -> Column:
 
 
 def split_quarantine(trips: DataFrame, path: str) -> tuple[str, str]:
-    """Write valid and quarantined trips in one pass; returns their two folders.
+    """Write valid and quarantined trips as two tables; returns their folders.
 
-    The rows are written once, partitioned by a ``quarantined`` flag, so the table
-    is scanned once however large it is. Valid rows keep the 22 trip columns;
-    quarantined rows add ``reason``.
+    Valid rows have the 22 trip columns, quarantined rows also the ``reason``.
     """
-    reasoned = trips.withColumn("reason", first_failed_rule(trips)).withColumn(
-        "quarantined", F.col("reason").isNotNull()
-    )
-    reasoned.write.mode("overwrite").partitionBy("quarantined").parquet(path)
-    return f"{path}/quarantined=false", f"{path}/quarantined=true"
+    trips = trips.select(*TRIP_COLUMNS)
+    reasoned = trips.withColumn("reason", first_failed_rule(trips))
+    valid, quarantined = f"{path}/valid", f"{path}/quarantined"
+    reasoned.where("reason IS NULL").drop("reason").write.parquet(valid)
+    reasoned.where("reason IS NOT NULL").write.parquet(quarantined)
+    return valid, quarantined
 
 
 def duplicate_free(trips: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.functions.cells import decode_hex_cell
-from faretrail.functions.stats import exact_mean
+from faretrail.functions.stats import exact_mean, exact_sum
 from faretrail.schemas import DROPOFF, PICKUP
 
 
@@ -165,7 +165,7 @@ def hourly_speed_by_borough(df: DataFrame) -> DataFrame:
     return moving.groupBy("pickup_borough", pickup_hour().alias("hour_of_day")).agg(
         _count("trips"),
         (
-            F.sum(F.col("trip_distance").cast("decimal(18,2)")).cast("double")
+            exact_sum("trip_distance")
             * 3600.0
             / F.sum(secs).cast("double")
         ).alias("miles_per_hour"),

@@ -118,13 +118,8 @@ SELECT 'repeated_row', CAST((SELECT count(*) FROM taxi_trips)
 
 def invalid_trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splits trips into a valid table and a quarantine; returns the quarantine."""
-    folder = fresh_folder(spark, "trip-quality")
-    quality.split_quarantine(folder_trips(spark, data_dir), folder)
-    return (
-        spark.read.parquet(folder)
-        .where(F.col("quarantined").cast("string") == "true")
-        .drop("quarantined")
-    )
+    _, quarantined = quality.split_quarantine(folder_trips(spark, data_dir), fresh_folder(spark, "trip-quality"))
+    return spark.read.parquet(quarantined)
 
 
 INVALID_TRIP_QUARANTINE_SQL = f"""SELECT * FROM (

@@ -18,7 +18,7 @@ from faretrail.config import CODED, INTENDED, JobConfig
 from faretrail.operators import audits, reports
 from faretrail.operators.cleaning import parse_forget_list
 from faretrail.plans.prepare import clean_from_geocoded, geocoded_trips
-from faretrail.schemas import DROPOFF, LABEL_COLUMNS, PICKUP
+from faretrail.schemas import LABEL_COLUMNS, PICKUP
 from faretrail.session import fresh_folder
 from faretrail.sources.readers import InputPaths, load_inputs
 from faretrail.sources.reports import write_report
@@ -69,9 +69,9 @@ def run_reports(
     out_dir = out_dir.rstrip("/")
     inputs = load_inputs(spark, paths)
     geocoded = geocoded_trips(inputs, config)
-    narrow_columns = sorted({PICKUP, DROPOFF, "trip_distance", "taxi_id", config.fare_column})
-    labelled_path = f"{out_dir}/_labelled_trips"
-    geocoded.select(*narrow_columns, *LABEL_COLUMNS).write.mode("overwrite").parquet(labelled_path)
+    narrow_columns = sorted({PICKUP, "trip_distance", config.fare_column})
+    labelled_path = fresh_folder(spark, "labelled-trips")
+    geocoded.select(*narrow_columns, *LABEL_COLUMNS).write.parquet(labelled_path)
     labelled = spark.read.parquet(labelled_path)
     clean = clean_from_geocoded(labelled, config)
 

@@ -106,7 +106,7 @@ def incremental_zone_pickup_totals(spark: SparkSession, data_dir: str) -> DataFr
     work = fresh_folder(spark, "incremental-pickups")
     table = jobs.incremental_zone_pickups(
         spark, _trips_path(data_dir), folder_zones(spark, data_dir), folder_forget(spark, data_dir),
-        f"{work}/table", f"{work}/checkpoint",
+        f"{work}/table", f"{work}/checkpoint", f"{work}/files",
     )
     return _table_or_empty(spark, table, "pickup_zone string, pickups bigint")
 

@@ -27,23 +27,8 @@ def _format_of(path: str, fmt: str | None, default: str) -> str:
     return default
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that has fewer input splits than the cluster has cores.
-
-    A large table arrives as many files and row groups and keeps its scan
-    parallelism untouched. A few big files written as one row group each would
-    otherwise feed every later stage through a handful of tasks, so such a scan is
-    dealt round-robin across ``min_partitions`` (default: the session's default
-    parallelism). Filters and column pruning still reach the file scan.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
-def conform_trips(raw: DataFrame) -> DataFrame:
-    """The 22 trip columns, by name, in declared order and types.
+def conform_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 22 trip columns, by name, in declared order and types, and the columns ``keep``.
 
     A missing column fails at once. Time columns keep their stored flavour: files
     written with local-time (``timestamp_ntz``) or instant (``timestamp``) semantics are
@@ -62,27 +47,22 @@ def conform_trips(raw: DataFrame) -> DataFrame:
             and isinstance(actual, (T.TimestampType, T.TimestampNTZType))
         )
         columns.append(F.col(field.name) if same else F.col(field.name).cast(field.dataType).alias(field.name))
-    return raw.select(columns)
+    return raw.select(*columns, *keep)
 
 
-def read_trips(
-    spark: SparkSession, path: str, fmt: str | None = None, balance: bool = False
-) -> DataFrame:
+def read_trips(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Read a trip file or folder and conform it to the 22-column trip schema.
 
     Parquet and ORC carry their own schema, which is read from the files and then
     conformed (see :func:`conform_trips`); text formats are read with the declared
-    schema. With ``balance`` a scan with fewer splits than cores is spread (see
-    :func:`spread`).
+    schema.
     """
     fmt = _format_of(path, fmt, "parquet")
     if fmt in ("parquet", "orc"):
-        df = conform_trips(spark.read.format(fmt).load(path))
-    elif fmt == "csv":
-        df = spark.read.option("header", True).schema(TRIP_SCHEMA).csv(path)
-    else:
-        df = spark.read.format(fmt).schema(TRIP_SCHEMA).load(path)
-    return spread(df) if balance else df
+        return conform_trips(spark.read.format(fmt).load(path))
+    if fmt == "csv":
+        return spark.read.option("header", True).schema(TRIP_SCHEMA).csv(path)
+    return spark.read.format(fmt).schema(TRIP_SCHEMA).load(path)
 
 
 def _read_text_table(spark: SparkSession, path: str, fmt: str | None, schema) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,28 +38,28 @@ def write_report(
     )
 
 
-# Stands in for a quoted empty field while reading, so that it is not taken for NULL.
-_EMPTY_TEXT = "\u0001"
-
-
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report folder back with the schema it was written with.
 
     An empty field is NULL and a quoted empty field ("") is the empty string, as the
-    sink wrote them.
+    sink wrote them. Text may hold line breaks and any other character.
     """
+    # Stands in for a quoted empty field, so that it is not taken for NULL; made anew for
+    # each call, so no stored text can equal it.
+    empty = uuid.uuid4().hex
     raw = (
         spark.read.option("header", True)
         .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", _EMPTY_TEXT)
+        .option("emptyValue", empty)
+        .option("multiLine", True)
         .schema(schema)
         .csv(path)
     )
     return raw.select(
         [
-            F.when(F.col(f.name) == _EMPTY_TEXT, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            F.when(F.col(f.name) == empty, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
             if isinstance(f.dataType, T.StringType)
             else F.col(f.name)
             for f in schema.fields

@@ -10,8 +10,9 @@ Each commit carries a small JSON note, which incremental jobs use to remember wh
 they have already applied (for example, the last micro-batch id of a stream).
 
 A table has one writer at a time (one job or one stream). Earlier versions stay in
-place, so a reader that started on them can finish; removing old versions is left to
-the storage's own retention rules.
+place, so a reader that started on them can finish, until ``drop_superseded`` removes
+those that this program wrote. Versions from earlier programs are never removed here;
+``superseded`` lists them for whoever keeps the storage.
 
 Paths go through Hadoop's FileSystem API, so the same code runs on a local disk,
 HDFS or an object store mounted through a Hadoop connector.
@@ -25,6 +26,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _COMMITS = "_commits"
+#: Snapshots that this program wrote; only these may be removed.
+_written: set[str] = set()
 
 
 class _FS:
@@ -112,6 +115,7 @@ class SnapshotTable:
             snapshot = self.note().get("snapshot")
         else:
             snapshot = f"v{number:010d}-{uuid.uuid4().hex}"
+            _written.add(f"{self.path}/{snapshot}")
             df.write.parquet(f"{self.path}/{snapshot}")
         body = dict(note or {})
         body["snapshot"] = snapshot
@@ -122,3 +126,15 @@ class SnapshotTable:
             self._fs.fs.delete(staged, False)
             raise RuntimeError(f"version {number} of {self.path} was committed concurrently")
         return number
+
+    def superseded(self) -> list[str]:
+        """Folders of snapshots that are not in force: earlier versions and stopped writes."""
+        current = self.note().get("snapshot")
+        return [f"{self.path}/{n}" for n in self._fs.list_names() if n.startswith("v") and n != current]
+
+    def drop_superseded(self) -> list[str]:
+        """Remove the superseded snapshots that this program wrote; returns those left."""
+        for path in self.superseded():
+            if path in _written:
+                self._fs.fs.delete(self._fs.path(path.rpartition("/")[2]), True)
+        return self.superseded()

@@ -21,7 +21,8 @@ bounded by the number of distinct groups (zone pairs, zone-hours), not by rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,9 +36,16 @@ from faretrail.sources.readers import conform_trips
 from faretrail.sources.tables import SnapshotTable, path_is_file
 
 
-def trip_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def trip_stream(
+    spark: SparkSession,
+    path: str,
+    max_files_per_trigger: int | None = None,
+    origin: Column | None = None,
+) -> DataFrame:
     """Trip files under ``path`` as a stream with the 22-column schema.
 
+    ``origin``, an expression over the files' ``_metadata``, is added as ``_origin``.
+
     A path naming one file is turned into a pattern matching just that file, since
     a file stream watches a folder.
     """
@@ -47,12 +55,18 @@ def trip_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     try:
         # The files' own schema, so time columns keep their stored flavour.
         schema = spark.read.parquet(source).schema
-    except Exception:
+    except AnalysisException as error:
+        # A folder without files has no schema of its own yet.
+        if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+            raise
         schema = TRIP_SCHEMA
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform_trips(reader.load(source))
+    raw = reader.load(source)
+    if origin is None:
+        return conform_trips(raw)
+    return conform_trips(raw.select("*", origin.alias("_origin")), keep=("_origin",))
 
 
 def _run(query: StreamingQuery) -> None:
@@ -93,29 +107,15 @@ def stream_forget(
     append_to_sink(kept, sink, checkpoint)
 
 
-def stream_dedupe(
-    spark: SparkSession, trips_path: str, sink: str, checkpoint: str, exact: bool = True
-) -> None:
+def stream_dedupe(spark: SparkSession, trips_path: str, sink: str, checkpoint: str) -> None:
     """Append the first copy of every distinct trip row to ``sink``.
 
-    The deduplication state holds a key for every distinct row seen, because a copy
-    may arrive at any distance from the original; on a cluster use the RocksDB state
-    store provider so that this state lives on local disks rather than in memory.
-    With ``exact`` the key is the whole row. Without it the key is two independent
-    64-bit hashes of the row (16 bytes instead of the row's width); two different
-    rows are then taken for copies only if both hashes collide, which for a
-    trillion rows has a probability near 10^-15.
+    The deduplication state holds every distinct row seen, because a copy may arrive at
+    any distance from the original; on a cluster use the RocksDB state store provider so
+    that this state lives on local disks rather than in memory.
     """
     trips = trip_stream(spark, trips_path)
-    if exact:
-        kept = trips.dropDuplicates(trips.columns)
-    else:
-        cols = [F.col(c) for c in trips.columns]
-        keyed = trips.withColumn("_h1", F.xxhash64(*cols)).withColumn(
-            "_h2", F.xxhash64(F.lit("second hash of the row"), *cols)
-        )
-        kept = keyed.dropDuplicates(["_h1", "_h2"]).drop("_h1", "_h2")
-    append_to_sink(kept, sink, checkpoint)
+    append_to_sink(trips.dropDuplicates(trips.columns), sink, checkpoint)
 
 
 def upsert_batches(table: SnapshotTable, keys: list[str]):
@@ -302,16 +302,18 @@ def stream_late_trips(
 ) -> DataFrame:
     """Trips that arrive after pickups more than ``late_minutes`` newer than theirs.
 
-    Arrival order is batch order, then file order within a batch. For each trip the
+    Arrival order is batch order; within a batch, files count by the time they were
+    written, then by path, and rows by their place in the file. For each trip the
     high-water mark is the latest pickup among everything that arrived before it;
     trips whose pickup lies more than ``late_minutes`` before that mark are reported
     with batch_id, high_water_mark and minutes_late. Inside a batch the running mark
-    is a parallel prefix: each input partition's maximum is carried over the earlier
-    partitions (one row per partition), and a running maximum runs within each
-    partition, so no task sees more than one input split.
+    is a parallel prefix: the maximum of each split of a file is carried over the splits
+    before it (one row per split), and a running maximum runs within each split, so no
+    task sees more than one of them.
     """
     state = SnapshotTable(spark, f"{work_path}/state")
     report = f"{work_path}/late"
+    arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         note = state.note()
@@ -321,7 +323,7 @@ def stream_late_trips(
         rows = batch.select(
             "taxi_id",
             PICKUP,
-            F.spark_partition_id().alias("_part"),
+            F.col("_origin").alias("_part"),
             F.monotonically_increasing_id().alias("_seq"),
         ).persist()
         try:
@@ -336,7 +338,7 @@ def stream_late_trips(
                 Window.unboundedPreceding, -1
             )
             prior = F.lit(previous).cast("timestamp_ntz") if previous else F.lit(None).cast("timestamp_ntz")
-            marked = rows.join(F.broadcast(carried), on="_part").withColumn(
+            marked = rows.join(carried, on="_part").withColumn(
                 "high_water_mark",
                 F.greatest(prior, F.col("_before_part"), F.max(PICKUP).over(within)),
             )
@@ -354,7 +356,7 @@ def stream_late_trips(
         state.commit(None, {"batch_id": batch_id, "high_water_mark": max(marks) if marks else None})
 
     _run(
-        trip_stream(spark, trips_path, max_files_per_trigger)
+        trip_stream(spark, trips_path, max_files_per_trigger, origin=arrival)
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(apply)
         .trigger(availableNow=True)
@@ -370,16 +372,16 @@ def incremental_zone_pickups(
     forget: DataFrame,
     table_path: str,
     checkpoint: str,
+    files_path: str,
     max_files_per_trigger: int | None = None,
 ) -> SnapshotTable:
     """Keep a stored table of clean pickups per zone, merged in as new files arrive.
 
     The file stream's checkpoint records which files were consumed, so each file is
     processed once (``max_files_per_trigger`` caps the files of one batch; by default
-    a batch takes every new file); each batch adds its counts to the stored table by zone and
-    records its batch id with the number of input files and rows in the commit note, so
-    a batch replayed after a stop is recognised and not added twice. The counts come
-    from one aggregate, so the note stays small however many files a batch takes.
+    a batch takes every new file). Each batch lists its files with their rows in the
+    table below ``files_path``, adds its counts to the stored table by zone and records
+    its batch id in the commit note, so a batch replayed after a stop is not added twice.
     """
     table = SnapshotTable(spark, table_path)
     lookup = dedup_lookup(zones)
@@ -388,37 +390,24 @@ def incremental_zone_pickups(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.note().get("batch_id", -1) >= batch_id:
             return
-        batch = batch.persist()
-        try:
-            seen = (
-                batch.select(F.input_file_name().alias("_file"))
-                .agg(F.count_distinct("_file").alias("files"), F.count(F.lit(1)).alias("rows"))
-                .first()
+        files = batch.groupBy(F.col("_origin").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+        files.write.mode("overwrite").parquet(f"{files_path}/batch_id={batch_id}")
+        kept = forget_taxis(period_trips(batch.drop("_origin"), INTENDED), ids)
+        clean = clean_from_geocoded(geocode_both(kept, lookup), INTENDED)
+        new = clean.groupBy("pickup_zone").agg(F.count(F.lit(1)).alias("_new"))
+        if table.exists():
+            pickups = F.coalesce(F.col("pickups"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0))
+            merged = (
+                table.read()
+                .join(new, on="pickup_zone", how="full_outer")
+                .select("pickup_zone", pickups.cast("bigint").alias("pickups"))
             )
-            kept = forget_taxis(period_trips(batch, INTENDED), ids)
-            clean = clean_from_geocoded(geocode_both(kept, lookup), INTENDED)
-            new = clean.groupBy("pickup_zone").agg(F.count(F.lit(1)).alias("_new"))
-            if table.exists():
-                merged = (
-                    table.read()
-                    .join(new, on="pickup_zone", how="full_outer")
-                    .select(
-                        "pickup_zone",
-                        (F.coalesce(F.col("pickups"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0)))
-                        .cast("bigint")
-                        .alias("pickups"),
-                    )
-                )
-            else:
-                merged = new.select("pickup_zone", F.col("_new").cast("bigint").alias("pickups"))
-            table.commit(
-                merged, {"batch_id": batch_id, "input_files": seen["files"], "input_rows": seen["rows"]}
-            )
-        finally:
-            batch.unpersist()
+        else:
+            merged = new.select("pickup_zone", F.col("_new").cast("bigint").alias("pickups"))
+        table.commit(merged, {"batch_id": batch_id})
 
     _run(
-        trip_stream(spark, trips_path, max_files_per_trigger)
+        trip_stream(spark, trips_path, max_files_per_trigger, origin=F.col("_metadata.file_path"))
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(apply)
         .trigger(availableNow=True)

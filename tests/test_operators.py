@@ -125,9 +125,8 @@ def test_forget_with_empty_list_keeps_everything(spark):
 
 def test_malformed_forget_entry_fails(spark):
     trips = trips_df(spark, [trip(taxi_id=1)])
-    ids = parse_forget_list(forget_df(spark, ["12", "x"]))
     with pytest.raises(Exception, match="malformed forget-list entry"):
-        forget_taxis(trips, ids).collect()
+        forget_taxis(trips, parse_forget_list(forget_df(spark, ["12", "x"]))).collect()
 
 
 def test_invalid_cells_never_match_numeric_lookalikes(spark):

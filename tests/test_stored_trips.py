@@ -6,8 +6,7 @@ import os
 
 import pytest
 
-from _checks.faretrail.stored_trips import stored_trip_table
-from faretrail.plans.maintenance import forget_in_place
+from faretrail.plans.maintenance import forget_in_place, stored_trip_table
 from faretrail.sources.readers import read_forget_list
 from faretrail.sources.tables import SnapshotTable
 
@@ -24,3 +23,7 @@ def test_rerun_removes_nothing(spark):
     assert first.rows_removed > 0
     assert second.rows_removed == 0 and second.rows_before == first.rows_after
     assert SnapshotTable(spark, table).read().count() == first.rows_after
+    listed = {int(r.taxi_id) for r in forget.where("taxi_id IS NOT NULL").collect()}
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(table)
+    assert files.count() == first.rows_after
+    assert not listed & {r.taxi_id for r in files.select("taxi_id").distinct().collect()}

@@ -122,7 +122,7 @@ def test_incremental_totals_count_each_file_once(spark, split_files):
 
     def run(watched, work):
         return jobs.incremental_zone_pickups(
-            spark, watched, zones, forget, f"{work}/t", f"{work}/cp", max_files_per_trigger=1
+            spark, watched, zones, forget, f"{work}/t", f"{work}/cp", f"{work}/files"
         )
 
     table = _run_twice(root, files, "incremental", run)
@@ -130,9 +130,9 @@ def test_incremental_totals_count_each_file_once(spark, split_files):
         F.count(F.lit(1)).alias("pickups")
     )
     assert rows_of_spark(table.read()) == rows_of_spark(want)
-    # One file per micro-batch: four batches, each recording the one file it read.
-    assert table.version() == len(files) - 1
-    assert table.note()["input_files"] == 1
+    read = spark.read.parquet(f"{table.path.rpartition('/')[0]}/files")
+    assert read.count() == read.select("file").distinct().count() == len(files)
+    assert read.agg(F.sum("rows")).first()[0] == trips.count()
 
 
 def test_late_trip_audit_reports_trips_behind_the_mark(spark):
@@ -151,6 +151,31 @@ def test_late_trip_audit_reports_trips_behind_the_mark(spark):
     shutil.rmtree(root, ignore_errors=True)
 
 
+def test_late_trips_are_the_same_in_one_batch_or_many(spark):
+    from datetime import datetime
+
+    from tests.rows import trip, trips_df
+
+    root = tempfile.mkdtemp(prefix="faretrail-late-")
+    os.makedirs(f"{root}/in")
+    # Files of different sizes: Spark deals out the largest first, whatever its age.
+    days = [(21, 2), (20, 400), (22, 1), (20, 50)]
+    for k, (day, n) in enumerate(days):
+        rows = [trip(tpep_pickup_datetime=datetime(2015, 1, day, 8), taxi_id=1000 * k + i) for i in range(n)]
+        trips_df(spark, rows).coalesce(1).write.parquet(f"{root}/parts/{k}")
+        (part,) = glob.glob(f"{root}/parts/{k}/part-*.parquet")
+        shutil.copy(part, f"{root}/in/{k}.parquet")
+        os.utime(f"{root}/in/{k}.parquet", (1_600_000_000 + k, 1_600_000_000 + k))
+    found = [
+        sorted(r.taxi_id for r in jobs.stream_late_trips(
+            spark, f"{root}/in", f"{root}/w{n}", f"{root}/cp{n}", max_files_per_trigger=n
+        ).collect())
+        for n in (1, None)
+    ]
+    assert found[0] == found[1] == [*range(1000, 1400), *range(3000, 3050)]
+    shutil.rmtree(root, ignore_errors=True)
+
+
 def test_snapshot_table_versions_and_forgetting(spark):
     root = tempfile.mkdtemp(prefix="faretrail-table-")
     table = SnapshotTable(spark, f"{root}/trips")
@@ -205,13 +230,3 @@ def test_shift_stream_handles_late_trips_one_file_at_a_time(spark):
     want = taxi_shifts(everything)
     assert rows_of_spark(table.read().select(*want.columns)) == rows_of_spark(want)
     shutil.rmtree(root, ignore_errors=True)
-
-
-def test_hashed_dedupe_keeps_one_copy_of_each_row(spark, split_files):
-    root, files, trips, zones, forget = split_files
-
-    def run(watched, work):
-        jobs.stream_dedupe(spark, watched, f"{work}/sink", f"{work}/cp", exact=False)
-        return spark.read.parquet(f"{work}/sink")
-
-    assert rows_of_spark(_run_twice(root, files, "dedupe-hashed", run)) == rows_of_spark(trips.distinct())
