@@ -29,14 +29,13 @@ BANDS = 32
 BAND_ROWS = 4
 SLOTS = BANDS * BAND_ROWS
 #: Equal signature slots below which a pair is not compared in full. A pair of similarity
-#: 0.75 has 96 on average with a standard deviation under 5.
-LEAST_EQUAL_SLOTS = 64
+#: 0.75 has 96 on average with a standard deviation under 5, so few in a million are missed.
+LEAST_EQUAL_SLOTS = 74
 #: Members compared with one text in one task; larger groups are spread over several.
 GROUP_CHUNK = 256
-#: Candidate pairs per document up to which all open pairs are compared at once. Beyond it, at
-#: most LEADER_TURNS rounds first join up what one leader per band can join.
+#: Candidate pairs per document up to which all open pairs are compared at once. Beyond it,
+#: rounds with one leader per band first join up what they can, while each halves the rest.
 OPEN_PAIRS_PER_DOCUMENT = 32
-LEADER_TURNS = 4
 
 
 def super_min_hash(shingles: np.ndarray, slots: int = SLOTS) -> np.ndarray:
@@ -200,6 +199,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return stored(_confirm(stored(likely, "pairs"), texts), "links")
 
     links = linked(members.where("doc != first").groupBy("doc").agg(F.min("first").alias("hub")).select("hub", "doc"))
+    before = float("inf")
     budget = OPEN_PAIRS_PER_DOCUMENT * max(classes.count(), 1000)
     for turn in count(1):
         groups = stored(components(links), "groups")
@@ -217,7 +217,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if not still:
             break
         rest = placed.join(open_bands.select("band"), "band")
-        if still <= budget or turn > LEADER_TURNS:
+        if still <= budget or 2 * still > before:
             pairs = (
                 rest.join(rest.select("band", F.col("doc").alias("hub"), F.col("part").alias("hub_part")), "band")
                 .where("part > hub_part")
@@ -227,6 +227,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             links = links.union(linked(pairs))
             groups = components(links)
             break
+        before = still
         turn_hash = F.xxhash64(F.lit(turn), "doc")
         hubs = rest.groupBy("band").agg(F.min_by(F.struct("doc", "part"), turn_hash).alias("h"))
         pairs = (

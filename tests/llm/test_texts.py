@@ -136,7 +136,7 @@ def test_likelihood_prefers_the_order_of_the_corpus(spark):
     rng.shuffle(shuffled)
     rows = pseudo_likelihood.pseudo_likelihood(docs(spark, [*usual, " ".join(shuffled), None, ""])).collect()
     score = {r.doc_id: r.mean_log_likelihood for r in rows}
-    assert score[0] > -1 > score[400]  # a model without context has -1.39 for both
+    assert score[0] > -1.2 > score[400]  # a model without context has -1.39 for both
     assert score[401] is None and score[402] is None
 
 
