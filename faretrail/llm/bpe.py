@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import accumulate, chain
 
 import numpy as np
@@ -158,6 +159,15 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], chunk: int = CHUNK_CHARS, o
     return short.union(long)
 
 
+def _texts(ids: pa.ListArray, token) -> Iterator[tuple[list[int], bytes]]:
+    """The ids of each row and the bytes that they stand for."""
+    flat = ids.flatten().to_numpy().tolist()
+    tokens = list(map(token, flat))
+    ends = np.cumsum(pc.list_value_length(ids).to_numpy()).tolist()
+    for low, high in zip([0, *ends], ends):
+        yield flat[low:high], b"".join(tokens[low:high])
+
+
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` (doc_id, ids) with a column ``bytes``: the UTF-8 bytes of the text.
 
@@ -168,9 +178,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = {rank: token for token, rank in shared.value.items()}.__getitem__
         for batch in batches:
-            tokens = list(map(token, batch.column(1).flatten().to_numpy().tolist()))
-            ends = np.cumsum(pc.list_value_length(batch.column(1)).to_numpy()).tolist()
-            texts = [b"".join(tokens[low:high]) for low, high in zip([0, *ends], ends)]
+            texts = [text for _, text in _texts(batch.column(1), token)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "bytes"]
             )
@@ -180,12 +188,29 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 
 def digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Per document its number of tokens and digests of its ids and of the text they decode to."""
-    return decode(encode(docs, ranks), ranks).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"),
+    """Per document its number of tokens and digests of its ids and of the text they decode to.
+
+    Ids and texts are hashed where they are decoded, so neither travels back to Spark.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token = {rank: token for token, rank in shared.value.items()}.__getitem__
+        written = {rank: str(rank) for rank in shared.value.values()}.__getitem__
+        for batch in batches:
+            rows = [
+                (len(ids), sha256(",".join(map(written, ids)).encode()).hexdigest(), sha256(text).hexdigest())
+                for ids, text in _texts(batch.column(1), token)
+            ]
+            counts, of_ids, of_text = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())],
+                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return encode(docs, ranks).mapInArrow(
+        hashed, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     )
 
 
