@@ -26,32 +26,42 @@ def components(links: DataFrame) -> DataFrame:
     null do not matter. Each round hooks all neighbours of a node to the smallest node next
     to it, first the larger neighbours, then the smaller ones, until every node hangs
     directly on the smallest of its group. Rounds grow with the logarithm of the longest
-    chain, and a node with very many links is only ever aggregated, never gathered.
+    chain, links that form stars already need none, and a node with very many links is only
+    ever aggregated, never gathered.
     """
     one, other = links.columns
     edges = stored(
-        links.where(F.col(one) != F.col(other))
-        .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-        .distinct(),
+        links.where(F.col(one) != F.col(other)).select(
+            F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
+        ),
         "links",
     )
-    before = None
-    while True:
+    while _unsettled(edges):
         both = edges.select(F.col("high").alias("u"), F.col("low").alias("v")).union(
             edges.select("low", "high")
         )
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        # A round never makes more rows than it got, so repeats can wait for the end.
         small = large.join(lowest, "u").select(
             F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("high"),
             F.col("m").alias("low"),
         )
-        edges = stored(small.where("high != low").distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
-        edges.select("low", "low").distinct()
+        edges = stored(small.where("high != low"), "links")
+    return (
+        edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        .union(edges.select("low", "low"))
+        .distinct()
     )
+
+
+def _unsettled(edges: DataFrame) -> bool:
+    """Whether any node hangs on several others, or on one that hangs on another itself."""
+    ends = edges.select(F.col("high").alias("node"), F.col("low").alias("up")).union(
+        edges.select("low", F.lit(None).cast("bigint"))
+    )
+    nodes = ends.groupBy("node").agg(
+        F.min("up").alias("least"), F.max("up").alias("most"), F.bool_or(F.col("up").isNull()).alias("holds")
+    )
+    return nodes.where("least != most OR (least IS NOT NULL AND holds)").count() > 0

@@ -224,8 +224,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 .select("hub", "doc")
                 .distinct()
             )
-            links = links.union(linked(pairs))
-            groups = components(links)
+            groups = components(groups.union(linked(pairs)))
             break
         before = still
         turn_hash = F.xxhash64(F.lit(turn), "doc")
@@ -233,7 +232,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         pairs = (
             rest.join(hubs, "band").where("part != h.part").select(F.col("h.doc").alias("hub"), "doc").distinct()
         )
-        links = links.union(linked(pairs))
+        links = groups.union(linked(pairs))
     in_group = classes.join(groups, classes.doc == groups.node, "left").select(
         "content", F.coalesce("component", "doc").alias("component")
     )
