@@ -3,23 +3,20 @@
 - distinct taxis: HyperLogLog++ (``approx_count_distinct``) with a 1% relative
   standard deviation, so a 5% error is a five-sigma event;
 - quantiles: Greenwald-Khanna (``percentile_approx``) with rank error 1/accuracy;
-- heavy hitters: mergeable Misra-Gries summaries built per task and added up;
+- heavy hitters: a frequent-items sketch (``approx_top_k``);
 - sampling: a Bernoulli sample scaled back by the sampling fraction.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faretrail.functions.stats import exact_mean
 from faretrail.operators.reports import distance_bucket
-from faretrail.session import shared_root
 
 
 def approx_distinct(
@@ -51,38 +48,6 @@ def approx_quantiles(
     )
 
 
-def _misra_gries(keys: list[str], capacity: int):
-    """Per-task summary: at most ``capacity`` keys with under-counted frequencies.
-
-    Each batch is counted exactly, added to the running summary, and the summary is
-    cut back by subtracting its (capacity+1)-th largest count, which keeps every
-    count within rows_seen / (capacity + 1) below the truth. A final row with
-    NULL keys carries the number of rows the task saw.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            counts = batch.groupby(keys, dropna=False).size()
-            summary = summary.add(counts, fill_value=0) if len(summary) else counts
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = summary.rename("_count").reset_index()
-        if len(summary) == 0:
-            out = pd.DataFrame({k: pd.Series(dtype="object") for k in keys})
-            out["_count"] = pd.Series(dtype="int64")
-        out["_count"] = out["_count"].astype("int64")
-        out["_rows"] = 0
-        total = {k: [None] for k in keys}
-        total.update({"_count": [0], "_rows": [seen]})
-        yield pd.concat([out, pd.DataFrame(total)], ignore_index=True)
-
-    return run
-
-
 def heavy_hitters(
     df: DataFrame,
     keys: list[str],
@@ -91,42 +56,34 @@ def heavy_hitters(
 ) -> DataFrame:
     """Key combinations holding at least ``support`` of the rows, without exact counts.
 
-    Every task keeps a Misra-Gries summary of ``ceil(1/error)`` keys; summaries are
-    added per key (a shuffle of at most that many rows per task), so each estimate
-    lies at most ``error * N`` below the true count. Keys whose estimate reaches
-    ``(support - error) * N`` are returned: every key with at least ``support * N``
-    rows is among them, and none with fewer than ``(support - error) * N``.
-    Output: the key columns and ``estimated_trips`` (double).
-
-    The summaries are checkpointed to the session's checkpoint folder, so the row
-    total and the estimates come from one pass over the input.
+    One aggregate keeps a frequent-items sketch per task and merges them. Its estimates
+    are never below the true count and at most ``error * N`` above it. So every key with
+    at least ``support * N`` rows is returned, and none with fewer than
+    ``(support - error) * N``. Output: the key columns and ``estimated_trips`` (double).
     """
-    capacity = math.ceil(1 / error)
-    shared_root(df.sparkSession)
-    schema = T.StructType(
-        [df.schema[k] for k in keys]
-        + [T.StructField("_count", T.LongType()), T.StructField("_rows", T.LongType())]
+    most = math.floor(1 / (support - error))
+    # The sketch is off by at most 3.5 / (items tracked) of all rows.
+    tracked = max(most, math.ceil(3.5 / error))
+    key = F.to_json(F.struct(*keys))
+    sketch = df.agg(
+        F.call_function("approx_top_k", key, F.lit(most), F.lit(tracked)).alias("top"),
+        F.count(F.lit(1)).alias("rows"),
     )
-    summaries = df.select(*keys).mapInPandas(_misra_gries(keys, capacity), schema).checkpoint()
-    total = summaries.agg(F.sum("_rows")).first()[0] or 0
-    threshold = (support - error) * total
+    schema = T.StructType([df.schema[k] for k in keys])
     return (
-        summaries.where(F.col("_rows") == 0)
-        .groupBy(*keys)
-        .agg(F.sum("_count").cast("double").alias("estimated_trips"))
-        .where((F.col("estimated_trips") >= F.lit(threshold)) & (F.col("estimated_trips") > 0))
+        sketch.select("rows", F.inline("top"))
+        .where(F.col("count") >= support * F.col("rows"))
+        .select(F.from_json("item", schema).alias("key"), F.col("count").cast("double").alias("estimated_trips"))
+        .select("key.*", "estimated_trips")
     )
 
 
-def sampled_fare_by_distance(
-    df: DataFrame, fraction: float = 0.1, seed: int = 17, fare: str = "fare_amount"
-) -> DataFrame:
-    """Insight 1 estimated from a Bernoulli sample of ``fraction`` of the trips.
+def fare_by_distance_of_sample(sample: DataFrame, fraction: float, fare: str = "fare_amount") -> DataFrame:
+    """Insight 1 estimated from labelled trips that are a random ``fraction`` of all.
 
     Per whole-mile bucket: mean fare of the sampled trips, sampled trips, and the
-    estimated number of trips (sampled / fraction). Only the sample is shuffled.
+    estimated number of trips (sampled / fraction).
     """
-    sample = df.sample(withReplacement=False, fraction=fraction, seed=seed)
     return sample.groupBy(distance_bucket().alias("trip_distance")).agg(
         exact_mean(fare).alias("average_total_fare"),
         F.count(F.lit(1)).alias("sampled_trips"),

@@ -188,7 +188,12 @@ def distance_limit(df: DataFrame, min_share: float = 1e-5) -> DataFrame:
     """
     d = F.col("trip_distance")
     valid = df.where(d.isNotNull() & ~F.isnan(d) & (d >= 0))
-    buckets = valid.groupBy(F.round(d, 0).alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    # One pass over the trips; everything below reads its stored counts.
+    path = fresh_folder(df.sparkSession, "distance-buckets")
+    valid.groupBy(F.round(d, 0).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(d <= F.round(d, 0), 1)).alias("up_to_bucket")
+    ).write.parquet(path)
+    buckets = df.sparkSession.read.parquet(path)
     totals = buckets.agg(F.sum("n").alias("trips")).first()
     trips = totals["trips"] or 0
     min_trips = max(1, math.ceil(min_share * trips))
@@ -200,9 +205,10 @@ def distance_limit(df: DataFrame, min_share: float = 1e-5) -> DataFrame:
     )
     limit_row = run.agg(F.max("bucket").alias("upper_limit")).first()
     limit = int(limit_row["upper_limit"]) if limit_row["upper_limit"] is not None else 0
-    return valid.agg(
+    within = F.when(F.col("bucket") < limit, F.col("n")).when(F.col("bucket") == limit, F.col("up_to_bucket"))
+    return buckets.agg(
         F.lit(limit).alias("upper_limit"),
         F.lit(min_trips).cast("bigint").alias("min_trips"),
-        F.count(F.lit(1)).alias("trips"),
-        F.count(F.when(d <= limit, 1)).alias("trips_within_limit"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("trips"),
+        F.coalesce(F.sum(within), F.lit(0)).alias("trips_within_limit"),
     ).withColumn("share_within_limit", F.col("trips_within_limit") / F.col("trips"))

@@ -14,6 +14,7 @@ from faretrail.config import DISTANCE_HIGH, DISTANCE_LOW, PERIOD_END, PERIOD_STA
 from faretrail.functions.cells import decode_hex_cell, parse_decimal_cell
 from faretrail.functions.periods import period_condition
 from faretrail.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
+from faretrail.session import fresh_folder
 
 
 def _missing(c: str) -> Column:
@@ -128,16 +129,20 @@ def duplicate_free(trips: DataFrame) -> DataFrame:
 
 
 def repeated_trip_keys(trips: DataFrame) -> DataFrame:
-    """Per (taxi_id, pickup) with more than one row: rows and distinct rows."""
+    """Per (taxi_id, pickup) with more than one row: rows and distinct rows.
+
+    Keys are counted first and the repeated ones stored, so the join that follows is planned
+    by their true size, and only their rows are compared in full.
+    """
+    keys = ["taxi_id", PICKUP]
     keyed = trips.where(F.col("taxi_id").isNotNull() & F.col(PICKUP).isNotNull())
-    per_row = keyed.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return (
-        per_row.groupBy("taxi_id", PICKUP)
-        .agg(
-            F.sum("_copies").cast("bigint").alias("rows"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-        )
-        .where(F.col("rows") > 1)
+    path = fresh_folder(trips.sparkSession, "repeated-keys")
+    keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select(*keys).write.parquet(path)
+    repeated = keyed.join(trips.sparkSession.read.parquet(path), keys, "leftsemi")
+    per_row = repeated.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return per_row.groupBy(*keys).agg(
+        F.sum("_copies").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
     )
 
 

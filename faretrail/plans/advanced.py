@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faretrail.config import CODED
 from faretrail.operators import approx, graph, learning
 from faretrail.plans.analytics import period_trips_kept
-from faretrail.plans.insights import folder_trips, clean_intended_df, geocoded_coded_df
+from faretrail.plans.insights import clean_intended_df, folder_inputs, folder_trips, geocoded_coded_df
+from faretrail.plans.prepare import geocoded_trips
 from faretrail.schemas import PICKUP
 from faretrail.session import shared_root
 
@@ -37,8 +41,10 @@ def approx_route_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_fare_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insight 1 estimated from a 10% Bernoulli sample of the coded labelled trips."""
-    return approx.sampled_fare_by_distance(geocoded_coded_df(spark, data_dir), 0.1)
+    """Insight 1 estimated from a 10% Bernoulli sample of the trips, taken before any join."""
+    inputs = folder_inputs(spark, data_dir)
+    sample = replace(inputs, trips=inputs.trips.sample(fraction=0.1, seed=17))
+    return approx.fare_by_distance_of_sample(geocoded_trips(sample, CODED), 0.1)
 
 
 def zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

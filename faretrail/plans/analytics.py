@@ -222,11 +222,10 @@ def idle_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup zones that no clean trip starts or ends in."""
     pairs = dedup_lookup(folder_zones(spark, data_dir)).select("zone", "borough").distinct()
     clean = clean_intended_df(spark, data_dir)
-    used = (
-        clean.select(F.col("pickup_zone").alias("zone"), F.col("pickup_borough").alias("borough"))
-        .union(clean.select("dropoff_zone", "dropoff_borough"))
-        .distinct()
+    ends = F.array(
+        *[F.struct(F.col(f"{end}_zone").alias("zone"), F.col(f"{end}_borough").alias("borough")) for end in ("pickup", "dropoff")]
     )
+    used = clean.select(F.inline(ends)).distinct()
     return pairs.join(used, on=["zone", "borough"], how="left_anti")
 
 

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from faretrail.plans import advanced, streams
+from faretrail.plans import advanced, analytics, streams
 from faretrail.plans.prepare import GEOCODED_TRIPS_CODED_SQL, INTENDED_CTES
+from tests.plans import plan_text
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +65,30 @@ def test_heavy_hitters_against_exact_counts(spark, sf001, clean_rows):
         assert abs(estimate - exact[pair]) <= 0.005 * n
 
 
+def _physical(df) -> str:
+    return plan_text(df).split("== Physical Plan ==")[1]
+
+
+def test_heavy_hitters_need_no_python_worker(spark, sf001):
+    plan = _physical(advanced.approx_route_heavy_hitters(spark, sf001))
+    assert "Python" not in plan and "InPandas" not in plan and "InArrow" not in plan
+
+
+def test_idle_zones_read_the_trips_once(spark, sf001):
+    assert _physical(analytics.idle_zones(spark, sf001)).count("taxi_trips.parquet") == 1
+
+
+def test_a_sample_is_taken_before_the_joins(spark, sf001):
+    plan = _physical(advanced.sampled_fare_by_distance(spark, sf001))
+    # Plans print from the last step to the first.
+    assert plan.rindex("Join") < plan.index("Sample")
+
+
+def test_repeated_keys_compare_only_their_own_rows(spark, sf001):
+    plan = _physical(analytics.repeated_trip_keys(spark, sf001))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_sample_estimates_cover_the_table(spark, sf001, duck001):
     total = duck001.execute(f"SELECT count(*) FROM ({GEOCODED_TRIPS_CODED_SQL})").fetchall()[0][0]
     rows = advanced.sampled_fare_by_distance(spark, sf001).collect()
