@@ -3,15 +3,18 @@
 The network sees two tokens on either side of a hidden one and predicts it. The sum of the
 log-probabilities of all tokens of a document, each given its neighbours, is its score.
 
-Tokens are the commonest words of the corpus; all others share RARE hashed ids. Counts of all
-words set the vocabulary and the network's start, a unigram model. It is then trained in
-passes over the corpus: every task learns from its own documents, and the results are
-averaged, weighted by the number of examples, before the next pass.
+The network's tokens are the commonest words of the corpus; all others share RARE hashed ids.
+A word behind such an id has the probability of the id times its own share of the id's
+occurrences, so every word of the corpus has a probability of its own. Counts of all words
+give these shares and the network's start, a unigram model. It is then trained in passes over
+the corpus: every task learns from its own documents, and
+the results are averaged, weighted by the number of examples, before the next pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +24,12 @@ from pyspark.sql import functions as F
 from faretrail.llm.components import stored
 from faretrail.llm.words import LETTERS_AND_SIGNS, WordHasher, small_batches
 
-BUCKET_BITS = 18
 GROUPS = 32
 GROUP_SIZE = 32
 TOKENS = GROUPS * GROUP_SIZE
 RARE = 32
+#: Words whose shares every task holds, the commonest ones. Shares of others are joined.
+HELD = 1 << 17
 WIDTH = 16
 REACH = (-2, -1, 1, 2)
 PASSES = 2
@@ -75,53 +79,88 @@ class Network:
         sorted by group, as each group has weights of its own.
         """
         p = self.parts
-        hidden = np.tanh(sum(table[ids] for table, ids in zip(p["near"], near)))
+        hidden = np.take(p["near"][0], near[0], axis=0)
+        for table, ids in zip(p["near"][1:], near[1:]):
+            hidden += np.take(table, ids, axis=0)
+        np.tanh(hidden, out=hidden)
         group, token = np.divmod(target, GROUP_SIZE)
         rows = np.arange(len(target))
-        chance = _softmax(hidden @ p["group"] + p["group_bias"])
-        result = np.log(chance[rows, group])
+        chance = _softmax(p["group"].T @ hidden.T + p["group_bias"][:, None])
+        result = np.log(chance[group, rows])
         if learn:
-            chance[rows, group] -= 1
-            learn.parts["group"] += hidden.T @ chance
-            learn.parts["group_bias"] += chance.sum(axis=0)
-            back = chance @ p["group"].T
+            chance[group, rows] -= 1
+            learn.parts["group"] += (chance @ hidden).T
+            learn.parts["group_bias"] += chance.sum(axis=1)
+            back = chance.T @ p["group"].T
         edges = np.searchsorted(group, np.arange(GROUPS + 1))
         for g in np.flatnonzero(np.diff(edges)):
             own = slice(edges[g], edges[g + 1])
-            inner = _softmax(hidden[own] @ p["token"][g] + p["token_bias"][g])
-            at = rows[: edges[g + 1] - edges[g]], token[own]
+            inner = _softmax(p["token"][g].T @ hidden[own].T + p["token_bias"][g][:, None])
+            at = token[own], rows[: edges[g + 1] - edges[g]]
             result[own] += np.log(inner[at])
             if learn:
                 inner[at] -= 1
-                learn.parts["token"][g] += hidden[own].T @ inner
-                learn.parts["token_bias"][g] += inner.sum(axis=0)
-                back[own] += inner @ p["token"][g].T
+                learn.parts["token"][g] += (inner @ hidden[own]).T
+                learn.parts["token_bias"][g] += inner.sum(axis=1)
+                back[own] += inner.T @ p["token"][g].T
         if learn:
             back *= 1 - hidden**2
             for table, ids in zip(learn.parts["near"], near):
                 order = np.argsort(ids, kind="stable")
-                found, first = np.unique(ids[order], return_index=True)
-                table[found] += np.add.reduceat(back[order], first)
+                ids = ids[order]
+                first = np.flatnonzero(np.diff(ids, prepend=-1))
+                table[ids[first]] += np.add.reduceat(np.take(back, order, axis=0), first)
         return result
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    x /= x.sum(axis=1, keepdims=True)
+    """The softmax of each column."""
+    x -= x.max(axis=0)
+    np.exp(x, out=x)
+    x /= x.sum(axis=0)
     return np.maximum(x, 1e-30, out=x)
 
 
+@dataclass
+class Vocabulary:
+    """The words of a corpus, as hashes.
+
+    ``common`` are those with a token of their own, sorted, and ``tokens`` their tokens;
+    ``sizes`` has the count of each token. ``held`` are the commonest of the other words,
+    sorted, and ``held_shares`` the logarithms of their shares of their tokens. ``others`` has
+    the remaining words, with columns ``word`` and ``share``.
+    """
+
+    common: np.ndarray
+    tokens: np.ndarray
+    sizes: np.ndarray
+    held: np.ndarray
+    held_shares: np.ndarray
+    others: DataFrame
+
+
+def _find(words: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word is in the sorted ``known``, and whether it is there at all."""
+    if not len(known):
+        return np.zeros(len(words), dtype=np.int64), np.zeros(len(words), dtype=bool)
+    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    return at, known[at] == words
+
+
 class _Windows:
     """The tokens of texts and, for chosen ones, their neighbours."""
 
-    def __init__(self, vocabulary: np.ndarray):
+    def __init__(self, common: np.ndarray, tokens: np.ndarray):
         self.hasher = WordHasher(LETTERS_AND_SIGNS)
-        self.vocabulary = vocabulary
+        self.common, self.known = common, tokens.astype(np.int16)
 
     def read(self, texts: pa.Array) -> np.ndarray:
-        """Sets the tokens; returns the first token of each text."""
+        """Sets the words and tokens; returns the first token of each text."""
         words = self.hasher(texts)
-        self.tokens = self.vocabulary[words.hashes >> np.uint64(64 - BUCKET_BITS)]
+        self.words = words.hashes
+        self.tokens = (TOKENS - RARE + self.words % np.uint64(RARE)).astype(np.int16)
+        at, there = _find(self.words, self.common)
+        self.tokens[there] = self.known[at[there]]
         self.low = np.repeat(words.first[:-1], np.diff(words.first)).astype(np.int64)
         self.high = np.repeat(words.first[1:], np.diff(words.first)).astype(np.int64)
         return words.first
@@ -129,50 +168,64 @@ class _Windows:
     def at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The places sorted by token, their neighbours and tokens; TOKENS beyond a text's ends."""
         places = places[np.argsort(self.tokens[places], kind="stable")]
-        near = np.full((len(REACH), len(places)), TOKENS)
+        near = np.empty((len(REACH), len(places)), dtype=np.int16)
+        low, high = self.low[places], self.high[places]
         for row, step in zip(near, REACH):
-            inside = (places + step >= self.low[places]) & (places + step < self.high[places])
-            row[inside] = self.tokens[places[inside] + step]
+            there = places + step
+            row[:] = np.where((there >= low) & (there < high), np.take(self.tokens, there, mode="clip"), TOKENS)
         return places, near, self.tokens[places]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher, counts = WordHasher(LETTERS_AND_SIGNS), np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+    hasher = WordHasher(LETTERS_AND_SIGNS)
     for batch in small_batches(batches, "text"):
-        hashes = hasher(batch.column(0)).hashes >> np.uint64(64 - BUCKET_BITS)
-        counts += np.bincount(hashes.astype(np.int64), minlength=len(counts))
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["bucket", "n"])
+        words, n = np.unique(hasher(batch.column(0)).hashes, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n, pa.int64())], names=["word", "n"])
 
 
-def vocabulary(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The token of each hashed word, commonest first, and the count of each token."""
+def vocabulary(docs: DataFrame) -> Vocabulary:
+    """All words of the documents, with their tokens and shares."""
     counts = stored(
-        docs.select("text").mapInArrow(_count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")),
+        docs.select("text").mapInArrow(_count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")),
         "counts",
     )
-    common = counts.orderBy(F.desc("n"), "bucket").limit(TOKENS - RARE).toPandas()
-    tokens = TOKENS - RARE + np.arange(1 << BUCKET_BITS) % RARE
-    tokens[common["bucket"].to_numpy(dtype=np.int64)] = np.arange(len(common))
-    rare = counts.join(F.broadcast(docs.sparkSession.createDataFrame(common[["bucket"]], "bucket bigint")), "bucket", "leftanti")
-    rest = {r["token"]: r["n"] for r in rare.groupBy((F.col("bucket") % RARE).alias("token")).agg(F.sum("n").alias("n")).collect()}
+    top = counts.orderBy(F.desc("n"), "word").limit(TOKENS - RARE + HELD).toPandas()
+    words, n = top["word"].to_numpy(dtype=np.int64).view(np.uint64), top["n"].to_numpy(dtype=np.int64)
+    common, held = words[: TOKENS - RARE], words[TOKENS - RARE :]
     sizes = np.zeros(TOKENS)
-    sizes[: len(common)] = common["n"]
-    for token, n in rest.items():
-        sizes[TOKENS - RARE + token] = n
-    return tokens, sizes
+    sizes[: len(common)] = n[: len(common)]
+    others = counts.limit(0)
+    if len(held):
+        less, word = int(n[-1]), int(top["word"].iloc[-1])
+        others = counts.where((F.col("n") < less) | ((F.col("n") == less) & (F.col("word") > word)))
+    np.add.at(sizes, TOKENS - RARE + (held % np.uint64(RARE)).astype(np.int64), n[len(common) :])
+    token = F.pmod("word", F.lit(RARE)).cast("int")
+    for row in others.groupBy(token.alias("token")).agg(F.sum("n").alias("n")).collect():
+        sizes[TOKENS - RARE + row["token"]] += row["n"]
+    whole = np.log(np.maximum(sizes[TOKENS - RARE :], 1))
+    order, by_word = np.argsort(common), np.argsort(held)
+    shares = np.log(n[len(common) :]) - whole[(held % np.uint64(RARE)).astype(np.int64)]
+    logs = F.array(*(F.lit(float(w)) for w in whole))
+    return Vocabulary(
+        common[order],
+        order,
+        sizes,
+        held[by_word],
+        shares[by_word],
+        others.select("word", (F.log("n") - F.get(logs, token)).alias("share")),
+    )
 
 
-def train(docs: DataFrame, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def train(docs: DataFrame, words: Vocabulary) -> np.ndarray:
     """The weights of a network trained on all documents."""
     context = docs.sparkSession.sparkContext
-    known = context.broadcast(tokens)
-    flat = Network.unigram(sizes).flat
+    known = context.broadcast((words.common, words.tokens))
+    flat = Network.unigram(words.sizes).flat
     for turn in range(PASSES):
         start = context.broadcast(flat)
 
         def learn(batches: Iterator[pa.RecordBatch], turn: int = turn, start=start) -> Iterator[pa.RecordBatch]:
-            net, windows, seen = Network(start.value), _Windows(known.value), 0
+            net, windows, seen = Network(start.value), _Windows(*known.value), 0
             squares = np.full(len(net.flat), 1e-6, dtype=np.float32)
             for batch in small_batches(batches, "text"):
                 windows.read(batch.column(0))
@@ -224,27 +277,54 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def score(docs: DataFrame, tokens: np.ndarray, flat: np.ndarray) -> DataFrame:
+def score(docs: DataFrame, words: Vocabulary, flat: np.ndarray) -> DataFrame:
     """doc_id, ``n_tokens`` and ``log_likelihood``, the sum over all tokens of each text."""
     context = docs.sparkSession.sparkContext
-    known, weights = context.broadcast(tokens), context.broadcast(flat)
+    known, weights = context.broadcast((words.common, words.tokens)), context.broadcast(flat)
+    held = context.broadcast((words.held, words.held_shares))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net, windows = Network(weights.value), _Windows(known.value)
+        net, windows = Network(weights.value), _Windows(*known.value)
         for batch in small_batches(batches, "text"):
-            first = windows.read(batch.column(1))
+            first = windows.read(batch.column(2))
             values = np.zeros(len(windows.tokens) + 1)
             for at in range(0, len(windows.tokens), 4 * BATCH):
                 places, near, target = windows.at(np.arange(at, min(at + 4 * BATCH, len(windows.tokens))))
                 values[places + 1] = net.run(near, target)
+            rare = np.flatnonzero(windows.tokens >= TOKENS - RARE)
+            at, there = _find(windows.words[rare], held.value[0])
+            values[rare[there] + 1] += held.value[1][at[there]]
+            rest = rare[~there]
             total = np.diff(np.cumsum(values)[first])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(first), pa.int64()), pa.array(total, pa.float64())],
-                names=["doc_id", "n_tokens", "log_likelihood"],
+                [
+                    batch.column(0),
+                    batch.column(1),
+                    pa.array(np.diff(first), pa.int64()),
+                    pa.array(total, pa.float64()),
+                    pa.ListArray.from_arrays(
+                        pa.array(np.searchsorted(rest, first), pa.int32()), pa.array(windows.words[rest].view(np.int64))
+                    ),
+                ],
+                names=["row", "doc_id", "n_tokens", "log_likelihood", "rest"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(scored, f"doc_id {kind}, n_tokens bigint, log_likelihood double")
+    found = stored(
+        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+            scored, f"row bigint, doc_id {kind}, n_tokens bigint, log_likelihood double, rest array<bigint>"
+        ),
+        "scores",
+    )
+    shares = (
+        found.select("row", F.explode("rest").alias("word"))
+        .join(words.others, "word")
+        .groupBy("row")
+        .agg(F.sum("share").alias("share"))
+    )
+    return found.join(shares, "row", "left").select(
+        "doc_id", "n_tokens", (F.col("log_likelihood") + F.coalesce("share", F.lit(0.0))).alias("log_likelihood")
+    )
 
 
 def pseudo_likelihood(docs: DataFrame) -> DataFrame:
@@ -255,8 +335,8 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     token, which compares texts of different length and is null without tokens. A null text
     counts as empty. Every row gets a result, also where doc_id is null or repeated.
     """
-    tokens, sizes = vocabulary(docs)
-    scores = score(docs, tokens, train(docs, tokens, sizes))
+    words = vocabulary(docs)
+    scores = score(docs, words, train(docs, words))
     mean = F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens"))
     return scores.withColumn("mean_log_likelihood", mean)
 

@@ -140,6 +140,18 @@ def test_likelihood_prefers_the_order_of_the_corpus(spark):
     assert score[401] is None and score[402] is None
 
 
+def test_likelihood_knows_every_word_by_its_own_count(spark, monkeypatch):
+    rng = random.Random(6)
+    usual = [" ".join(rng.choices([f"word{'abcdefghij'[i % 10]}{i}" for i in range(900)], k=100)) for _ in range(300)]
+    once = " ".join(f"once{i}" for i in range(2000))  # made-up words that occur nowhere else
+    table = docs(spark, [*usual, once, None])
+    score = {r.doc_id: r.mean_log_likelihood for r in pseudo_likelihood.pseudo_likelihood(table).collect()}
+    assert score[300] < score[0] - 2
+    monkeypatch.setattr(pseudo_likelihood, "HELD", 50)  # the other words' shares are joined
+    joined = {r.doc_id: r.mean_log_likelihood for r in pseudo_likelihood.pseudo_likelihood(table).collect()}
+    assert joined[301] is None and all(abs(joined[i] - score[i]) < 1e-3 for i in range(301))
+
+
 def test_empty_tables_give_empty_results(spark):
     none = docs(spark, ["x"]).limit(0)
     ranks = bpe.default_ranks()
