@@ -7,7 +7,7 @@ The network's tokens are the commonest words of the corpus; all others share RAR
 A word behind such an id has the probability of the id times its own share of the id's
 occurrences, so every word of the corpus has a probability of its own. Counts of all words
 give these shares and the network's start, a unigram model. It is then trained in passes over
-the corpus: every task learns from its own documents, and
+the corpus that together learn from every token: every task learns from its own documents, and
 the results are averaged, weighted by the number of examples, before the next pass.
 """
 
@@ -32,9 +32,8 @@ RARE = 32
 HELD = 1 << 17
 WIDTH = 16
 REACH = (-2, -1, 1, 2)
+#: Each pass learns from every PASSES-th token of a document, the next pass from the ones after.
 PASSES = 2
-#: Of each document, every so many windows are learnt from in one pass, others in the next.
-STRIDE = 8
 BATCH = 2048
 RATE = 0.05
 #: Learners whose results are averaged, at most; more would not help the network.
@@ -217,7 +216,7 @@ def vocabulary(docs: DataFrame) -> Vocabulary:
 
 
 def train(docs: DataFrame, words: Vocabulary) -> np.ndarray:
-    """The weights of a network trained on all documents."""
+    """The weights of a network trained on every token of all documents."""
     context = docs.sparkSession.sparkContext
     known = context.broadcast((words.common, words.tokens))
     flat = Network.unigram(words.sizes).flat
@@ -230,7 +229,7 @@ def train(docs: DataFrame, words: Vocabulary) -> np.ndarray:
             for batch in small_batches(batches, "text"):
                 windows.read(batch.column(0))
                 order = np.arange(len(windows.tokens))
-                order = order[(order - windows.low) % STRIDE == turn * (STRIDE // PASSES)]
+                order = order[(order - windows.low) % PASSES == turn]
                 order = np.random.default_rng(turn).permutation(order)
                 for at in range(0, len(order), BATCH):
                     gradient = Network()

@@ -152,6 +152,13 @@ def test_likelihood_knows_every_word_by_its_own_count(spark, monkeypatch):
     assert joined[301] is None and all(abs(joined[i] - score[i]) < 1e-3 for i in range(301))
 
 
+def test_likelihood_learns_from_every_position(spark):
+    pairs = F.array(*(F.lit(p) for p in ("red blue", "green gold", "one two", "salt pepper")))
+    table = spark.range(0, 200_000, 1, 2).select(F.col("id").alias("doc_id"), F.get(pairs, F.col("id") % 4).alias("text"))
+    found = pseudo_likelihood.pseudo_likelihood(table)
+    assert found.agg(F.avg("mean_log_likelihood")).first()[0] > -0.5  # 2.08 without context
+
+
 def test_empty_tables_give_empty_results(spark):
     none = docs(spark, ["x"]).limit(0)
     ranks = bpe.default_ranks()
