@@ -41,25 +41,35 @@ SIDE_WORDS = frozenset(
     "newsletter subscribe signup login search widget toolbar complementary contentinfo skip".split()
 )
 HEADER_WORDS = frozenset("header masthead topbar".split())
+#: Those of them that also name whole layouts, which may hold the article.
+LAYOUT_WORDS = HEADER_WORDS | frozenset("sidebar nav navbar menu footer widget toolbar banner search".split())
 _WORD = re.compile(r"[a-z]+")
+#: Names like has-sidebar tell what else the page has, not what the element is.
+_ABOUT_OTHERS = re.compile(r"(?<![a-z])(?:has|no|not|with|without)[-_]+[a-z]+")
 
 
 class Block:
-    """A block of text: the path of its container, its text, and how much of it is in links."""
+    """A block of text: the path of its container, its text, how much of it is in links, its part.
 
-    __slots__ = ("path", "text", "linked")
+    Part 0 is all that isn't marked as beside the article; others are parts in doubt.
+    """
 
-    def __init__(self, path: str, text: str, linked: int):
-        self.path, self.text, self.linked = path, text, linked
+    __slots__ = ("path", "text", "linked", "part")
 
+    def __init__(self, path: str, text: str, linked: int, part: int = 0):
+        self.path, self.text, self.linked, self.part = path, text, linked, part
 
-def _is_side(tag: str, names: str, in_article: bool) -> bool:
-    if tag in SIDE_TAGS or (tag == "header" and not in_article):
-        return True
-    words = set(_WORD.findall(re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())) if names else ()
-    return bool(words) and (
-        not SIDE_WORDS.isdisjoint(words) or (not in_article and not HEADER_WORDS.isdisjoint(words))
-    )
+    @property
+    def own(self) -> int:
+        """Characters outside links."""
+        return len(self.text) - self.linked
+
+
+def _side_words(names: str, in_article: bool) -> set[str]:
+    if not names:
+        return set()
+    words = set(_WORD.findall(_ABOUT_OTHERS.sub(" ", re.sub(r"([a-z])([A-Z])", r"\1-\2", names).lower())))
+    return words & (SIDE_WORDS if in_article else SIDE_WORDS | HEADER_WORDS)
 
 
 def blocks(page: str) -> list[Block]:
@@ -67,19 +77,25 @@ def blocks(page: str) -> list[Block]:
 
     Unclosed and misplaced tags are taken as browsers do: a new block ends an open paragraph,
     a closing tag ends all that is open within, and one that matches nothing is ignored.
+
+    An element that only its class, id or role marks as beside the article may still hold it:
+    an article or main in a layout counts, and so does any other such part that alone has more
+    text than all that is unmarked.
     """
     found: list[Block] = []
-    # Open elements: tag, path of containers, whether its text counts, whether in an article.
-    stack: list[tuple[str, str, bool, bool]] = [("", "", True, False)]
+    # Open elements: tag, path of containers, part (-1 if its text never counts), whether in an article.
+    stack: list[tuple[str, str, int, bool]] = [("", "", 0, False)]
+    # Parts in doubt: the part around each, whether it may hold the article, whether it is a layout.
+    parts: list[tuple[int, bool, bool]] = [(0, False, False)]
     text: list[str] = []
-    links = linked = at = 0
+    links = linked = at = part = 0
 
     def flush() -> None:
         nonlocal linked
         if text:
             joined = " ".join("".join(text).split())
             if joined:
-                found.append(Block(stack[-1][1], joined, min(linked, len(joined))))
+                found.append(Block(stack[-1][1], joined, min(linked, len(joined)), part))
             text.clear()
         linked = 0
 
@@ -87,7 +103,8 @@ def blocks(page: str) -> list[Block]:
     while at < size:
         mark = _MARKUP.search(page, at)
         piece = page[at : mark.start() if mark else size]
-        if piece and stack[-1][2]:
+        if piece and stack[-1][2] >= 0:
+            part = stack[-1][2]
             piece = html.unescape(piece)
             text.append(piece)
             if links:
@@ -128,16 +145,45 @@ def blocks(page: str) -> list[Block]:
         if tag in VOID or mark[3].endswith("/") and tag not in BLOCKS:
             continue
         links += tag == "a"
-        _, path, counts, in_article = stack[-1]
+        _, path, inside, in_article = stack[-1]
         names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(mark[3])} if "=" in mark[3] else {}
-        if counts and tag not in ("html", "body", "article", "main"):
-            counts = not _is_side(tag, " ".join(names.values()), in_article)
+        if inside >= 0 and (tag in SIDE_TAGS or (tag == "header" and not in_article)):
+            inside = -1
+        elif inside >= 0 and tag not in ("html", "body"):
+            words = _side_words(" ".join(names.values()), in_article)
+            if tag in ("article", "main"):
+                if inside and parts[inside][2] and not words:
+                    inside = 0
+                elif inside:
+                    parts.append((inside, True, False))
+                    inside = len(parts) - 1
+            elif words and tag in BLOCKS:
+                layout = words <= LAYOUT_WORDS
+                parts.append((inside, layout, layout and (not inside or parts[inside][2])))
+                inside = len(parts) - 1
+            elif words:
+                inside = -1
         if tag in CONTAINERS:
             kinds = sorted({re.sub(r"\d+", "#", c) for c in names.get("class", "").split()})
             path = f"{path}/{'.'.join([tag, *kinds])}"
-        stack.append((tag, path, counts, in_article or tag in ("article", "main")))
+        stack.append((tag, path, inside, in_article or tag in ("article", "main")))
     flush()
-    return found
+    return _without_sides(found, parts)
+
+
+def _without_sides(found: list[Block], parts: list[tuple[int, bool, bool]]) -> list[Block]:
+    """The unmarked blocks, and those of the part in doubt that holds the article, if one does."""
+    if len(parts) == 1:
+        return found
+    sizes = [0] * len(parts)
+    for block in found:
+        sizes[block.part] += block.own if block.part else len(block.text)
+    counts, best = {0}, max(range(len(parts)), key=lambda p: sizes[p] if parts[p][1] else -1)
+    if parts[best][1] and sizes[best] > sizes[0]:
+        while best and parts[best][1]:
+            counts.add(best)
+            best = parts[best][0]
+    return [block for block in found if block.part in counts]
 
 
 def best_container(found: list[Block]) -> str | None:
