@@ -4,7 +4,8 @@
    by the text they hold outside links. A container is named by the tags and classes that
    lead to it, with numbers generalised, so pages of one template share the names.
 2. Per host, Spark counts for how many pages each path holds the best container.
-3. Each page is read again and gives the text below the path with most votes that it has.
+3. Each page gives the text below the path with most votes among those that hold most of its
+   own best container.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ LAYOUT_WORDS = HEADER_WORDS | frozenset("sidebar nav navbar menu footer widget t
 _WORD = re.compile(r"[a-z]+")
 #: Names like has-sidebar tell what else the page has, not what the element is.
 _ABOUT_OTHERS = re.compile(r"(?<![a-z])(?:has|no|not|with|without)[-_]+[a-z]+")
+#: Part of the text of a page's best container that a path of other pages must hold.
+COVERED = 0.8
 
 
 class Block:
@@ -186,21 +189,64 @@ def _without_sides(found: list[Block], parts: list[tuple[int, bool, bool]]) -> l
     return [block for block in found if block.part in counts]
 
 
+def _below(path: str, top: str) -> bool:
+    return path == top or path.startswith(f"{top}/")
+
+
 def best_container(found: list[Block]) -> str | None:
-    """The path of the container with most text outside links.
+    """The path of the container that holds the article.
 
-    Half of a container's text counts for the one around it, a quarter for the next, so an
-    article cut into sections wins over each of them only if it has enough text of its own.
+    The container with most text outside links is found first. Half of a container's text
+    counts for the one around it, a quarter for the next. The article or main around it is the
+    result, so that titles and leads stay; without one, the outermost container within the body
+    that adds no more links than text.
     """
     scores: dict[str, float] = {}
     for block in found:
-        value, path = float(len(block.text) - block.linked), block.path
+        value, path = float(block.own), block.path
         while True:
             scores[path] = scores.get(path, 0.0) + value
             if not path:
                 break
             value, path = value / 2, path.rpartition("/")[0]
-    return max(scores, key=lambda p: (scores[p], p)) if scores else None
+    if not scores:
+        return None
+    best = max(scores, key=lambda p: (scores[p], p))
+    steps = best.split("/")
+    for tag in ("article", "main"):
+        for depth, step in enumerate(steps):
+            if step.partition(".")[0] == tag:
+                return "/".join(steps[: depth + 1])
+    for depth in range(len(steps) - 1, 1, -1):
+        wider = "/".join(steps[:depth])
+        added = [b for b in found if _below(b.path, wider) and not _below(b.path, best)]
+        if steps[depth - 1].partition(".")[0] == "body" or 2 * sum(b.linked for b in added) > sum(len(b.text) for b in added):
+            break
+        best = wider
+    return best
+
+
+def likely_paths(found: list[Block], best: str | None) -> list[str]:
+    """The paths that may hold the article: ``best``, and those with most of its text.
+
+    Containers around an article or main, or as wide as the body, aren't among them.
+    """
+    if best is None:
+        return []
+    sizes: dict[str, int] = {best: 0}
+    for block in found:
+        path = block.path
+        while _below(path, best):
+            sizes[path] = sizes.get(path, 0) + block.own
+            if path == best:
+                break
+            path = path.rpartition("/")[0]
+    paths = [p for p, size in sizes.items() if p == best or size > COVERED * sizes[best]]
+    steps = best.split("/")
+    if steps[-1].partition(".")[0] not in ("article", "main"):
+        around = ["/".join(steps[:depth]) for depth in range(2, len(steps))]
+        paths += [p for p in around if p.rpartition("/")[2].partition(".")[0] != "body"]
+    return paths
 
 
 def _best_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,13 +256,12 @@ def _best_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def main_text(page: str, paths: list[str] | None) -> str:
-    """The text below the first of ``paths`` that the page has, else below its own best one."""
+    """The text below the first of ``paths`` that may hold the article, else below the page's own best one."""
     found = blocks(page)
-    for path in [*(paths or []), best_container(found)]:
-        below = [b.text for b in found if b.path == path or b.path.startswith(f"{path}/")]
-        if below:
-            return "\n".join(below)
-    return ""
+    best = best_container(found)
+    likely = likely_paths(found, best)
+    path = next((p for p in paths or [] if p in likely), best)
+    return "\n".join(b.text for b in found if path is not None and _below(b.path, path))
 
 
 def host(url: Column) -> Column:

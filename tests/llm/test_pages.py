@@ -33,3 +33,24 @@ def test_side_parts_stay_out():
     comments = f'<div class="comments"><article><p>{LONG[:500]}</p></article><article><p>{LONG}</p></article></div>'
     assert alone(f"<body><article>{STORY}</article>{comments}</body>") == TEXT
     assert alone('<body><div class="cookie-notice"><p>We use cookies</p></div></body>') == ""
+
+
+def test_title_and_lead_belong_to_the_article():
+    parts = f'<h1>Title</h1><div class="lead">{"A lead. " * 12}</div><div class="content">{LONG}</div>'
+    whole = f"Title\n{('A lead. ' * 12).strip()}\n{LONG.strip()}"
+    assert alone(f"<body><article>{parts}</article></body>") == whole
+    assert alone(f'<body><div class="post">{parts}</div><div><a href="/">Home</a></div></body>') == whole
+
+
+def test_blurb_below_the_path_of_another_template(spark):
+    usual = f'<body><div class="text">{STORY}</div></body>'
+    other = f'<body><div class="text">A blurb</div><article>{STORY}</article></body>'
+    for url in ("http://a.example/1", None):
+        assert texts(spark, [(url, usual)] * 3 + [(url, other), (url, None)]) == [TEXT] * 4 + [""]
+
+
+def test_votes_choose_among_likely_containers(spark):
+    inner = f'<div class="inner">{STORY}</div>'
+    usual = f'<body><div class="outer">{inner}<div><a href="/">{"More links " * 9}</a></div></div></body>'
+    added = f'<body><div class="outer">{inner}<div>Posted today</div></div></body>'
+    assert texts(spark, [("http://a.example/1", usual)] * 3 + [("http://a.example/2", added)]) == [TEXT] * 4
