@@ -47,6 +47,8 @@ LAYOUT_WORDS = HEADER_WORDS | frozenset("sidebar nav navbar menu footer widget t
 _WORD = re.compile(r"[a-z]+")
 #: Names like has-sidebar tell what else the page has, not what the element is.
 _ABOUT_OTHERS = re.compile(r"(?<![a-z])(?:has|no|not|with|without)[-_]+[a-z]+")
+#: A self-closed tag; a slash right after an unquoted value belongs to the value.
+_SELF_CLOSED = re.compile(r"(?:^|[\s\"']|(?:^|\s)[^\s\"'=]+)/\Z")
 #: Part of the text of a page's best container that a path of other pages must hold.
 COVERED = 0.8
 
@@ -130,6 +132,8 @@ def blocks(page: str) -> list[Block]:
                     del stack[depth:]
                     break
             continue
+        if tag in ("svg", "math") and _SELF_CLOSED.search(mark[3]):
+            continue
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(page, at)
             at = end.end() if end else size

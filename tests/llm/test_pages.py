@@ -54,3 +54,8 @@ def test_votes_choose_among_likely_containers(spark):
     usual = f'<body><div class="outer">{inner}<div><a href="/">{"More links " * 9}</a></div></div></body>'
     added = f'<body><div class="outer">{inner}<div>Posted today</div></div></body>'
     assert texts(spark, [("http://a.example/1", usual)] * 3 + [("http://a.example/2", added)]) == [TEXT] * 4
+
+
+@pytest.mark.parametrize("icon", ['<svg class="icon"/>', "<svg/>", "<math />", "<svg hidden/>", "<svg a=b/></svg>"])
+def test_nothing_is_skipped_after_a_self_closed_icon(icon):
+    assert alone(f"<body>{icon}<article>{STORY}</article></body>") == TEXT
