@@ -253,19 +253,26 @@ def likely_paths(found: list[Block], best: str | None) -> list[str]:
     return paths
 
 
-def _best_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())]))
     for batch in batches:
-        paths = [best_container(blocks(page)) for page in batch.column("html").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.string())], names=["host", "path"])
-
-
-def main_text(page: str, paths: list[str] | None) -> str:
-    """The text below the first of ``paths`` that may hold the article, else below the page's own best one."""
-    found = blocks(page)
-    best = best_container(found)
-    likely = likely_paths(found, best)
-    path = next((p for p in paths or [] if p in likely), best)
-    return "\n".join(b.text for b in found if path is not None and _below(b.path, path))
+        bests, paths, texts = [], [], []
+        for page in batch.column("html").to_pylist():
+            found = blocks(page)
+            best = best_container(found)
+            likely = likely_paths(found, best)
+            bests.append(best)
+            paths.append(likely)
+            texts.append([{"path": b.path, "text": b.text} for b in found if any(_below(b.path, p) for p in likely)])
+        yield pa.RecordBatch.from_arrays(
+            [
+                *(batch.column(c) for c in ("row", "page_id", "url", "host")),
+                pa.array(bests, pa.string()),
+                pa.array(paths, pa.list_(pa.string())),
+                pa.array(texts, kind),
+            ],
+            names=["row", "page_id", "url", "host", "best", "paths", "blocks"],
+        )
 
 
 def host(url: Column) -> Column:
@@ -282,28 +289,38 @@ def extract(pages: DataFrame) -> DataFrame:
     forms and comments are left out. A page that is null or empty, or has no such text, gives
     an empty text. Pages without a host vote together.
     """
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host(F.col("url")).alias("host"))
-    votes = stored(
-        pages.select("host", "html")
-        .mapInArrow(_best_paths, "host string, path string")
-        .where("path IS NOT NULL")
-        .groupBy("host", "path")
-        .agg(F.count("*").alias("votes")),
-        "votes",
+    kind = pages.schema["page_id"].dataType.simpleString()
+    read = stored(
+        pages.select(
+            F.monotonically_increasing_id().alias("row"),
+            "page_id",
+            "url",
+            host(F.col("url")).alias("host"),
+            F.coalesce("html", F.lit("")).alias("html"),
+        ).mapInArrow(
+            _read,
+            f"row bigint, page_id {kind}, url string, host string, best string, paths array<string>, "
+            "blocks array<struct<path:string,text:string>>",
+        ),
+        "pages",
+    )
+    votes = read.where("best IS NOT NULL").groupBy("host", F.col("best").alias("path")).agg(F.count("*").alias("votes"))
+    open_pages = read.where(F.size("paths") > 1)
+    chosen = (
+        open_pages.select("row", "host", F.explode("paths").alias("path"))
+        .join(votes, ["host", "path"])
+        .groupBy("row")
+        .agg(F.min_by("path", F.struct(-F.col("votes"), "path")).alias("path"))
     )
-    ranked = votes.groupBy("host").agg(F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path"))).alias("ranked"))
-    read = pages.join(ranked.select("host", F.col("ranked.path").alias("paths")), "host", "left")
 
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = map(main_text, batch.column("html").to_pylist(), batch.column("paths").to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), pa.array(list(values), pa.string())],
-                names=["page_id", "url", "text"],
-            )
+    def text(path: str) -> Column:
+        below = F.filter(
+            "blocks", lambda b: (b["path"] == F.col(path)) | F.startswith(b["path"], F.concat(path, F.lit("/")))
+        )
+        return F.coalesce(F.array_join(F.transform(below, lambda b: b["text"]), "\n"), F.lit("")).alias("text")
 
-    kind = pages.schema["page_id"].dataType.simpleString()
-    return read.select("page_id", "url", "html", "paths").mapInArrow(texts, f"page_id {kind}, url string, text string")
+    settled = read.where(F.size("paths") <= 1).select("page_id", "url", text("best"))
+    return settled.union(open_pages.join(chosen, "row").select("page_id", "url", text("path")))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
