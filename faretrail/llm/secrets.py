@@ -19,15 +19,17 @@ ACCESS_KEY = "AKIA[A-Z0-9]{12,}"
 HEX_KEY = "(?<![0-9a-f])[0-9a-f]{32,}"
 WINDOW = 20
 CANDIDATE = "(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{%d,}" % WINDOW
-#: Bits per character that a window must reach, by the class of the whole string.
+#: Bits per character that a window must reach, by the class of the string around it.
 HEX_BITS = 3.0
 MIXED_BITS = 3.7
-#: Strings that look random but are no secrets: UUIDs, dates and times, placeholders.
-ALLOWED = (
-    "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    "^[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    "(?i)example|placeholder|x{6}|(.)\\1{7}",
-)
+#: Forms that look random but are no secrets: UUIDs, dates and times, placeholders, a key printed
+#: in manuals. Only what they cover is left out; the rest of the string is still measured.
+ALLOWED = "|".join((
+    "^[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
+    "^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:T[0-9]{2,6}Z?)?(?![A-Za-z0-9])[/=_-]*",
+    "(?<![A-Za-z0-9])(?i:examples?|placeholder|x{6,})(?![A-Za-z0-9])[/=_-]*",
+    "^wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY$",
+))
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -104,12 +106,12 @@ def window_entropy(text: Column, window: int = WINDOW) -> Column:
 
 
 def _random_looking(match: Column) -> Column:
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | match.rlike(pattern)
-    bits = F.when(match.rlike("^[0-9A-Fa-f]+$"), HEX_BITS).otherwise(MIXED_BITS)
-    mixed = match.rlike("[0-9]") & match.rlike("[A-Za-z]")
-    return F.when(mixed & ~allowed, window_entropy(match) >= bits).otherwise(False)
+    def measured(part: Column) -> Column:
+        bits = F.when(part.rlike("^[0-9A-Fa-f]+$"), HEX_BITS).otherwise(MIXED_BITS)
+        mixed = part.rlike("[0-9]") & part.rlike("[A-Za-z]")
+        return F.when(mixed, window_entropy(part) >= bits).otherwise(False)
+
+    return F.exists(F.split(match, ALLOWED, -1), measured)
 
 
 def _long_value(match: Column) -> Column:
@@ -123,7 +125,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     code points and the end is exclusive. Kinds: values assigned to a name like password or
     token, access keys, long lower-case hexadecimal strings, and other strings with a window
     of characters spread like random ones. Spans of the last kind are left out where another
-    span covers them, and for forms in ALLOWED. A null or empty text has no spans. A column
+    span covers them, and where only forms in ALLOWED look random. A null or empty text has no spans. A column
     ``secrets`` that exists already is replaced.
     """
     text = F.coalesce("text", F.lit(""))

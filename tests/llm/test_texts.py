@@ -100,6 +100,28 @@ def test_secrets_of_known_and_random_forms(spark):
     assert [r.text for r in clean.orderBy("doc_id").limit(2).collect()] == ["é [secret] and token=short", "key [secret] end"]
 
 
+def test_allowed_forms_clear_only_themselves(spark):
+    # The keys are made up for the test; the last secret is the fixed start of OpenSSH key files.
+    key = "q8Zt5LkW2pXv9RbN4mYc7HsD"
+    secret = [
+        f"/examples/config/{key}",
+        f"example_key={key}",
+        f"2024-01-01_{key}",
+        f"{key}_placeholder",
+        "b3BlbnNzaC1rZXktdjEAAAAABG5vbmUAAAAEbm9uZQAAAAAAAAABAAAAMwAAAAtzc2gtZW",
+    ]
+    harmless = [
+        "123e4567-e89b-12d3-a456-426614174000",
+        "2024-01-01T123000Z_backup",
+        "2024-01-01-a-title-of-some-words",
+        "placeholder-xxxxxxxx-example-1",
+        "a" * 30 + "1",
+    ]
+    found = secrets.find_secrets(docs(spark, secret + harmless)).orderBy("doc_id").collect()
+    spans = [[(secrets.KINDS[s.kind], s.start, s.end) for s in r.secrets] for r in found]
+    assert spans == [[("entropy", 0, len(t))] for t in secret] + [[] for _ in harmless]
+
+
 def test_entropy_of_the_best_window(spark):
     df = spark.createDataFrame([("aaaa",), ("aabb",), ("aaaabcd",), ("ab",)], "t string")
     assert [round(r[0], 9) for r in df.select(secrets.window_entropy(F.col("t"), 4)).collect()] == [0, 1, 2, 0]
