@@ -105,6 +105,15 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ids and texts with the hash of their shingle sets, as in the sketches."""
+    hasher = WordHasher()
+    for batch in small_batches(batches, "text"):
+        sets = shingle_sets(hasher(batch.column(1)), SHINGLE_WORDS)
+        contents = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(contents, pa.binary())], names=["doc_id", "text", "content"])
+
+
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop pairs whose signatures differ so much that the texts can't be near copies."""
     for batch in batches:
@@ -176,18 +185,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         ),
         "sketches",
     )
+    # A class goes by its smallest doc_id, or by a hash where that id has several texts.
     classes = stored(
-        sketches.where("content IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("doc")), "classes"
-    )
-    signed = sketches.join(classes, (F.col("doc_id") == F.col("doc")) & (sketches.content == classes.content)).select(
-        "doc", "signature", "bands"
+        sketches.where("content IS NOT NULL")
+        .groupBy("content")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .withColumn("doc", F.col("doc_id")),
+        "classes",
     )
+    texts = ids.select(F.col("doc_id").alias("doc"), "text")
+    repeated = stored(classes.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1"), "repeated")
+    repeats = not repeated.isEmpty()
+    if repeats:
+        name = F.when(F.col("n").isNotNull(), F.xxhash64("content")).otherwise(F.col("doc_id"))
+        classes = stored(
+            classes.join(repeated, "doc_id", "left").select("content", "doc_id", name.alias("doc")), "classes"
+        )
+        own = ids.join(repeated, "doc_id", "leftsemi").select("doc_id", "text")
+        own = own.mapInArrow(_contents, "doc_id bigint, text string, content binary")
+        own = stored(own.join(classes, ["doc_id", "content"]).select("doc", "text"), "texts")
+        texts = texts.join(repeated, texts.doc == repeated.doc_id, "leftanti").union(own)
+    signed = sketches.join(classes, ["doc_id", "content"]).select("doc", "signature", "bands")
     signed = signed.dropDuplicates(["doc"])
     bands = signed.select("doc", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("doc").alias("first")).where("n > 1")
     members = stored(bands.join(shared, "band").select("band", "doc", "first"), "bands")
     signatures = stored(signed.join(members.select("doc").distinct(), "doc", "leftsemi").select("doc", "signature"), "signatures")
-    texts = ids.select(F.col("doc_id").alias("doc"), "text")
 
     def linked(pairs: DataFrame) -> DataFrame:
         likely = (
@@ -234,8 +257,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         )
         links = groups.union(linked(pairs))
     in_group = classes.join(groups, classes.doc == groups.node, "left").select(
-        "content", F.coalesce("component", "doc").alias("component")
+        "content", "doc_id", "doc", F.coalesce("component", "doc").alias("component")
     )
+    if repeats:
+        hashed = in_group.where("doc != doc_id").select("component").distinct()
+        least = in_group.join(hashed, "component", "leftsemi").groupBy("component").agg(F.min("doc_id").alias("least"))
+        in_group = in_group.join(least, "component", "left").withColumn("component", F.coalesce("least", "component"))
+    in_group = in_group.select("content", "component")
     return sketches.join(in_group, "content", "left").select(
         "doc_id",
         "n_shingles",

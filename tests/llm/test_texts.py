@@ -52,6 +52,17 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert got == [(i, len(s), group[i], group[i] == i) for i, s in enumerate(sets)]
 
 
+def test_every_text_of_a_repeated_id_is_linked(spark):
+    rng = random.Random(8)
+    one, two, three = (" ".join(f"w{rng.randint(0, 999)}" for _ in range(100)) for _ in range(3))
+    rows = [(5, one), (5, two), (5, three), (5, three), (3, one + " end"), (7, two + " end"), (8, "end " + three), (9, "x")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted((r.doc_id, r.component_id, r.kept) for r in near_duplicates.near_duplicates(table).collect())
+    assert got == [
+        (3, 3, True), (5, 3, False), (5, 5, True), (5, 5, True), (5, 5, True), (7, 5, False), (8, 5, False), (9, 9, True)
+    ]
+
+
 def test_encoding_is_the_same_in_chunks_of_any_size(spark, texts):
     ranks = bpe.default_ranks()
     whole = tiktoken.Encoding("t", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
