@@ -81,7 +81,8 @@ def geocode(trips: DataFrame, lookup: DataFrame, role: str) -> DataFrame:
         F.col("borough").alias(f"{role}_borough"),
     )
     spread = F.pmod(F.xxhash64(PICKUP), F.lit(NO_CELL_KEYS)) if PICKUP in trips.columns else F.lit(0)
-    cell = F.coalesce(decode_hex_cell(F.col(f"{role}_h3_index")), -1 - spread)
+    # The last -1 is never used: it tells Catalyst that the key can't be NULL.
+    cell = F.coalesce(decode_hex_cell(F.col(f"{role}_h3_index")), -1 - spread, F.lit(-1))
     return trips.withColumn(key, cell).join(side, on=key, how="left").drop(key)
 
 

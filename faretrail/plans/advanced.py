@@ -34,9 +34,12 @@ def approx_fare_quantiles_by_borough(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_route_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zone pairs holding at least 1% of clean trips, from mergeable summaries."""
+    """Zone pairs holding at least 0.2% of clean trips, from mergeable summaries.
+
+    Pairs with less than 0.1% never appear, and estimates are at most 0.1% of all trips too high.
+    """
     return approx.heavy_hitters(
-        clean_intended_df(spark, data_dir), ["pickup_zone", "dropoff_zone"], support=0.01, error=0.001
+        clean_intended_df(spark, data_dir), ["pickup_zone", "dropoff_zone"], support=0.002, error=0.001
     )
 
 

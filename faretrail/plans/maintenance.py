@@ -19,13 +19,15 @@ def forget_in_place(spark: SparkSession, table_path: str, forget: DataFrame) ->
     then removed from the storage, so the trips are gone from the table's files too. If
     files of earlier programs still hold them, an error names the folders to remove; the
     table itself is in force without the trips by then. Returns one row: rows_before,
-    rows_after, rows_removed. Running it again removes nothing more.
+    rows_after, rows_removed. Running it again removes nothing more and writes no new version.
     """
     table = SnapshotTable(spark, table_path)
     current = table.read()
     before = current.count()
-    table.commit(forget_taxis(current, parse_forget_list(forget)), {"operation": "forget"})
-    after = table.read().count()
+    kept = forget_taxis(current, parse_forget_list(forget))
+    after = kept.count()
+    if after < before:
+        table.commit(kept, {"operation": "forget"})
     if left := table.drop_superseded():
         raise RuntimeError(f"remove these earlier versions, which may hold forgotten trips: {left}")
     return spark.createDataFrame(

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from faretrail.plans import advanced, analytics, streams
-from faretrail.plans.prepare import GEOCODED_TRIPS_CODED_SQL, INTENDED_CTES
+from faretrail.plans.prepare import CLEAN_TRIPS_INTENDED_SQL, GEOCODED_TRIPS_CODED_SQL, INTENDED_CTES
 from tests.plans import plan_text
 
 
@@ -49,20 +49,21 @@ def test_quantile_ranks_within_one_percent(spark, sf001, clean_rows):
             assert len(ranks) and np.min(np.abs(ranks - q * n)) <= max(0.01 * n, 1)
 
 
-def test_heavy_hitters_against_exact_counts(spark, sf001, clean_rows):
-    n = len(clean_rows)
-    exact = clean_rows.groupby(["pickup_zone", "dropoff_zone"]).size()
+def test_heavy_hitters_against_exact_counts(spark, sf01, duck01):
+    exact = {
+        (p, d): n
+        for p, d, n in duck01.execute(
+            f"SELECT pickup_zone, dropoff_zone, count(*) FROM ({CLEAN_TRIPS_INTENDED_SQL}) GROUP BY ALL"
+        ).fetchall()
+    }
+    n = sum(exact.values())
     got = {
         (r.pickup_zone, r.dropoff_zone): r.estimated_trips
-        for r in advanced.approx_route_heavy_hitters(spark, sf001).collect()
+        for r in advanced.approx_route_heavy_hitters(spark, sf01).collect()
     }
-    for pair, count in exact.items():
-        if count >= 0.01 * n:
-            assert pair in got
-        if count < 0.005 * n:
-            assert pair not in got
-    for pair, estimate in got.items():
-        assert abs(estimate - exact[pair]) <= 0.005 * n
+    due = {pair for pair, count in exact.items() if count >= 0.002 * n}
+    assert due and due <= set(got)
+    assert all(exact[pair] >= 0.001 * n and abs(estimate - exact[pair]) <= 0.001 * n for pair, estimate in got.items())
 
 
 def _physical(df) -> str:
