@@ -71,6 +71,25 @@ def path_is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.fs.exists(fs.root) and fs.fs.getFileStatus(fs.root).isFile())
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    return _FS(spark, path).list_names()
+
+
+def written(path: str) -> str:
+    """Marks ``path`` as a folder that this program writes, and returns it."""
+    _written.add(path)
+    return path
+
+
+def remove_written(spark: SparkSession, paths: list[str]) -> None:
+    """Remove those of ``paths`` that lie in folders which this program wrote."""
+    for path in paths:
+        if path in _written or path.rpartition("/")[0] in _written:
+            fs = _FS(spark, path)
+            fs.fs.delete(fs.root, True)
+
+
 class SnapshotTable:
     """A stored table with atomic, versioned replacement."""
 
