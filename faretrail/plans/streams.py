@@ -132,3 +132,22 @@ STREAM_TAXI_SHIFTS_SQL = TAXI_SHIFTS_SQL
 
 INCREMENTAL_ZONE_PICKUP_TOTALS_SQL = f"""WITH {INTENDED_CTES}
 SELECT pickup_zone, count(*) AS pickups FROM clean GROUP BY 1"""
+
+
+def stream_taxi_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when each taxi last set down a passenger, kept from the trip stream."""
+    work = fresh_folder(spark, "stream-last-position")
+    board = jobs.stream_last_positions(
+        spark, _trips_path(data_dir), folder_zones(spark, data_dir), folder_forget(spark, data_dir),
+        f"{work}/board", f"{work}/checkpoint",
+    )
+    schema = "taxi_id int, last_pickup timestamp_ntz, last_dropoff timestamp_ntz, dropoff_zone string, dropoff_borough string"
+    return _table_or_empty(spark, board, schema)
+
+
+STREAM_TAXI_LAST_POSITION_SQL = f"""WITH {geocoded_ctes(period=False, dedup=True)}
+SELECT taxi_id, tpep_pickup_datetime AS last_pickup, tpep_dropoff_datetime AS last_dropoff, dropoff_zone, dropoff_borough
+FROM geocoded
+WHERE taxi_id IS NOT NULL AND tpep_dropoff_datetime >= tpep_pickup_datetime
+QUALIFY row_number() OVER (PARTITION BY taxi_id ORDER BY tpep_pickup_datetime DESC, tpep_dropoff_datetime DESC,
+                           dropoff_zone NULLS LAST, dropoff_borough NULLS LAST) = 1"""

@@ -416,6 +416,74 @@ def incremental_zone_pickups(
     return table
 
 
+def latest_positions(rows: DataFrame) -> DataFrame:
+    """Per taxi its trip with the latest pickup: its times and the labels of its end.
+
+    Of trips with the same pickup the latest dropoff wins, then the least zone and borough,
+    unlabelled last. The choice doesn't depend on the order of rows, so it can be made anew from
+    earlier choices and further rows.
+    """
+
+    def since(column: str) -> Column:
+        return F.timestamp_diff("MICROSECOND", F.col(column), F.lit("2000-01-01").cast("timestamp_ntz"))
+
+    columns = ["last_pickup", "last_dropoff", "dropoff_zone", "dropoff_borough"]
+    rank = F.struct(
+        since("last_pickup").alias("pickup_order"),
+        since("last_dropoff").alias("dropoff_order"),
+        F.col("dropoff_zone").isNull().alias("unlabelled"),
+        "dropoff_zone",
+        "dropoff_borough",
+        "last_pickup",
+        "last_dropoff",
+    )
+    return rows.groupBy("taxi_id").agg(F.min(rank).alias("last")).select("taxi_id", *(f"last.{c}" for c in columns))
+
+
+def stream_last_positions(
+    spark: SparkSession,
+    trips_path: str,
+    zones: DataFrame,
+    forget: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> SnapshotTable:
+    """Keep a board of where and when each taxi last set down a passenger, from the trip stream.
+
+    The board has one row per taxi. Each batch is reduced to one row per taxi before it meets
+    the board, and its id is published with the new board, so a batch that is played again
+    after a stop changes nothing. Late trips count.
+    """
+    no_period = JobConfig(**{**INTENDED.__dict__, "apply_period": False})
+    labelled = labelled_stream(trip_stream(spark, trips_path, max_files_per_trigger), zones, forget, no_period)
+    rows = labelled.where(F.col("taxi_id").isNotNull() & (F.col(DROPOFF) >= F.col(PICKUP))).select(
+        "taxi_id",
+        F.col(PICKUP).alias("last_pickup"),
+        F.col(DROPOFF).alias("last_dropoff"),
+        "dropoff_zone",
+        "dropoff_borough",
+    )
+    board = SnapshotTable(spark, table_path)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if board.note().get("batch_id", -1) >= batch_id:
+            return
+        latest = latest_positions(batch)
+        if board.exists():
+            latest = latest_positions(latest.union(board.read()))
+        board.commit(latest, {"batch_id": batch_id})
+        board.drop_superseded()
+
+    _run(
+        rows.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(apply)
+        .trigger(availableNow=True)
+        .start()
+    )
+    return board
+
+
 __all__ = [
     "trip_stream",
     "labelled_stream",
@@ -426,5 +494,6 @@ __all__ = [
     "stream_route_counts",
     "stream_taxi_shifts",
     "stream_late_trips",
+    "stream_last_positions",
     "incremental_zone_pickups",
 ]

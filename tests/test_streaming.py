@@ -106,6 +106,27 @@ def test_running_count_streams(spark, split_files):
     assert rows_of_spark(got_hourly.select(*hourly.columns)) == rows_of_spark(hourly)
 
 
+def test_last_positions_do_not_depend_on_arrival(spark, split_files):
+    root, files, trips, zones, forget = split_files
+    no_period = INTENDED.__class__(**{**INTENDED.__dict__, "apply_period": False})
+    best = {}
+    for r in geocoded_trips(Inputs(trips, zones, forget), no_period).collect():
+        p, d = r.tpep_pickup_datetime, r.tpep_dropoff_datetime
+        if r.taxi_id is not None and p and d and d >= p:
+            end = (r.dropoff_zone is None, r.dropoff_zone or "", r.dropoff_borough or "")
+            old = best.get(r.taxi_id)
+            if old is None or (p, d) > old[:2] or ((p, d) == old[:2] and end < old[2]):
+                best[r.taxi_id] = (p, d, end)
+    want = {t: (p, d, zone or None, borough or None) for t, (p, d, (_, zone, borough)) in best.items()}
+
+    def run(watched, work):
+        return jobs.stream_last_positions(spark, watched, zones, forget, f"{work}/board", f"{work}/cp", 1).read()
+
+    for name, order in (("board", files), ("board-reversed", files[::-1])):
+        rows = _run_twice(root, order, name, run).collect()
+        assert len(rows) == len(want) and {r.taxi_id: tuple(r)[1:] for r in rows} == want
+
+
 def test_shift_stream_matches_batch_shifts(spark, split_files):
     root, files, trips, zones, forget = split_files
 
