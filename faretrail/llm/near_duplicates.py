@@ -2,22 +2,26 @@
 
 1. Every text becomes its set of word shingles, a SuperMinHash signature and band keys.
    Texts with equal sets form one class from here on, however many copies there are.
-2. Classes sharing a band are candidates. Each class is first compared with one partner
-   only, the smallest class it shares a band with. Groups found so far are then joined up,
-   and only classes of different groups that share a band are compared further, so a large
-   group of near copies costs a few comparisons per member rather than one per pair.
-3. A candidate pair becomes a link only if the full shingle sets are similar enough.
+2. Classes sharing a band are candidates. Each is first compared with the hub of the band: the
+   member that shares most bands with others, so the text that the others are copies of. This
+   joins up most groups with one comparison per member and band.
+3. What is left are classes of different groups that share a band. They are compared in tiles
+   of bounded size, within tasks: first by signature, then the likely ones by their full sets.
+   A tile returns a spanning forest, a row per class at most, and members of one group never
+   meet each other again.
+
+A link always rests on full shingle sets that are similar enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretrail.llm.components import components, stored
@@ -33,9 +37,9 @@ SLOTS = BANDS * BAND_ROWS
 LEAST_EQUAL_SLOTS = 74
 #: Members compared with one text in one task; larger groups are spread over several.
 GROUP_CHUNK = 256
-#: Candidate pairs per document up to which all open pairs are compared at once. Beyond it,
-#: rounds with one leader per band first join up what they can, while each halves the rest.
-OPEN_PAIRS_PER_DOCUMENT = 32
+#: Members of a tile, and shingles that they may have together.
+TILE_ROWS = 512
+TILE_SHINGLES = 1 << 20
 
 
 def super_min_hash(shingles: np.ndarray, slots: int = SLOTS) -> np.ndarray:
@@ -125,31 +129,45 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select([0, 1]).filter(pa.array(keep))
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between the first text of each group (its hub) and the texts that follow it."""
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingle set of each text, as bytes."""
     hasher = WordHasher()
-    group, hub_set = None, np.empty(0, dtype=np.uint64)
     for batch in small_batches(batches, "text"):
+        sets = [s.tobytes() for s in shingle_sets(hasher(batch.column(1)), SHINGLE_WORDS)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc", "shingles"])
+
+
+def _similar(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Which of some non-empty sets are similar enough to one set; all are sorted."""
+    sizes = np.array([len(other) for other in others])
+    together = np.concatenate(others)
+    place = np.minimum(np.searchsorted(own, together), len(own) - 1)
+    both = np.add.reduceat((own[place] == together).astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * both >= SIMILARITY_PERCENT * (len(own) + sizes - both)
+
+
+def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the first set of each group (its hub) and the sets that follow it."""
+    group, hub_set = None, np.empty(0, dtype=np.uint64)
+    for batch in small_batches(batches, "shingles"):
         hubs, members = [], []
-        keys = zip(*(batch.column(c).to_pylist() for c in range(3)))
-        for (hub, part, doc), own in zip(keys, shingle_sets(hasher(batch.column(3)), SHINGLE_WORDS)):
+        for hub, part, doc, shingles in zip(*(batch.column(c).to_pylist() for c in range(4))):
+            own = np.frombuffer(shingles, dtype=np.uint64)
             if doc == hub:
                 group, hub_set = (hub, part), own
-            elif group == (hub, part):
-                both = len(np.intersect1d(hub_set, own, assume_unique=True))
-                if 100 * both >= SIMILARITY_PERCENT * (len(hub_set) + len(own) - both):
-                    hubs.append(hub)
-                    members.append(doc)
+            elif group == (hub, part) and _similar(hub_set, [own])[0]:
+                hubs.append(hub)
+                members.append(doc)
         yield pa.RecordBatch.from_arrays(
             [pa.array(hubs, pa.int64()), pa.array(members, pa.int64())], names=["hub", "doc"]
         )
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (hub, doc) whose full shingle sets are similar enough.
 
-    Texts travel once to the groups that need them. A group of many members is spread over
-    several tasks, each with a copy of the hub's text, and read as a stream.
+    A group of many members is spread over several tasks, each with a copy of the hub's set,
+    and read as a stream.
     """
     parts = pairs.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_CHUNK).alias("parts"))
     placed = pairs.join(parts, "hub").select(
@@ -157,14 +175,79 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
     placed = placed.union(placed.select("hub", "part", F.col("hub").alias("doc")).distinct())
     return (
-        placed.join(texts, "doc")
-        .select("hub", "part", "doc", "text")
+        placed.join(sets, "doc")
+        .select("hub", "part", "doc", "shingles")
         .repartition("hub", "part")
         .sortWithinPartitions("hub", "part", F.col("doc") != F.col("hub"))
         .mapInArrow(_confirmed, "hub bigint, doc bigint")
     )
 
 
+def _compared(tile: pd.DataFrame) -> pd.DataFrame:
+    """A spanning forest of the pairs between two tiles that are alike and in different groups.
+
+    Pairs are alike by their signatures, and by their full sets too where the tiles have them.
+    """
+    signatures = np.frombuffer(b"".join(tile["signature"]), np.uint8).reshape(len(tile), SLOTS)
+    sets = [np.frombuffer(s, np.uint64) for s in tile["shingles"]] if "shingles" in tile else None
+    doc, part, own_tile = (tile[c].to_numpy() for c in ("doc", "part", "tile"))
+    low, high = tile["low"].iloc[0], tile["high"].iloc[0]
+    right = np.flatnonzero(own_tile == high)
+    joined, edges = np.arange(len(tile)), []
+    for i in np.flatnonzero(own_tile == low):
+        near = right[(part[right] != part[i]) & (joined[right] != joined[i])]
+        if low == high:
+            near = near[near > i]
+        near = near[(signatures[near] == signatures[i]).sum(axis=1) >= LEAST_EQUAL_SLOTS]
+        if sets and len(near):
+            near = near[_similar(sets[i], [sets[j] for j in near])]
+        if len(near):
+            near = near[np.unique(joined[near], return_index=True)[1]]
+            edges += [(doc[i], doc[j]) for j in near]
+            joined[np.isin(joined, joined[near])] = joined[i]
+    return pd.DataFrame(edges, columns=["hub", "doc"], dtype="int64")
+
+
+def _across(rows: DataFrame, among: str) -> DataFrame:
+    """Pairs of classes that are alike, have the same ``among`` and are in different groups.
+
+    Takes doc, part (its group), n_shingles, signature and perhaps shingles; returns a forest
+    (hub, doc) of these pairs. The rows of one ``among`` are dealt into tiles, and any two tiles
+    meet in one task. Members of its largest group have tiles of their own, which don't meet each
+    other: a few stray texts beside a huge group cost one comparison per member.
+    """
+
+    def tiles(count: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(count / TILE_ROWS, shingles / TILE_SHINGLES)).cast("int")
+
+    parts = rows.groupBy(among, "part").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    main_n, main_size = F.col("main.n"), F.col("main.size")
+    sizes = (
+        parts.groupBy(among)
+        .agg(F.max(F.struct("n", "size", "part")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+        .where("n > main.n")
+        .select(
+            among,
+            F.col("main.part").alias("main"),
+            tiles(main_n, main_size).alias("mains"),
+            tiles(F.col("n") - main_n, F.col("size") - main_size).alias("others"),
+        )
+    )
+    is_main, turn = F.col("part") == F.col("main"), F.xxhash64("doc")
+    own = F.when(is_main, F.col("others") + F.pmod(turn, "mains")).otherwise(F.pmod(turn, "others")).cast("int")
+    last = F.when(is_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    return (
+        rows.join(sizes, among)
+        .withColumn("tile", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+        .withColumn("low", F.least("tile", "other"))
+        .withColumn("high", F.greatest("tile", "other"))
+        .drop("main", "mains", "others", "other", "n_shingles")
+        .groupBy(among, "low", "high")
+        .applyInPandas(_compared, "hub bigint, doc bigint")
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents that are copies or near copies of each other.
 
@@ -205,57 +288,41 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         own = own.mapInArrow(_contents, "doc_id bigint, text string, content binary")
         own = stored(own.join(classes, ["doc_id", "content"]).select("doc", "text"), "texts")
         texts = texts.join(repeated, texts.doc == repeated.doc_id, "leftanti").union(own)
-    signed = sketches.join(classes, ["doc_id", "content"]).select("doc", "signature", "bands")
+    signed = sketches.join(classes, ["doc_id", "content"]).select("doc", "n_shingles", "signature", "bands")
     signed = signed.dropDuplicates(["doc"])
     bands = signed.select("doc", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("doc").alias("first")).where("n > 1")
-    members = stored(bands.join(shared, "band").select("band", "doc", "first"), "bands")
-    signatures = stored(signed.join(members.select("doc").distinct(), "doc", "leftsemi").select("doc", "signature"), "signatures")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        likely = (
-            pairs.join(signatures, "doc")
-            .join(signatures.select(F.col("doc").alias("hub"), F.col("signature").alias("hub_signature")), "hub")
-            .select("hub", "doc", "signature", "hub_signature")
-            .mapInArrow(_likely, "hub bigint, doc bigint")
-        )
-        return stored(_confirm(stored(likely, "pairs"), texts), "links")
-
-    links = linked(members.where("doc != first").groupBy("doc").agg(F.min("first").alias("hub")).select("hub", "doc"))
-    before = float("inf")
-    budget = OPEN_PAIRS_PER_DOCUMENT * max(classes.count(), 1000)
-    for turn in count(1):
-        groups = stored(components(links), "groups")
-        placed = members.join(groups, members.doc == groups.node, "left").select(
-            "band", "doc", F.coalesce("component", "doc").alias("part")
-        )
-        sizes = placed.groupBy("band", "part").agg(F.count("*").alias("n"))
-        open_bands = stored(
-            sizes.groupBy("band")
-            .agg(F.count("*").alias("parts"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
-            .where("parts > 1"),
-            "open",
-        )
-        still = open_bands.agg(F.sum("pairs")).first()[0]
-        if not still:
-            break
-        rest = placed.join(open_bands.select("band"), "band")
-        if still <= budget or 2 * still > before:
-            pairs = (
-                rest.join(rest.select("band", F.col("doc").alias("hub"), F.col("part").alias("hub_part")), "band")
-                .where("part > hub_part")
-                .select("hub", "doc")
-                .distinct()
-            )
-            groups = components(groups.union(linked(pairs)))
-            break
-        before = still
-        turn_hash = F.xxhash64(F.lit(turn), "doc")
-        hubs = rest.groupBy("band").agg(F.min_by(F.struct("doc", "part"), turn_hash).alias("h"))
-        pairs = (
-            rest.join(hubs, "band").where("part != h.part").select(F.col("h.doc").alias("hub"), "doc").distinct()
-        )
-        links = groups.union(linked(pairs))
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(bands.join(shared, "band").select("band", "doc", "n"), "bands")
+    weights = stored(members.groupBy("doc").agg(F.sum("n").alias("weight")), "weights")
+    signatures = stored(signed.join(weights, "doc", "leftsemi").drop("bands"), "signatures")
+    # The only time that texts are shuffled; from here on there are the sets of candidates.
+    sets = stored(texts.join(weights, "doc", "leftsemi").mapInArrow(_shingles, "doc bigint, shingles binary"), "sets")
+
+    hubs = (
+        members.join(weights, "doc")
+        .groupBy("band")
+        .agg(F.min(F.struct((-F.col("weight")).alias("less"), "doc")).alias("first"))
+        .select("band", F.col("first.doc").alias("hub"))
+    )
+    likely = (
+        members.join(hubs, "band")
+        .where("doc != hub")
+        .select("hub", "doc")
+        .distinct()
+        .join(signatures.select("doc", "signature"), "doc")
+        .join(signatures.select(F.col("doc").alias("hub"), F.col("signature").alias("hub_signature")), "hub")
+        .select("hub", "doc", "signature", "hub_signature")
+        .mapInArrow(_likely, "hub bigint, doc bigint")
+    )
+    groups = stored(components(_confirm(stored(likely, "pairs"), sets)), "groups")
+
+    placed = signatures.join(groups, signatures.doc == groups.node, "left").select(
+        signatures["*"], F.coalesce("component", "doc").alias("part")
+    )
+    near = components(_across(members.select("band", "doc").join(placed, "doc"), "band"))
+    near = near.select(F.col("node").alias("doc"), F.col("component").alias("cluster"))
+    links = _across(placed.join(near, "doc").join(sets, "doc"), "cluster")
+    groups = stored(components(groups.union(links)), "groups")
     in_group = classes.join(groups, classes.doc == groups.node, "left").select(
         "content", "doc_id", "doc", F.coalesce("component", "doc").alias("component")
     )
