@@ -2,9 +2,10 @@
 
 A text is first split into pre-tokens by a pattern, and each piece is encoded by itself. The
 pattern never looks back, so two readings of a text that share one piece boundary agree from
-there on. Long texts are therefore cut into chunks that overlap, all chunks are read in
+there on. Long texts are therefore cut into chunks that overlap, all chunks are split in
 parallel, each from its own start, and neighbours are joined at the first boundary on which
-both readings agree. Decoding concatenates the bytes of the tokens.
+both readings agree. Then the pieces are encoded, in parallel again. Decoding concatenates the
+bytes of the tokens.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ import base64
 import os
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -23,12 +23,16 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from faretrail.llm.words import small_batches
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 512
-#: Pieces whose tokens a worker remembers.
-REMEMBERED_PIECES = 250_000
+#: Text that a task encodes at once.
+BATCH_BYTES = 1 << 20
+_SPLIT = regex.compile(PATTERN)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,61 +41,47 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-class Pieces(dict):
-    """The token ids of each pre-token, remembered for the most common ones."""
+class Encoder:
+    """The library's encoder for a vocabulary. Special tokens are not recognised."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.split = regex.compile(PATTERN).findall
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = tuple(self.encoding._encode_single_piece(piece))
-        if len(self) < REMEMBERED_PIECES:
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
-        """The tokens of a text that is read in one go."""
-        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """The token ids of each text of a small batch."""
+        ids = [self.encoding.encode_to_numpy(t, disallowed_special=()).astype(np.int32) for t in texts.to_pylist()]
+        return pa.array(ids, pa.list_(pa.int32()))
 
 
-def read_chunk(pieces: Pieces, text: str, start: int, chunk: int, overlap: int) -> dict:
-    """The tokens of a chunk and its piece boundaries where it overlaps its neighbours.
+def boundaries(text: str, start: int) -> np.ndarray:
+    """Where the pieces of ``text`` end, as places in a whole text that it begins at ``start`` of.
 
-    ``cuts`` are places in the whole text, ``places`` the number of tokens before each.
+    Ends behind white space are left out: how white space is cut depends on what follows it,
+    so a text that is cut there could be read in another way. The end of the text is no end
+    of a piece.
     """
-    split = pieces.split(text)
-    tokens = [pieces[p] for p in split]
-    cuts = np.fromiter(accumulate(map(len, split), initial=start), np.int64, len(split) + 1)
-    places = np.fromiter(accumulate(map(len, tokens), initial=0), np.int64, len(split) + 1)
-    near = (cuts <= start + overlap) | (cuts >= start + chunk)
-    return {"ids": list(chain.from_iterable(tokens)), "cuts": cuts[near], "places": places[near]}
+    ends = (m.end() for m in _SPLIT.finditer(text))
+    return np.array([start + e for e in ends if e < len(text) and not text[e - 1].isspace()], dtype=np.int64)
 
 
-def stitch(pieces: Pieces, vocabulary: dict[int, bytes], parts: list[dict], chunk: int, overlap: int) -> list[int]:
-    """The tokens of a whole text from its chunks, in order.
+def stitch(texts: list[str], cuts: list[np.ndarray], chunk: int) -> list[str]:
+    """A whole text from overlapping chunks, cut only where its pieces end.
 
-    Where a piece is longer than the overlap, both chunks are decoded, joined and read again.
+    Neighbouring chunks are joined at the first boundary that both readings share. Where a
+    piece is longer than the overlap, the chunks are put together and read again as one.
     """
-    done: list[int] = []
-    now, begin, at = parts[0], 0, 0
-    for number, after in enumerate(parts[1:], 1):
-        shared = np.intersect1d(now["cuts"], after["cuts"])
-        shared = shared[(shared >= number * chunk) & (shared >= at)]
-        # The end of a chunk's text is no boundary of its own.
-        shared = shared[shared < now["cuts"][-1]]
+    segments, now, start, at = [], texts[0], 0, 0
+    ends = cuts[0]
+    for number, (text, own) in enumerate(zip(texts[1:], cuts[1:]), 1):
+        shared = np.intersect1d(ends, own)
+        shared = shared[shared >= max(at, number * chunk)]
         if len(shared):
-            at = int(shared[0])
-            done.extend(now["ids"][begin : int(now["places"][np.searchsorted(now["cuts"], at)])])
-            now, begin = after, int(after["places"][np.searchsorted(after["cuts"], at)])
+            segments.append(now[at - start : shared[0] - start])
+            now, start, at, ends = text, number * chunk, int(shared[0]), own
         else:
-            before, rest = (
-                b"".join(vocabulary[i] for i in ids).decode() for ids in (now["ids"][begin:], after["ids"])
-            )
-            text = before[: number * chunk - at] + rest
-            now, begin = read_chunk(pieces, text, at, (number + 1) * chunk - at, overlap), 0
-    done.extend(now["ids"][begin:])
-    return done
+            now, start = now[at - start : number * chunk - start] + text, at
+            ends = boundaries(now, start)
+    return [*segments, now[at - start :]]
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> DataFrame:
@@ -99,73 +89,69 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], chunk: int = CHUNK_CHARS, o
 
     Takes doc_id and text; other columns are ignored. A null text counts as empty and has no
     tokens. Special tokens are not recognised: their names are ordinary text. Texts longer
-    than ``chunk`` are dealt out to all tasks in pieces. ``overlap`` must not exceed ``chunk``.
+    than ``chunk`` are dealt out to all tasks in chunks to find their pieces, and again in
+    segments of whole pieces to encode them; a text of one chunk needs no stitching.
+    ``overlap`` must not exceed ``chunk``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(shared.value)
-        for batch in batches:
-            ids = [pieces.encode(text) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"]
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(shared.value)
+        for batch in small_batches(batches, "text", BATCH_BYTES):
+            columns = [*batch.columns[:-1], encoder(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], "ids"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            starts = range(0, len(row["text"]), chunk)
+            yield pa.RecordBatch.from_pylist(
+                [row | {"number": n, "text": row["text"][s : s + chunk + overlap]} for n, s in enumerate(starts)], parts
             )
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, text, mark in batch.itertuples(index=False):
-                starts = range(0, len(text), chunk)
-                yield pd.DataFrame(
-                    {
-                        "doc_id": pd.Series([doc_id] * len(starts), dtype=batch["doc_id"].dtype),
-                        "mark": mark,
-                        "number": range(len(starts)),
-                        "text": [text[s : s + chunk + overlap] for s in starts],
-                    }
-                )
-
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = Pieces(shared.value)
         for batch in batches:
-            found = [
-                read_chunk(pieces, text, number * chunk, chunk, overlap)
-                for number, text in zip(batch["number"], batch["text"])
-            ]
-            yield pd.concat([batch[["doc_id", "mark", "number"]], pd.DataFrame(found)], axis=1)
-
-    def join(parts: pd.DataFrame) -> pd.DataFrame:
-        vocabulary = {rank: token for token, rank in shared.value.items()}
-        copies = int((parts["number"] == 0).sum())
-        parts = parts.drop_duplicates("number").sort_values("number")
-        ids = stitch(Pieces(shared.value), vocabulary, parts.to_dict("records"), chunk, overlap)
-        return pd.DataFrame({"doc_id": parts["doc_id"].iloc[:1].repeat(copies), "ids": [ids] * copies})
+            cuts = []
+            for number, text in zip(batch["number"], batch["text"]):
+                found = boundaries(text, number * chunk)
+                cuts.append(found[(found <= number * chunk + overlap) | (found >= (number + 1) * chunk)])
+            yield batch.assign(cuts=cuts)
+
+    def join(group: pd.DataFrame) -> pd.DataFrame:
+        copies = int((group["number"] == 0).sum())
+        group = group.drop_duplicates("number").sort_values("number")
+        texts = stitch(group["text"].tolist(), group["cuts"].tolist(), chunk)
+        first = group.iloc[[0] * len(texts)][["doc_id", "mark"]].reset_index(drop=True)
+        return first.assign(copies=copies, number=range(len(texts)), text=texts)
 
     is_long = F.length("text") > chunk
-    short = docs.where(~is_long).mapInArrow(whole, f"doc_id {kind}, ids array<int>")
-    long = (
-        docs.where(is_long)
-        .withColumn("mark", F.xxhash64("text"))
-        .mapInPandas(cut, f"doc_id {kind}, mark bigint, number int, text string")
+    long = docs.where(is_long).select("doc_id", F.xxhash64("text").alias("mark"), F.lit(0).alias("number"), "text")
+    parts = to_arrow_schema(long.schema)
+    segments = (
+        long.mapInArrow(cut, long.schema)
         .repartition("doc_id", "mark", "number")
-        .mapInPandas(
-            read,
-            f"doc_id {kind}, mark bigint, number int, ids array<int>, cuts array<bigint>, places array<bigint>",
-        )
+        .mapInPandas(read, f"doc_id {kind}, mark bigint, number int, text string, cuts array<bigint>")
         .groupBy("doc_id", "mark")
-        .applyInPandas(join, f"doc_id {kind}, ids array<int>")
+        .applyInPandas(join, f"doc_id {kind}, mark bigint, copies int, number int, text string")
+    )
+    found = (
+        segments.repartition("doc_id", "mark", "number")
+        .mapInArrow(encoded, f"doc_id {kind}, mark bigint, copies int, number int, ids array<int>")
+        .groupBy("doc_id", "mark", "copies")
+        .agg(F.array_sort(F.collect_list(F.struct("number", "ids"))).alias("segments"))
+        .select("doc_id", F.flatten("segments.ids").alias("ids"), F.explode(F.sequence(F.lit(1), "copies")))
     )
-    return short.union(long)
+    return docs.where(~is_long).mapInArrow(encoded, f"doc_id {kind}, ids array<int>").union(found.drop("col"))
 
 
 def _texts(ids: pa.ListArray, token) -> Iterator[tuple[list[int], bytes]]:
-    """The ids of each row and the bytes that they stand for."""
-    flat = ids.flatten().to_numpy().tolist()
-    tokens = list(map(token, flat))
+    """The ids of each row and the bytes that they stand for, one row at a time."""
+    flat = ids.flatten().to_numpy()
     ends = np.cumsum(pc.list_value_length(ids).to_numpy()).tolist()
     for low, high in zip([0, *ends], ends):
-        yield flat[low:high], b"".join(tokens[low:high])
+        own = flat[low:high].tolist()
+        yield own, b"".join(map(token, own))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -13,13 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretrail.llm.bpe import Pieces, default_ranks
+from faretrail.llm.bpe import Encoder, default_ranks
 from faretrail.llm.secrets import spans
 
 LEAF_CHARS = 512
+#: Where a pre-token ends whatever else the text holds: white space begins, or a run of letters ends.
+_CUT = regex.compile(r"(?<=\S)(?=[ \n])|(?<=\p{L})(?=[^\p{L}\s])")
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 TREE = "chars array<int>, tokens array<int>"
 EDITS = "array<struct<start:int,end:int,text:string>>"
@@ -29,10 +32,8 @@ def leaves(text: str) -> list[str]:
     """``text`` cut at pre-token boundaries into parts of about LEAF_CHARS characters."""
     parts, at = [], 0
     while at < len(text):
-        end = text.find(" ", at + LEAF_CHARS)
-        while end > 0 and text[end - 1].isspace():
-            end = text.find(" ", end + 1)
-        parts.append(text[at : end if end > 0 else len(text)])
+        cut = _CUT.search(text, at + LEAF_CHARS)
+        parts.append(text[at : cut.start() if cut else len(text)])
         at += len(parts[-1])
     return parts
 
@@ -115,7 +116,7 @@ def edit(tree: TokenTree, text: str, edits: list[dict], count) -> tuple[TokenTre
 
 
 def _counter(ranks: dict[bytes, int]):
-    encode = Pieces(ranks).encoding.encode_ordinary
+    encode = Encoder(ranks).encoding.encode_ordinary
     return lambda text: len(encode(text))
 
 

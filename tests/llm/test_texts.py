@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -89,6 +90,18 @@ def test_edited_counts_equal_a_fresh_count(spark):
         assert (tree.tokens[1], tree.chars[1]) == (count(new), len(new))
 
 
+def test_an_edit_encodes_little_of_any_script(spark):
+    ranks = bpe.default_ranks()
+    encoding = bpe.Encoder(ranks).encoding
+    count = lambda text: len(encoding.encode_ordinary(text))
+    for sentence in ("今天天气很好，我们去公园。\n", "some plain words here. ", "one-word-with-signs/", "été,où?"):
+        text = sentence * 900
+        parts = token_counts.leaves(text)
+        tree = token_counts.TokenTree.of([len(p) for p in parts], [count(p) for p in parts])
+        tree, new, encoded = token_counts.edit(tree, text, [{"start": 5000, "end": 5003, "text": "好 a"}], count)
+        assert tree.tokens[1] == count(new) and encoded < 3 * token_counts.LEAF_CHARS
+
+
 def test_secrets_of_known_and_random_forms(spark):
     # All keys here are made up for the test.
     random_key = "q8Zt5LkW2pXv9RbN4mYc7HsD"
@@ -208,5 +221,5 @@ def test_empty_tables_give_empty_results(spark):
 
 def test_digest_of_ids(spark):
     row = bpe.digests(docs(spark, ["hello"]), bpe.default_ranks()).first()
-    ids = bpe.Pieces(bpe.default_ranks()).encode("hello")
+    ids = bpe.Encoder(bpe.default_ranks())(pa.array(["hello"]))[0].as_py()
     assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
