@@ -1,14 +1,15 @@
 """Mixing sources to target weights by entropy balancing.
 
-The mix that stays closest to the documents as they are, in the sense of relative entropy,
-while each source gives its target number of words, takes every document at a rate that is
-an exponential of its source's multiplier. Newton steps on the convex dual find the
-multipliers. The rates then become whole copies of documents.
+Among all ways to take documents so that each source gives its target number of words, at most
+three times each, the one closest to the documents as they are (in relative entropy) takes a
+document at the rate exp(multiplier * size), or 3 if that is more. Newton steps on the convex
+dual find the multiplier of each source; Spark adds up what a step needs. The rates then become
+whole copies of documents.
 """
 
 from __future__ import annotations
 
-from math import ceil, floor
+from math import ceil, floor, log
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,7 +20,9 @@ from faretrail.llm.components import stored
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
+#: Steps at most, and how close a source's words come to its target before rounding.
 NEWTON_STEPS = 60
+TOLERANCE = 1e-6
 #: Documents of one source and size whose copies one task hands out.
 STRATUM_ROWS = 10_000
 
@@ -46,20 +49,54 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     fits = F.when(F.col("share") * F.col("weight") <= most, F.struct("order", "share"))
     return shares.select(
         "source",
+        F.col("order").alias("source_no"),
         "source_size",
         F.least(most.cast("double"), F.min(fits).over(everything)["share"] * F.col("weight")).alias("target"),
     )
 
 
-def tilt(size: Column, target: Column) -> Column:
-    """The multiplier m of a source for which size * exp(m) is its target, by Newton's method.
+def balanced(strata: DataFrame, targets: DataFrame) -> DataFrame:
+    """The multiplier of each source: columns source_no and ``tilt``.
 
-    The dual is the sum of size * exp(m) - target * m over all sources. All documents of a
-    source share its multiplier, so their sizes enter as one sum, and the sources are solved
-    side by side, each in its own row.
+    ``strata`` has source_no, size (1 or more) and the number ``n`` of such documents;
+    ``targets`` has source_no and target. A step adds up size * rate, the words taken, and
+    size * size * rate, their slope, over a source's documents. All sources take it together.
+    Each keeps the bounds that its steps have shown; a step beyond them goes to their middle.
     """
-    step = lambda m, _: m - 1 + target / (size * F.exp(m))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), step)
+    size, tilt = F.col("size").cast("double"), F.col("tilt")
+    rate = F.exp(tilt * size)
+    free = rate < MOST_COPIES
+    found = stored(
+        # With a tilt of log(3) every document is taken three times, with -50 hardly any.
+        targets.select("source_no", "target", F.lit(0.0).alias("tilt"), F.lit(-50.0).alias("low"), F.lit(log(MOST_COPIES)).alias("high")),
+        "tilts",
+    )
+    for _ in range(NEWTON_STEPS):
+        sums = (
+            strata.join(found.select("source_no", "tilt"), "source_no")
+            .groupBy("source_no")
+            .agg(
+                F.sum(F.col("n") * size * F.least(rate, F.lit(float(MOST_COPIES)))).alias("words"),
+                F.sum(F.when(free, F.col("n") * size * size * rate).otherwise(0.0)).alias("slope"),
+            )
+        )
+        over = F.col("words") - F.col("target")
+        met = F.abs(over) <= TOLERANCE * F.col("target")
+        bounds = found.join(sums, "source_no").select(
+            "source_no",
+            "target",
+            "tilt",
+            F.when(over < 0, tilt).otherwise(F.col("low")).alias("low"),
+            F.when(over > 0, tilt).otherwise(F.col("high")).alias("high"),
+            met.alias("met"),
+            (tilt - F.when(F.col("slope") > 0, over / F.col("slope"))).alias("next"),
+        )
+        inside = (F.col("next") > F.col("low")) & (F.col("next") < F.col("high"))
+        step = F.when(F.col("met"), tilt).when(inside, F.col("next")).otherwise((F.col("low") + F.col("high")) / 2)
+        found = stored(bounds.select("source_no", "target", step.alias("tilt"), "low", "high", "met"), "tilts")
+        if found.where("NOT met").isEmpty():
+            break
+    return found.select("source_no", "tilt")
 
 
 def _share_out(strata: pd.DataFrame) -> pd.DataFrame:
@@ -100,9 +137,6 @@ def mix(docs: DataFrame) -> DataFrame:
         "sizes",
     )
     targets = stored(source_targets(sizes), "targets")
-    rates = targets.where("source_size > 0").withColumn(
-        "rate", F.exp(tilt(F.col("source_size").cast("double"), F.col("target")))
-    )
     same = ["source", "size"]
     turn = F.xxhash64("doc_id")
     counts = sizes.where("size > 0").groupBy(*same).agg(F.ceil(F.count("*") / STRATUM_ROWS).alias("parts"))
@@ -113,10 +147,16 @@ def mix(docs: DataFrame) -> DataFrame:
         return one.join(renamed, on, how).drop(*(f"{k}_" for k in keys))
 
     placed = matched(sizes.where("size > 0"), counts, same).withColumn("part", F.pmod(turn, "parts")).drop("parts")
-    strata = placed.groupBy(*same, "part").agg(F.count("*").alias("n"))
+    strata = stored(
+        matched(placed.groupBy(*same, "part").agg(F.count("*").alias("n")), targets.drop("source_size"), ["source"]),
+        "strata",
+    )
+    tilts = balanced(strata.select("source_no", "size", "n"), targets.where("source_size > 0"))
+    rate = F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(MOST_COPIES)))
     source_kind = docs.schema["source"].dataType.simpleString()
     shared = (
-        matched(strata, rates, ["source"])
+        strata.join(tilts, "source_no")
+        .withColumn("rate", rate)
         .groupBy("source")
         .applyInPandas(_share_out, f"source {source_kind}, size bigint, part bigint, n bigint, copies bigint")
     )

@@ -96,8 +96,8 @@ def train(labelled: DataFrame) -> np.ndarray:
     return weights
 
 
-def score(docs: DataFrame, weights: np.ndarray, columns: list[str]) -> DataFrame:
-    """``columns`` of ``docs`` and the ``score`` of ``text``: 0 to 1, higher for better.
+def score(docs: DataFrame, weights: np.ndarray, columns: list[str], name: str = "score") -> DataFrame:
+    """``columns`` of ``docs`` and the score of ``text`` as ``name``: 0 to 1, higher for better.
 
     A null text is scored as an empty one.
     """
@@ -117,10 +117,10 @@ def score(docs: DataFrame, weights: np.ndarray, columns: list[str]) -> DataFrame
             margin = total / np.sqrt(np.maximum(1, high - low + last - low)) + own[-1]
             result = 1 / (1 + np.exp(-np.clip(margin, -35, 35)))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in columns), pa.array(result, pa.float64())], names=[*columns, "score"]
+                [*(batch.column(c) for c in columns), pa.array(result, pa.float64())], names=[*columns, name]
             )
 
-    schema = docs.select(*columns, F.lit(0.0).alias("score")).schema
+    schema = docs.select(*columns, F.lit(0.0).alias(name)).schema
     return docs.select(*dict.fromkeys([*columns, "text"])).mapInArrow(scored, schema)
 
 

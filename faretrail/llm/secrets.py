@@ -10,6 +10,8 @@ from math import log2
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faretrail.llm.components import unused
+
 KINDS = ("assign", "access", "hex", "entropy")
 ASSIGNED = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -159,8 +161,9 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; all rows stay.
 
     Secrets that overlap are replaced together. ``n_chars``, where it exists, is counted anew
-    for the texts that change.
+    for the texts that change. All other columns stay as they are, one named ``secrets`` too.
     """
+    own = {c: unused("secrets", docs) for c in docs.columns if c.lower() == "secrets"}
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
     def cut(state: Column, span: Column) -> Column:
@@ -175,12 +178,12 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     clean = F.aggregate(
         "secrets", start, cut, lambda state: F.concat(state["done"], F.substr("text", state["at"] + 1))
     )
-    found = find_secrets(docs)
+    found = find_secrets(docs.withColumnsRenamed(own))
     out = found.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         changed = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
         out = out.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    return out.select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

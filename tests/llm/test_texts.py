@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 
@@ -121,7 +122,9 @@ def test_secrets_of_known_and_random_forms(spark):
     assert found == [[("assign", 2, 21)], [("entropy", 4, 28)], [], [("access", 0, 16), ("hex", 17, 49)], [], [], []]
     clean = secrets.redact_secrets(table)
     assert clean.columns == table.columns
-    assert [r.text for r in clean.orderBy("doc_id").limit(2).collect()] == ["é [secret] and token=short", "key [secret] end"]
+    assert [(r.text, r.secrets) for r in clean.orderBy("doc_id").limit(2).collect()] == [
+        ("é [secret] and token=short", "x"), ("key [secret] end", "x")
+    ]
 
 
 def test_allowed_forms_clear_only_themselves(spark):
@@ -163,6 +166,26 @@ def test_mix_reaches_its_targets_in_whole_copies(spark):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix(table).collect()))
 
 
+def test_rates_are_those_of_a_plain_solver(spark):
+    rng = random.Random(8)
+    sizes = {s: [rng.choice([1, 3, 40, 200, 5000]) for _ in range(300)] for s in (1, 2, 3, 4)}
+    shares = {1: 0.3, 2: 1.0, 3: 2.2, 4: 3.0}
+    strata = spark.createDataFrame([(s, x, 1) for s, own in sizes.items() for x in own], "source_no int, size bigint, n bigint")
+    targets = spark.createDataFrame([(s, shares[s] * sum(own)) for s, own in sizes.items()], "source_no int, target double")
+    got = {r.source_no: r.tilt for r in mixing.balanced(strata, targets).collect()}
+    for source, own in sizes.items():
+        words = lambda tilt: sum(x * math.exp(min(tilt * x, math.log(3))) for x in own)
+        low, high = -50.0, math.log(3)
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (low, middle) if words(middle) > shares[source] * sum(own) else (middle, high)
+        assert words(got[source]) == pytest.approx(shares[source] * sum(own), rel=1e-5)
+        # With a share of 3 all rates are at their limit, and the shortest texts hardly matter.
+        assert shares[source] == 3 or all(
+            math.exp(min(got[source] * x, math.log(3))) == pytest.approx(math.exp(min(low * x, math.log(3))), abs=1e-3) for x in own
+        )
+
+
 def test_quality_is_learnt_for_documents_held_out(spark):
     rng = random.Random(4)
     good = [" ".join(rng.choices("the of and it was here".split(), k=30)) for _ in range(150)]
