@@ -15,13 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretrail.llm import bpe, mixing, near_duplicates, quality, secrets
-from faretrail.llm.components import stored
+from faretrail.llm.components import stored, unused
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a quality score of 0.5 or more, by a classifier learnt from ``labels``."""
+    """Documents with a quality score of 0.5 or more, by a classifier learnt from ``labels``.
+
+    A null text counts as an empty one. Repeated rows are judged alike.
+    """
+    score = unused("score", docs)
     weights = quality.learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.score(docs, weights, docs.columns).where("score >= 0.5").drop("score")
+    return quality.score(docs, weights, docs.columns, score).where(F.col(score) >= 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,22 +41,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with the secrets in their texts replaced by a mark."""
+    """All documents, with the secrets in their texts replaced by a mark; null texts stay null."""
     return secrets.redact_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as many times as the mix takes it, which may be none.
 
-    Documents without words or without an id aren't taken.
+    Documents without words or without an id aren't taken. Rows that repeat an id are each
+    taken as often as the one that the mix takes most.
     """
-    copies = mixing.mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    counted = docs.join(copies.withColumnsRenamed({"copies": "_copies"}), "doc_id")
-    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    copies, copy = unused("copies", docs), unused("copy", docs)
+    taken = mixing.mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias(copies))
+    counted = docs.join(taken, "doc_id")
+    return counted.withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per document its token ids, their number, and the text that they decode to."""
+    """Per document its token ids, their number, and the text that they decode to.
+
+    A null text counts as an empty one. Every row gets a row.
+    """
     ranks = bpe.default_ranks()
     return bpe.decode(bpe.encode(docs, ranks), ranks).select(
         "doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), F.col("bytes").cast("string").alias("text")
