@@ -208,11 +208,12 @@ def test_snapshot_table_versions_and_forgetting(spark):
     assert (first.rows_before, first.rows_after, first.rows_removed) == (4, 2, 2)
     again = forget_in_place(spark, table.path, forget).collect()[0]
     assert again.rows_removed == 0
-    assert table.version() == 2
+    # With nothing to remove no new version is written.
+    assert table.version() == 1
     bad = spark.createDataFrame([("2x",)], "taxi_id string")
     with pytest.raises(Exception):
         forget_in_place(spark, table.path, bad)
-    assert table.version() == 2 and table.read().count() == 2
+    assert table.version() == 1 and table.read().count() == 2
     shutil.rmtree(root, ignore_errors=True)
 
 
