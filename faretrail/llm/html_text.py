@@ -3,9 +3,10 @@
 1. Each page is split into blocks of text, and its containers (article, div, ...) are scored
    by the text they hold outside links. A container is named by the tags and classes that
    lead to it, with numbers generalised, so pages of one template share the names.
-2. Per host, Spark counts for how many pages each path holds the best container.
-3. Each page gives the text below the path with most votes among those that hold most of its
-   own best container.
+2. Every page votes for the path of its best container. Per host, Spark counts these votes
+   and the pages that have the path at all. A path stands if most of those pages vote for it.
+3. A page whose own path stands keeps it. Any other page gives the text below the standing
+   path with most votes among its containers, or below its own path if it has none of them.
 """
 
 from __future__ import annotations
@@ -49,8 +50,6 @@ _WORD = re.compile(r"[a-z]+")
 _ABOUT_OTHERS = re.compile(r"(?<![a-z])(?:has|no|not|with|without)[-_]+[a-z]+")
 #: A self-closed tag; a slash right after an unquoted value belongs to the value.
 _SELF_CLOSED = re.compile(r"(?:^|[\s\"']|(?:^|\s)[^\s\"'=]+)/\Z")
-#: Part of the text of a page's best container that a path of other pages must hold.
-COVERED = 0.8
 
 
 class Block:
@@ -230,27 +229,15 @@ def best_container(found: list[Block]) -> str | None:
     return best
 
 
-def likely_paths(found: list[Block], best: str | None) -> list[str]:
-    """The paths that may hold the article: ``best``, and those with most of its text.
-
-    Containers around an article or main, or as wide as the body, aren't among them.
-    """
-    if best is None:
-        return []
-    sizes: dict[str, int] = {best: 0}
+def containers(found: list[Block]) -> list[str]:
+    """The paths of all containers with text, but not of the page's body, which tells nothing."""
+    paths: set[str] = set()
     for block in found:
         path = block.path
-        while _below(path, best):
-            sizes[path] = sizes.get(path, 0) + block.own
-            if path == best:
-                break
+        while path and path not in paths:
+            paths.add(path)
             path = path.rpartition("/")[0]
-    paths = [p for p, size in sizes.items() if p == best or size > COVERED * sizes[best]]
-    steps = best.split("/")
-    if steps[-1].partition(".")[0] not in ("article", "main"):
-        around = ["/".join(steps[:depth]) for depth in range(2, len(steps))]
-        paths += [p for p in around if p.rpartition("/")[2].partition(".")[0] != "body"]
-    return paths
+    return sorted(p for p in paths if p.rpartition("/")[2].partition(".")[0] != "body")
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,10 +247,9 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in batch.column("html").to_pylist():
             found = blocks(page)
             best = best_container(found)
-            likely = likely_paths(found, best)
             bests.append(best)
-            paths.append(likely)
-            texts.append([{"path": b.path, "text": b.text} for b in found if any(_below(b.path, p) for p in likely)])
+            paths.append(containers(found))
+            texts.append([{"path": b.path, "text": b.text} for b in found])
         yield pa.RecordBatch.from_arrays(
             [
                 *(batch.column(c) for c in ("row", "page_id", "url", "host")),
@@ -287,7 +273,7 @@ def extract(pages: DataFrame) -> DataFrame:
     blocks in page order, one per line, with character references decoded and white space
     within a block as single spaces. Menus, page headers, footers, sidebars, notices, adverts,
     forms and comments are left out. A page that is null or empty, or has no such text, gives
-    an empty text. Pages without a host vote together.
+    an empty text. Pages without a host have nothing in common, so each keeps its own path.
     """
     kind = pages.schema["page_id"].dataType.simpleString()
     read = stored(
@@ -304,23 +290,38 @@ def extract(pages: DataFrame) -> DataFrame:
         ),
         "pages",
     )
-    votes = read.where("best IS NOT NULL").groupBy("host", F.col("best").alias("path")).agg(F.count("*").alias("votes"))
-    open_pages = read.where(F.size("paths") > 1)
-    chosen = (
-        open_pages.select("row", "host", F.explode("paths").alias("path"))
-        .join(votes, ["host", "path"])
-        .groupBy("row")
-        .agg(F.min_by("path", F.struct(-F.col("votes"), "path")).alias("path"))
+    changed = stored(_outvoted(read.where("host != ''").select("row", "host", "best", "paths")), "page-paths")
+    # Few pages change, as a rule: Spark sends them to the texts if their size allows it.
+    settled = read.join(changed, "row", "left").withColumn("path", F.coalesce("voted", "best"))
+    below = F.filter(
+        "blocks", lambda b: (b["path"] == F.col("path")) | F.startswith(b["path"], F.concat("path", F.lit("/")))
     )
+    text = F.coalesce(F.array_join(F.transform(below, lambda b: b["text"]), "\n"), F.lit(""))
+    return settled.select("page_id", "url", text.alias("text"))
 
-    def text(path: str) -> Column:
-        below = F.filter(
-            "blocks", lambda b: (b["path"] == F.col(path)) | F.startswith(b["path"], F.concat(path, F.lit("/")))
-        )
-        return F.coalesce(F.array_join(F.transform(below, lambda b: b["text"]), "\n"), F.lit("")).alias("text")
 
-    settled = read.where(F.size("paths") <= 1).select("page_id", "url", text("best"))
-    return settled.union(open_pages.join(chosen, "row").select("page_id", "url", text("path")))
+def _outvoted(pages: DataFrame) -> DataFrame:
+    """The pages that the others of their host correct: ``row`` and the path ``voted`` for them.
+
+    A path that no other page has stands if it is an article or main, which names itself.
+    """
+    paths = pages.select("row", "host", "best", F.explode("paths").alias("path"))
+    standing = (
+        paths.groupBy("host", "path")
+        .agg(F.count_if(F.col("path") == F.col("best")).alias("votes"), F.count("*").alias("pages"))
+        .where(F.col("votes") * 2 > F.col("pages"))
+        .where((F.col("votes") > 1) | F.col("path").rlike(r"/(article|main)(\.[^/]*)?$"))
+    )
+    return (
+        paths.join(standing, ["host", "path"])
+        .groupBy("row")
+        .agg(
+            F.min_by("path", F.struct(F.col("path") != F.col("best"), -F.col("votes"), "path")).alias("voted"),
+            F.first("best").alias("best"),
+        )
+        .where("voted != best")
+        .select("row", "voted")
+    )
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,40 @@ def test_blurb_below_the_path_of_another_template(spark):
         assert texts(spark, [(url, usual)] * 3 + [(url, other), (url, None)]) == [TEXT] * 4 + [""]
 
 
+def test_pages_of_a_host_correct_the_one_with_a_longer_notice(spark):
+    terms = f"<div><p>{'Terms of use apply. ' * 90}</p></div>"
+    usual = f'<body><div class="story">{STORY}</div></body>'
+    short = f'<body><div class="story"><h1>Brief</h1><p>Few words.</p></div>{terms}</body>'
+    pages = [("http://a.example/1", usual)] * 20 + [("http://A.example:80/2", short)]
+    assert texts(spark, pages) == [TEXT] * 20 + ["Brief\nFew words."]
+    # On its own, and among pages of other hosts, the page says nothing better.
+    assert texts(spark, [("http://b.example/1", short), *pages[:3]])[0].startswith("Terms of use")
+
+
+def test_notice_on_every_page_wins_only_where_it_is_the_longest_text(spark):
+    terms = f'<div class="terms"><p>{"Terms of use apply. " * 90}</p></div>'
+    long = f'<body><div class="story">{STORY * 3}</div>{terms}</body>'
+    short = f'<body><div class="story"><p>Few words.</p></div>{terms}</body>'
+    pages = [("http://a.example/1", long)] * 5 + [("http://a.example/2", short)] * 3
+    assert texts(spark, pages) == ["\n".join([TEXT] * 3)] * 5 + ["Few words."] * 3
+
+
+def test_second_template_with_votes_of_its_own_keeps_its_path(spark):
+    usual = f'<body><div class="story">{STORY}</div></body>'
+    about = f'<body><div class="story">Read our latest story</div><div class="about">{STORY}</div></body>'
+    pages = [("http://a.example/1", usual)] * 9 + [("http://a.example/2", about)] * 2
+    assert texts(spark, pages) == [TEXT] * 11
+
+
+def test_pages_without_host_text_or_rows(spark):
+    usual = f'<body><div class="story">{STORY}</div></body>'
+    other = f'<body><div class="story">Teaser</div><div class="x">{STORY}</div></body>'
+    assert texts(spark, [(None, usual)] * 3 + [("no address", other), (None, other)]) == [TEXT] * 5
+    host = "http://a.example/"
+    assert texts(spark, [(host, ""), (host, None), (host, "<body></body>"), (host, "Plain words")]) == ["", "", "", "Plain words"]
+    assert texts(spark, []) == []
+
+
 def test_votes_choose_among_likely_containers(spark):
     inner = f'<div class="inner">{STORY}</div>'
     usual = f'<body><div class="outer">{inner}<div><a href="/">{"More links " * 9}</a></div></div></body>'
