@@ -19,12 +19,13 @@ from faretrail.operators import audits, reports
 from faretrail.operators.cleaning import parse_forget_list
 from faretrail.plans.prepare import clean_from_geocoded, geocoded_trips
 from faretrail.schemas import LABEL_COLUMNS, PICKUP
-from faretrail.session import fresh_folder
+from faretrail.session import fresh_folder, stored
 from faretrail.sources.readers import InputPaths, load_inputs
 from faretrail.sources.reports import write_report
 
 
-def _report_frames(geocoded: DataFrame, clean: DataFrame, config: JobConfig) -> dict:
+def report_frames(geocoded: DataFrame, clean: DataFrame, config: JobConfig) -> dict:
+    """The eight reports in their fixed order, by name, each with its sort columns."""
     fare = config.fare_column
     role = config.area_role
     return {
@@ -54,6 +55,11 @@ def _report_frames(geocoded: DataFrame, clean: DataFrame, config: JobConfig) ->
     }
 
 
+def report_columns(geocoded: DataFrame, config: JobConfig) -> DataFrame:
+    """The columns that the reports read."""
+    return geocoded.select(*sorted({PICKUP, "trip_distance", config.fare_column}), *LABEL_COLUMNS)
+
+
 def run_reports(
     spark: SparkSession,
     paths: InputPaths,
@@ -69,13 +75,10 @@ def run_reports(
     out_dir = out_dir.rstrip("/")
     inputs = load_inputs(spark, paths)
     geocoded = geocoded_trips(inputs, config)
-    narrow_columns = sorted({PICKUP, "trip_distance", config.fare_column})
-    labelled_path = fresh_folder(spark, "labelled-trips")
-    geocoded.select(*narrow_columns, *LABEL_COLUMNS).write.parquet(labelled_path)
-    labelled = spark.read.parquet(labelled_path)
+    labelled = stored(report_columns(geocoded, config), "labelled-trips")
     clean = clean_from_geocoded(labelled, config)
 
-    outputs = _report_frames(labelled, clean, config)
+    outputs = report_frames(labelled, clean, config)
     outputs["forget_audit"] = (
         audits.forget_audit(inputs.trips, parse_forget_list(inputs.forget)),
         None,

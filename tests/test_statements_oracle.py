@@ -11,6 +11,7 @@ CASES = [
     (statements.weekly_revenue_statement, statements.WEEKLY_REVENUE_STATEMENT_SQL),
     (statements.daily_demand_deviation, statements.DAILY_DEMAND_DEVIATION_SQL),
     (statements.anonymous_trip_release, statements.ANONYMOUS_TRIP_RELEASE_SQL),
+    (statements.report_restatement, statements.REPORT_RESTATEMENT_SQL),
 ]
 
 
