@@ -33,7 +33,8 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of node ids; direction, repeats, self-links and rows with a
     null do not matter. Each round hooks all neighbours of a node to the smallest node next
     to it, first the larger neighbours, then the smaller ones, until every node hangs
-    directly on the smallest of its group. Rounds grow with the logarithm of the longest
+    directly on the smallest of its group. Links that have become equal are made one at once, so
+    a group soon has about as many links as nodes. Rounds grow with the logarithm of the longest
     chain, links that form stars already need none, and a node with very many links is only
     ever aggregated, never gathered.
     """
@@ -49,14 +50,13 @@ def components(links: DataFrame) -> DataFrame:
             edges.select("low", "high")
         )
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        # A round never makes more rows than it got, so repeats can wait for the end.
         small = large.join(lowest, "u").select(
             F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("high"),
             F.col("m").alias("low"),
         )
-        edges = stored(small.where("high != low"), "links")
+        edges = stored(small.where("high != low").distinct(), "links")
     return (
         edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
         .union(edges.select("low", "low"))
