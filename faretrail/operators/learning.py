@@ -50,14 +50,17 @@ def pickup_hot_spots(trips: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
         F.avg("pickup_latitude").alias("center_latitude"),
         F.count(F.lit(1)).alias("pickups"),
     )
-    with_centre = assigned.join(centres, on="cluster")
+    # There are k centres, so each task gets them all, and no trip moves to its cluster.
+    with_centre = assigned.join(F.broadcast(centres), on="cluster")
     km_per_deg = 111.32
     dx = (F.col("pickup_longitude") - F.col("center_longitude")) * km_per_deg * F.cos(
         F.radians(F.col("center_latitude"))
     )
     dy = (F.col("pickup_latitude") - F.col("center_latitude")) * km_per_deg
-    spread = with_centre.groupBy("cluster").agg(F.avg(F.sqrt(dx * dx + dy * dy)).alias("mean_distance_km"))
-    return centres.join(spread, on="cluster").select(
+    spread = with_centre.groupBy("cluster", "center_longitude", "center_latitude", "pickups").agg(
+        F.avg(F.sqrt(dx * dx + dy * dy)).alias("mean_distance_km")
+    )
+    return spread.select(
         F.col("cluster").cast("int").alias("cluster"),
         "center_longitude",
         "center_latitude",

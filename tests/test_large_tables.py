@@ -29,6 +29,13 @@ def no_small_tables(spark):
     spark.conf.set(key, usual)
 
 
+def test_hot_spots_move_no_trips_to_their_cluster(spark, no_small_tables):
+    rows = [trip(pickup_longitude=-74.0 + i % 2, pickup_latitude=40.0 + i % 2 + i / 1e4) for i in range(40)]
+    spots = learning.pickup_hot_spots(trips_df(spark, rows), k=2)
+    assert "SortMergeJoin" not in plan_text(spots)
+    assert [r.pickups for r in spots.collect()] == [20, 20]
+
+
 def test_links_of_a_group_become_one_per_node(spark, monkeypatch):
     counts = []
 
