@@ -55,10 +55,7 @@ class TripStore:
             (self.trips, arrived.where("reason IS NULL").drop("reason")),
             (self.quarantine, arrived.where("reason IS NOT NULL")),
         ):
-            days = [row.day for row in part.select(table.day.alias("day")).distinct().collect()]
-            if days:
-                # Rows compare as in grouping: null equals null, and NaN equals NaN.
-                table.append(part.subtract(table.read(days)))
+            table.add(part)
         # This copy must not outlive a later forget request.
         remove_written(self.spark, [work])
 

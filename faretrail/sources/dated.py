@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from faretrail.sources.tables import SnapshotTable, list_folder, remove_written, written
 
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+#: Rows of a date, about, that one task compares and writes as one file.
+FILE_ROWS = 250_000
 
 
 class DatedTable:
@@ -43,15 +45,37 @@ class DatedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to their dates in new files; stored files stay as they are."""
-        new, folders = self._write(rows), self.folders()
+    def add(self, rows: DataFrame) -> None:
+        """Add each distinct row that isn't stored yet, in new files; stored files stay as they are.
+
+        Rows compare as in grouping: null equals null, and NaN equals NaN. Only the stored rows
+        of the same dates are read. One shuffle brings equal rows together and the rows of a
+        date into few files.
+        """
+        names = self.schema.names
+        days = [row.day for row in rows.select(self.day.alias("day")).distinct().collect()]
+        if not days:
+            return
+        both = rows.select(*names, F.lit(False).alias("_stored")).union(
+            self.read(days).select(*names, F.lit(True))
+        )
+        most, total = both.groupBy(self.day).agg(F.count("*").alias("n")).agg(F.max("n"), F.sum("n")).first()
+        exact = [f.name for f in self.schema.fields if not isinstance(f.dataType, T.DoubleType)]
+        dealt = both.withColumns(
+            {"_day": self.day, "_file": F.pmod(F.xxhash64(*exact), F.lit(1 + most // FILE_ROWS))}
+        ).repartition(max(self.spark.sparkContext.defaultParallelism, 1 + total // FILE_ROWS), "_day", "_file")
+        per_row = dealt.groupBy(*names, "_day", "_file").agg(F.bool_or("_stored").alias("_stored"))
+        new, folders = self._write(per_row.where("NOT _stored")), self.folders()
         if new:
             merged = {name: folders.get(name, []) + new.get(name, []) for name in {*folders, *new}}
             self.log.commit(None, {"dates": merged})
 
     def rewrite(self, days: list[date | None], rows: DataFrame) -> None:
-        """Replace all rows of ``days`` by ``rows``, which have no other dates."""
+        """Replace all rows of ``days`` by ``rows``, which have no other dates.
+
+        ``rows`` should come straight from ``read``: its tasks hold few dates each, so they are
+        written as they lie.
+        """
         new, gone = self._write(rows), {_name(d) for d in days}
         kept = {name: folders for name, folders in self.folders().items() if name not in gone}
         self.log.commit(None, {"dates": kept | new})
@@ -65,9 +89,9 @@ class DatedTable:
         return [f"{self.path}/{folder}" for folder in found if folder not in used]
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        """Write ``rows`` to a new folder per date; a date with many rows gets several files."""
+        """Write ``rows`` to a new folder per date; each task writes a file per date that it has."""
         load = f"rows-{uuid.uuid4().hex}"
-        dated = rows.select(*self.schema.names, self.day.alias("_day")).hint("rebalance", "_day")
+        dated = rows.select(*self.schema.names, self.day.alias("_day"))
         dated.write.partitionBy("_day").parquet(written(f"{self.path}/{load}"))
         days = [name for name in list_folder(self.spark, f"{self.path}/{load}") if name.startswith("_day=")]
         return {name.removeprefix("_day="): [f"{load}/{name}"] for name in days}

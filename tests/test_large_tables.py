@@ -36,6 +36,25 @@ def test_hot_spots_move_no_trips_to_their_cluster(spark, no_small_tables):
     assert [r.pickups for r in spots.collect()] == [20, 20]
 
 
+def test_store_shuffles_arriving_trips_once(spark, tmp_path, monkeypatch):
+    written = []
+
+    def write(table, rows, usual=DatedTable._write):
+        written.append(plan_text(rows).partition("== Physical Plan ==")[2].count("Exchange"))
+        return usual(table, rows)
+
+    monkeypatch.setattr(DatedTable, "_write", write)
+    store = TripStore(spark, f"{tmp_path}/store")
+    rows = [
+        trip(taxi_id=i, tpep_pickup_datetime=START, tpep_dropoff_datetime=START + timedelta(minutes=5))
+        for i in range(30)
+    ]
+    store.add_trips(trips_df(spark, rows[:20] * 2))
+    store.add_trips(trips_df(spark, rows[10:]))
+    assert written == [1, 1]
+    assert Counter(r.taxi_id for r in store.trips.read().collect()) == Counter(range(30))
+
+
 def test_links_of_a_group_become_one_per_node(spark, monkeypatch):
     counts = []
 
