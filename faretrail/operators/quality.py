@@ -1,14 +1,15 @@
 """Data-quality rules for trips and the lookup, repeated rows, and quarantine.
 
 Rules are column expressions, so an audit over all of them is one aggregate over one
-scan. Repeats are found by grouping on every column, which Spark pre-aggregates in
-each task before the shuffle (NULL equals NULL and NaN equals NaN in grouping).
+scan. Repeats are found by grouping on every column (NULL equals NULL and NaN equals NaN
+in grouping), after rows are dealt into as many parts as their number asks for.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faretrail.config import DISTANCE_HIGH, DISTANCE_LOW, PERIOD_END, PERIOD_START
 from faretrail.functions.cells import decode_hex_cell, parse_decimal_cell
@@ -16,6 +17,9 @@ from faretrail.functions.periods import period_condition
 from faretrail.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
 from faretrail.session import fresh_folder
 
+#: Whole rows, about, that one task compares with each other.
+TASK_ROWS = 250_000
+
 
 def _missing(c: str) -> Column:
     return F.col(c).isNull() | F.isnan(F.col(c))
@@ -81,9 +85,21 @@ def with_cell_knowledge(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     return out
 
 
+def equal_rows_together(trips: DataFrame) -> DataFrame:
+    """``trips`` with equal rows in one task, and about TASK_ROWS rows in each.
+
+    Grouping by all columns keeps every distinct row of a task in memory. Done on this, it needs
+    no further shuffle, and a task's memory doesn't grow with the table. Rows are dealt by all
+    columns but the floating-point ones, where equal values may differ in their bits.
+    """
+    exact = [f.name for f in trips.schema.fields if not isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    tasks = max(trips.sparkSession.sparkContext.defaultParallelism, 1 + trips.count() // TASK_ROWS)
+    return trips.repartition(tasks, *exact)
+
+
 def repeated_rows(trips: DataFrame) -> DataFrame:
     """One row: rows minus distinct rows over every column (NULL and NaN equal)."""
-    per_row = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_row = equal_rows_together(trips).groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return per_row.agg(
         F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("failing_rows")
     ).select(F.lit("repeated_row").alias("rule"), "failing_rows")
@@ -213,7 +229,7 @@ def vendor_quality_audit(trips: DataFrame, lookup: DataFrame) -> DataFrame:
         *[F.count(F.when(v, 1)).alias(k) for k, v in flags.items()]
     )
     per_rule = counts.unpivot(["vendor_id"], list(flags), "rule", "failing_rows")
-    copies = trips.select(*TRIP_COLUMNS).groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = equal_rows_together(trips.select(*TRIP_COLUMNS)).groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     repeated = copies.groupBy("vendor_id").agg(
         F.lit("repeated_row").alias("rule"),
         F.sum(F.col("_copies") - 1).cast("bigint").alias("failing_rows"),
