@@ -108,7 +108,8 @@ def trip_duration_model(
     features = ["hour", "weekday", "trip_distance"]
     for zone in ("pickup_zone", "dropoff_zone"):
         usual = train.groupBy(zone).agg(F.avg("log_minutes").alias(f"{zone}_usual"))
-        rows = rows.join(usual, zone, "left").fillna(mean or 0.0, [f"{zone}_usual"])
+        # One short row per zone: each task gets them all, so that a busy zone's trips stay spread.
+        rows = rows.join(F.broadcast(usual), zone, "left").fillna(mean or 0.0, [f"{zone}_usual"])
         features.append(f"{zone}_usual")
     ready = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
     forest = RandomForestRegressor(

@@ -36,6 +36,18 @@ def test_hot_spots_move_no_trips_to_their_cluster(spark, no_small_tables):
     assert [r.pickups for r in spots.collect()] == [20, 20]
 
 
+def test_duration_model_moves_no_trips_to_their_zone(spark, no_small_tables):
+    rows = [
+        (START, START + timedelta(minutes=5 + i % 7), float(i % 7), f"zone {i % 2}", "zone 3") for i in range(60)
+    ]
+    columns = "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, trip_distance double, "
+    trips = spark.createDataFrame(rows, columns + "pickup_zone string, dropoff_zone string")
+    model = learning.trip_duration_model(trips, trees=2, depth=2)
+    assert "SortMergeJoin" not in plan_text(model)
+    found = model.first()
+    assert found.train_rows + found.test_rows == 60
+
+
 def test_store_shuffles_arriving_trips_once(spark, tmp_path, monkeypatch):
     written = []
 
