@@ -141,7 +141,7 @@ def split_quarantine(trips: DataFrame, path: str) -> tuple[str, str]:
 
 def duplicate_free(trips: DataFrame) -> DataFrame:
     """One row per distinct trip row (all columns compared; NULL and NaN equal)."""
-    return trips.dropDuplicates()
+    return equal_rows_together(trips).dropDuplicates()
 
 
 def repeated_trip_keys(trips: DataFrame) -> DataFrame:

@@ -48,6 +48,17 @@ def test_duration_model_moves_no_trips_to_their_zone(spark, no_small_tables):
     assert found.train_rows + found.test_rows == 60
 
 
+def test_whole_rows_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 50, raising=False)
+    nan = float("nan")
+    rows = [trip(taxi_id=i, total_amount=nan, tip_amount=None) for i in range(1000)]
+    trips = trips_df(spark, rows + rows[:100])
+    distinct = quality.duplicate_free(trips)
+    sizes = distinct.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert sum(sizes) == 1000 and max(sizes) <= 150
+    assert quality.repeated_rows(trips).first().failing_rows == 100
+
+
 def test_store_shuffles_arriving_trips_once(spark, tmp_path, monkeypatch):
     written = []
 
