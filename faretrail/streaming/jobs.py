@@ -35,6 +35,10 @@ from faretrail.schemas import DROPOFF, PICKUP, TRIP_SCHEMA
 from faretrail.sources.readers import conform_trips
 from faretrail.sources.tables import SnapshotTable, path_is_file
 
+#: Trips, at most, whose order of arrival one task follows row by row. A power of two, so that
+#: row numbers of different tasks never share a piece.
+LATE_PIECE_ROWS = 1 << 17
+
 
 def trip_stream(
     spark: SparkSession,
@@ -307,9 +311,9 @@ def stream_late_trips(
     high-water mark is the latest pickup among everything that arrived before it;
     trips whose pickup lies more than ``late_minutes`` before that mark are reported
     with batch_id, high_water_mark and minutes_late. Inside a batch the running mark
-    is a parallel prefix: the maximum of each split of a file is carried over the splits
-    before it (one row per split), and a running maximum runs within each split, so no
-    task sees more than one of them.
+    is a parallel prefix: every file is cut into pieces of at most LATE_PIECE_ROWS rows, the
+    maximum of each piece is carried over those before it (one row per piece), and a
+    running maximum runs within each piece.
     """
     state = SnapshotTable(spark, f"{work_path}/state")
     report = f"{work_path}/late"
@@ -320,12 +324,16 @@ def stream_late_trips(
         if note.get("batch_id", -1) >= batch_id:
             return
         previous = note.get("high_water_mark")
-        rows = batch.select(
-            "taxi_id",
-            PICKUP,
-            F.col("_origin").alias("_part"),
-            F.monotonically_increasing_id().alias("_seq"),
-        ).persist()
+        rows = (
+            batch.select("taxi_id", PICKUP, "_origin", F.monotonically_increasing_id().alias("_seq"))
+            .select(
+                "taxi_id",
+                PICKUP,
+                F.struct("_origin", F.floor(F.col("_seq") / LATE_PIECE_ROWS).alias("piece")).alias("_part"),
+                "_seq",
+            )
+            .persist()
+        )
         try:
             part_max = rows.groupBy("_part").agg(F.max(PICKUP).alias("_part_max"))
             carried = part_max.select(

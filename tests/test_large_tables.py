@@ -59,6 +59,16 @@ def test_whole_rows_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
     assert quality.repeated_rows(trips).first().failing_rows == 100
 
 
+def test_late_trips_do_not_depend_on_pieces(spark, tmp_path, monkeypatch):
+    hours = [(7 * i) % 24 for i in range(50)]
+    rows = [trip(taxi_id=i, tpep_pickup_datetime=START + timedelta(hours=h)) for i, h in enumerate(hours)]
+    trips_df(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/in")
+    monkeypatch.setattr(jobs, "LATE_PIECE_ROWS", 4)
+    late = jobs.stream_late_trips(spark, f"{tmp_path}/in", f"{tmp_path}/work", f"{tmp_path}/checkpoint")
+    want = [(i, 60.0 * (max(hours[:i]) - h)) for i, h in enumerate(hours) if i and max(hours[:i]) - h > 1]
+    assert sorted((r.taxi_id, r.minutes_late) for r in late.collect()) == want
+
+
 def test_store_shuffles_arriving_trips_once(spark, tmp_path, monkeypatch):
     written = []
 
